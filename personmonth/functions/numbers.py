@@ -62,7 +62,7 @@ def floor_at_zero(value: str) -> str:
     return f"if({value} < 0, 0, {value})"
 
 
-def whole_dollars(amount: str) -> str:
+def round_half_even(amount: str) -> str:
     """The nearest integer, ties to even. Spark's ``round`` would take ties away from zero."""
     return f"try_cast(rint({amount}) AS bigint)"
 

@@ -12,7 +12,7 @@ as ``target`` or ``area_id``, is a key that is costed separately.
 from pyspark.sql import DataFrame
 
 from personmonth.functions.aggregates import strict_sum, sum_or_zero, weighted_mean
-from personmonth.functions.numbers import floor_at_zero, whole_dollars
+from personmonth.functions.numbers import floor_at_zero, round_half_even
 from personmonth.functions.sql import named
 from personmonth.settings import DEFAULTS, CostSettings
 
@@ -84,8 +84,8 @@ def with_employment(
 ) -> DataFrame:
     """As :func:`both_methods`, with ``tot_emp`` over all sectors."""
     dollars = named(
-        cost_aggregate=whole_dollars(aggregate_cost(settings)),
-        cost_by_industry=whole_dollars("cost_by_industry"),
+        cost_aggregate=round_half_even(aggregate_cost(settings)),
+        cost_by_industry=round_half_even("cost_by_industry"),
     )
     totals = _sum_over_sectors(wages, sectors, settings, tot_emp="sum(tot_emp)")
     return totals.join(yearly, "year").select(*_keys(wages), "tot_emp", *dollars)

@@ -1,0 +1,3 @@
+SELECT book_id, sheet_index, row_no, col_no, text::DOUBLE AS amount
+FROM account_cells
+WHERE text SIMILAR TO '[0-9]+'
