@@ -19,8 +19,9 @@ MAX_PASSES = 100
 # The refinement ends when no more than this share of the points would still change clusters.
 SETTLED_SHARE = 0.002
 
-# Grids from coarse to fine, as cells per unit of a coordinate.
-_GRIDS = tuple(2.0**power for power in (*range(-16, -2, 4), *range(-2, 12), *range(12, 41, 4)))
+# Grids as cells per unit of a coordinate. Each halves the cells of the one before, so the finest
+# that fits the limit is never far below it.
+_GRIDS = tuple(2.0**power for power in range(-16, 41))
 
 
 def standardize(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:

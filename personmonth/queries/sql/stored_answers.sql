@@ -7,7 +7,12 @@ WITH answers AS (
     SELECT 'series', * FROM series_responses
 ),
 documents AS (
-    SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN body END::JSON AS document
+    SELECT
+        *,
+        -- json_valid lets NaN, infinity and trailing commas pass, which JSON does not allow.
+        regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[]}]')
+            AS lax,
+        CASE WHEN status = 200 AND json_valid(body) AND NOT lax THEN body END::JSON AS document
     FROM answers
 )
 SELECT

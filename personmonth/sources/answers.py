@@ -21,10 +21,11 @@ NEWEST_FIRST = "fetched_at DESC, response_id DESC"
 FAILED_OUTCOMES = ("failed_call", "bad_json", "no_data")
 
 # Spark's parsers stop after the first value and overlook whatever follows it. Inside this wrapper
-# they reach the end mark, with one document in the list, only if the body is exactly one value.
-_WRAPPED_BODY = """concat('{"documents":[', body, '],"end_mark":true}')"""
+# the end mark comes second in the list only if the body is exactly one value.
+_WRAPPED_BODY = """concat('{"documents":[', body, ',{"end_mark":true}]}')"""
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _RESULTS_LOOK_LISTED = r"""substr(body, instr(body, '"Results"') + 9, 64) RLIKE r'\A\s*:\s*\['"""
+_ESCAPES_LETTER_OR_DIGIT = r"(contains(body, r'\u00') AND body RLIKE r'\\u00[3-7]')"
 
 _LOG_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -77,8 +78,7 @@ def decode_answers(responses: DataFrame, array: RecordArray) -> DataFrame:
     """
     free_form = f"if(status = 200 AND regular IS NULL, try_parse_json({_WRAPPED_BODY}), NULL)"
     document = """CASE
-        WHEN try_variant_get(wrapper, '$.end_mark', 'boolean')
-            AND try_variant_get(wrapper, '$.documents[1]') IS NULL
+        WHEN try_variant_get(wrapper, '$.documents[1].end_mark', 'boolean')
         THEN try_variant_get(wrapper, '$.documents[0]')
     END"""
     n_records = f"bigint(coalesce({array.count.format('records')}, 0))"
@@ -102,21 +102,19 @@ def _regular_records(array: RecordArray) -> str:
     """The records of a body that fits the declared schema throughout and has some; else null."""
     results = f"struct<{array.member}: array<{array.element}>>"
 
-    def parse(document_type: str, results_in: str) -> str:
-        schema = f"documents array<{document_type}>, end_mark boolean, _corrupt_record string"
+    def parse(member: str, results_in: str) -> str:
+        schema = f"documents array<struct<{member}, end_mark: boolean>>, _corrupt_record string"
         records = results_in.format("get(parsed.documents, 0)") + f".{array.member}"
-        sound = f"""parsed._corrupt_record IS NULL AND parsed.end_mark
-            AND array_size(parsed.documents) = 1 AND {array.count.format(records)} > 0"""
+        sound = f"""parsed._corrupt_record IS NULL AND get(parsed.documents, 1).end_mark
+            AND {array.count.format(records)} > 0"""
         parsed = f"from_json({_WRAPPED_BODY}, {literal(schema)}, {_STRICT_JSON})"
         # The one-element array only gives the parsed value a name, so it is computed once.
         return f"transform(array({parsed}), parsed -> if({sound}, {records}, NULL))[0]"
 
     if not array.enveloped:
-        return parse(f"struct<Results: {results}>", "{}.Results")
-    listed = parse(
-        f"struct<BEAAPI: struct<Results: array<{results}>>>", "get({}.BEAAPI.Results, 0)"
-    )
-    single = parse(f"struct<BEAAPI: struct<Results: {results}>>", "{}.BEAAPI.Results")
+        return parse(f"Results: {results}", "{}.Results")
+    listed = parse(f"BEAAPI: struct<Results: array<{results}>>", "get({}.BEAAPI.Results, 0)")
+    single = parse(f"BEAAPI: struct<Results: {results}>", "{}.BEAAPI.Results")
     return f"if({_RESULTS_LOOK_LISTED}, {listed}, {single})"
 
 
@@ -161,8 +159,8 @@ def mentioning(responses: DataFrame, *codes: str) -> DataFrame:
     """
     if not all(code.isascii() and code.isalnum() for code in codes):
         return responses
-    clues = [f'"{code}"' for code in codes] + [rf"\u00{block}" for block in range(3, 8)]
-    return responses.where(" OR ".join(f"instr(body, {literal(clue)}) > 0" for clue in clues))
+    spelled_out = [f"""contains(body, '{code}"')""" for code in codes]
+    return responses.where(" OR ".join([*spelled_out, _ESCAPES_LETTER_OR_DIGIT]))
 
 
 def write_answer_log(responses: DataFrame, folder: Folder) -> None:

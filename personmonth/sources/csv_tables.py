@@ -19,6 +19,7 @@ MAX_ROWS_PER_FILE = 2_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

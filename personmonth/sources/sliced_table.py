@@ -70,7 +70,7 @@ class SlicedTable:
             for name in (self.folder / update).names("slice=*")
         }
         kept = {number: place for number, place in places.items() if number not in slices}
-        listing = json.dumps(kept | written, sort_keys=True)
+        listing = json.dumps({"slice_by": self.slice_by, "slices": kept | written})
         (self.folder / "versions").create_text(f"{version + 1:010d}.json", listing)
         return sorted(written)
 
@@ -103,5 +103,8 @@ class SlicedTable:
         names = versions.names("[0-9]*.json")
         if not names:
             return 0, {}
-        places = json.loads(versions.read_text(names[-1]))
-        return int(names[-1].removesuffix(".json")), {int(n): p for n, p in places.items()}
+        listing = json.loads(versions.read_text(names[-1]))
+        if listing["slice_by"] != self.slice_by:
+            raise ValueError(f"{self.folder.path} is sliced by {listing['slice_by']}")
+        places = {int(number): place for number, place in listing["slices"].items()}
+        return int(names[-1].removesuffix(".json")), places

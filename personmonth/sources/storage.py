@@ -1,5 +1,6 @@
 """Folders on any file system that the Spark session is set up for."""
 
+import fnmatch
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -34,9 +35,9 @@ class Folder:
         return self._file_system.exists(self._hadoop_path)
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries that fit a glob pattern."""
-        entries = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        """The sorted names of the entries that fit a glob pattern. A file lists itself."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(fnmatch.filter([entry.getPath().getName() for entry in entries], pattern))
 
     def usage(self) -> tuple[int, int]:
         """The number of files at any depth, and their bytes."""

@@ -58,9 +58,8 @@ def _spread_if_small(rows: DataFrame, source: Folder) -> DataFrame:
 
 def replacing_writer(rows: DataFrame, folder: Folder) -> DataFrameWriter:
     """A writer that replaces an earlier version of the table, and refuses any other folder."""
-    foreign = [name for name in folder.names() if not _OUTPUT_NAME.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{folder.path} holds {foreign[0]!r}, which is no earlier output")
+    if not all(map(_OUTPUT_NAME.fullmatch, folder.names())):
+        raise FileExistsError(f"{folder.path} holds something other than earlier output")
     return rows.write.mode("overwrite")
 
 

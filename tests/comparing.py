@@ -1,7 +1,9 @@
 """Comparing results with expected rows and with their SQL definitions."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -30,6 +32,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def by_definition(name: str, tables_dir: str) -> pa.Table:
     """What a query must return, according to its SQL."""
     with duckdb.connect() as database:

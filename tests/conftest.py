@@ -1,12 +1,15 @@
 """The session and the sample tables that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from personmonth.operators.joins import BROADCAST_LIMIT_SETTING
 from personmonth.session import build_session
 from personmonth.sources.storage import Folder
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +32,11 @@ def sample_dir(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return OddTables(int(os.environ.get("ODD_SEED", "1"))).write(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
@@ -47,3 +55,35 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, configure):
+    """Run a test as on small tables, and as on tables too large to broadcast or to coalesce."""
+    if request.param == "shuffled":
+        configure(
+            {
+                BROADCAST_LIMIT_SETTING: "0",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            }
+        )
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A block in which a job is stopped just as it would make an update to some folder visible."""
+    create_text = Folder.create_text
+
+    @contextmanager
+    def stopping(path_ending: str):
+        def create_or_stop(target: Folder, name: str, text: str) -> None:
+            if target.path.endswith(path_ending):
+                raise InterruptedError("stopped for the test")
+            create_text(target, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Folder, "create_text", create_or_stop)
+            yield
+
+    return stopping

@@ -1,14 +1,45 @@
 """Every query that SQL can state returns what its SQL does, columns and types included."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from personmonth.queries.catalog import QUERIES
-from personmonth.queries.definitions import statements
+from personmonth.queries.definitions import definition, statements
+from personmonth.schemas import INPUT_TABLES
+from tests.builders import deliver
 from tests.comparing import assert_matches_definition
 
-DEFINED = [name for name in QUERIES if name in statements()]
+CASES = [(name, tables) for tables in ("sample", "odd") for name in QUERIES if name in statements()]
+CASES += [(name, "empty") for name, query in QUERIES.items() if "steps" not in query.__module__]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, odd_dir, tmp_path_factory):
+    """The selected cases, run side by side: on small tables most of the time goes into planning."""
+    empty_dir = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        deliver(empty_dir, table, [])
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": str(empty_dir)}
+
+    def check(name: str, tables: str) -> None:
+        result = QUERIES[name](spark, folders[tables])
+        if name in statements():
+            assert_matches_definition(result, name, folders[tables])
+        else:
+            assert not any(value for row in result.collect() for value in row)
+
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_matches_its_sql(request, checks, name, tables):
+    checks[request.node.name].result()
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql(spark, sample_dir, name):
-    assert_matches_definition(QUERIES[name](spark, sample_dir), name, sample_dir)
+def test_an_unknown_query_has_no_definition():
+    with pytest.raises(KeyError):
+        definition("survey_rows")
