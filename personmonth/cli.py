@@ -64,7 +64,7 @@ def cost(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cost every occupation and write the table as currency text."""
-    output = Folder(spark, args.output)
+    output = Folder(spark, args.output) / "published_costs"
     exports.publish_costs(CostModel(spark, args.tables, _settings(args)).occupation_costs, output)
     return exports.read_published_costs(output)
 
@@ -112,7 +112,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if not args.output:
         return result
     write = write_csv if args.format == "csv" else write_table
-    return write(result, Folder(spark, args.output))
+    return write(result, Folder(spark, args.output) / args.name)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -27,6 +27,28 @@ def is_survey_file(path: str) -> str:
     return f"({_holds(path, _FILE_OF_FOLDER_YEAR)} AND NOT contains({base_name(path)}, '$'))"
 
 
+def survey_year(path: str, base: str, digits: str) -> str:
+    """The :func:`file_year` of a survey file, and null for any other file.
+
+    This runs on every survey row, so the usual name in the usual place is recognised by plain
+    comparisons and only other paths go through the patterns. ``base`` and ``digits`` are columns
+    that hold :func:`base_name` and :func:`stem_digits`.
+    """
+    stem, folder = (_filled(name, digits) for name in (FILE_STEM, f"/{FOLDER_NAME}/"))
+    year = f"try_cast(concat('20', {digits}) AS int)"
+    usual = f"startswith({base}, {stem}) AND contains({path}, {folder}) AND {year} >= 2000"
+    return f"""CASE
+        WHEN contains({base}, '$') THEN NULL
+        WHEN {usual} THEN {year}
+        WHEN {_holds(path, _FILE_OF_FOLDER_YEAR)} THEN {file_year(base)}
+    END"""
+
+
+def stem_digits(base: str) -> str:
+    """The two characters that are the year if the base name starts with :data:`FILE_STEM`."""
+    return f"substr({base}, {FILE_STEM.index('%s') + 1}, 2)"
+
+
 def survey_file_status(path: str) -> str:
     """``selected``, or why the file is skipped."""
     return f"""CASE
@@ -42,5 +64,10 @@ def name_for_year(template: str, year: str) -> str:
     return f"format_string({literal(template % '%02d')}, pmod({year}, 100))"
 
 
+def _filled(template: str, digits: str) -> str:
+    before, after = map(literal, template.split("%s"))
+    return f"concat({before}, {digits}, {after})"
+
+
 def _holds(path: str, pattern: str) -> str:
     return f"concat('/', {path}) RLIKE {literal(pattern)}"

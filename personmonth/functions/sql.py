@@ -1,5 +1,6 @@
 """Putting Python values and names into Spark SQL expressions safely."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -12,7 +13,9 @@ def literal(value: str | int | float) -> str:
         # Spark would read "${...}" as a configuration variable, even inside quotes.
         escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
         return f"'{escaped}'"
-    return f"{float(value)!r}D" if isinstance(value, float) else str(int(value))
+    if isinstance(value, float):
+        return f"{value}D" if math.isfinite(value) else f"double('{value}')"
+    return str(int(value))
 
 
 def identifier(name: str) -> str:
@@ -31,6 +34,15 @@ def is_in(value: str, choices: Iterable[str | int]) -> str:
     return f"({value} IS NOT NULL AND {value} IN ({listed}))" if listed else "false"
 
 
+def computed_once(value: str) -> str:
+    """A generator of just this value, for a column that is costly to compute.
+
+    Catalyst copies a plain column's expression into every filter on it, including those that it
+    infers from later joins. It moves no filter past the generator that makes the column.
+    """
+    return f"explode(array({value}))"
+
+
 def each_year(years: range) -> str:
     """A generator that repeats its row for every year of the range."""
     return f"explode(sequence({years[0]}, {years[-1]}))"

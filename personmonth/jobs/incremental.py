@@ -8,7 +8,7 @@ from personmonth.functions.sql import is_in, named
 from personmonth.jobs.ingest import MEMBER_KEYS, flatten_measures
 from personmonth.jobs.outputs import QUARANTINE
 from personmonth.model import CostFactors
-from personmonth.operators.joins import as_lookup, lookup_strategy
+from personmonth.operators.joins import lookup_strategy
 from personmonth.operators.ranking import first_per_group
 from personmonth.operators.staging import concurrently, materialize, stage
 from personmonth.plans import estimates, occupations, survey
@@ -19,6 +19,8 @@ from personmonth.sources.storage import Folder
 
 COST_SCHEMA = "target string, year int, cost_aggregate bigint, cost_by_industry bigint"
 
+_EARLIEST = ("min(archive_id)", "unix_micros(min(fetched_at))")
+
 
 @dataclass(frozen=True)
 class EstimateStore:
@@ -127,16 +129,26 @@ class ArchiveStore:
         The run takes ``run_no``, or the next free number if the ledger has reached that one.
         """
         known = self._ledger.read()
-        new = archives.join(as_lookup(known.select("archive_id")), "archive_id", "left_anti")
-        arrivals = materialize(
-            new.selectExpr("archive_id", "fetched_at", "path", "sha2(content, 256) AS sha256")
+        unseen = materialize(
+            archives.select("archive_id", "fetched_at").join(known, "archive_id", "left_anti")
         )
-        if arrivals.isEmpty():
+        first_id, first_time = unseen.selectExpr(*_EARLIEST).first()
+        if first_id is None:
             return
         run_no = max(run_no, max(self._ledger.slices(), default=0) + 1)
+        # These bounds reach the scan, which then skips the bytes of archives handled long ago.
+        recent = archives.where(
+            f"archive_id >= {first_id} AND fetched_at >= timestamp_micros({first_time})"
+        )
+        as_lookup = lookup_strategy(unseen)
+
+        def with_content(chosen: DataFrame) -> DataFrame:
+            return recent.join(as_lookup(chosen.select("archive_id")), "archive_id", "left_semi")
+
+        hashed = with_content(unseen).select("*", *named(sha256="sha2(content, 256)"))
+        arrivals = materialize(hashed.drop("content"))
         originals = materialize(_first_copies(known, arrivals))
-        to_decode = archives.join(lookup_strategy(originals)(originals), "archive_id", "left_semi")
-        sheets = stage(read_survey_sheets(to_decode))
+        sheets = stage(read_survey_sheets(with_content(originals)))
 
         def store(table: SlicedTable, rows: DataFrame) -> None:
             table.replace(rows.selectExpr("*", f"{run_no} AS run_no"), [run_no])
@@ -150,10 +162,9 @@ class ArchiveStore:
 
 
 def _first_copies(known: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The ids of the arrivals whose path and bytes neither the ledger nor an earlier arrival has."""
-    copies = arrivals.selectExpr("*", "true AS is_new").unionByName(
-        known.selectExpr("archive_id", "path", "sha256", "false AS is_new"), allowMissingColumns=True
-    )
+    """The arrivals whose path and bytes neither the ledger nor an earlier arrival has."""
+    held = known.selectExpr("archive_id", "path", "sha256", "false AS is_new")
+    copies = arrivals.selectExpr("*", "true AS is_new").unionByName(held, allowMissingColumns=True)
     firsts = first_per_group(copies, ["path", "sha256"], "is_new, fetched_at, archive_id")
     return firsts.where("is_new").select("archive_id", "is_new")
 

@@ -47,4 +47,5 @@ def read_handoff(folder: Folder, name: str) -> DataFrame:
 
 
 def _quarantine_writes(output: Folder, rejects: dict[str, DataFrame]) -> list[Callable]:
-    return [partial(write_table, rows, output / QUARANTINE / name) for name, rows in rejects.items()]
+    folder = output / QUARANTINE
+    return [partial(write_table, rows, folder / name) for name, rows in rejects.items()]

@@ -1,5 +1,6 @@
 """The whole dataflow over a folder of input tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -76,6 +77,10 @@ class CostModel:
         """An input table whose rows are about to be decoded or cleaned."""
         return read_for_decoding(self.tables, name)
 
+    def _together(self, *stages: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Build independent branches side by side, as building mostly waits for the JVM."""
+        return concurrently(self.spark, *stages)
+
     @cached_property
     def selected_rows(self) -> DataFrame:
         return survey.selected_rows(self.raw("survey_rows"))
@@ -182,15 +187,20 @@ class CostModel:
 
     @cached_property
     def yearly_factors(self) -> DataFrame:
-        return costs.yearly_factors(self.benefits_multiplier, self.benchmark_ratios)
+        parts = self._together(lambda: self.benefits_multiplier, lambda: self.benchmark_ratios)
+        return costs.yearly_factors(*parts)
 
     @cached_property
     def sector_factors(self) -> DataFrame:
-        return costs.sector_factors(self.compensation_factors, self.klems_ratios)
+        parts = self._together(lambda: self.compensation_factors, lambda: self.klems_ratios)
+        return costs.sector_factors(*parts)
 
     @cached_property
     def factors(self) -> CostFactors:
-        return CostFactors(self.code_sets, self.yearly_factors, self.sector_factors, self.settings)
+        parts = self._together(
+            lambda: self.code_sets, lambda: self.yearly_factors, lambda: self.sector_factors
+        )
+        return CostFactors(*parts, self.settings)
 
     @cached_property
     def aggregate_costs(self) -> DataFrame:

@@ -32,11 +32,12 @@ def fit_and_predict(
         level = f"level_{step}"
         parts = ", ".join(f"{column}, {column} IS NULL" for column in term)
         scored = scored.selectExpr("*", f"xxhash64({parts}) AS {level}")
-        prior = literal(shrinkage if step else 0.0)
-        effects = {
-            f"{name}_{step}": f"coalesce(sum({value} - ({fits[name]})) / (count({value}) + {prior}), 0)"
-            for name, value in targets.items()
-        }
+        prior = shrinkage if step else 0.0
+        effects = {f"{name}_{step}": _effect(targets[name], fits[name], prior) for name in targets}
         scored = scored.join(as_lookup(scored.groupBy(level).agg(*named(**effects))), level)
         fits = {name: f"{fit} + {name}_{step}" for name, fit in fits.items()}
     return scored.select(*rows.columns, *named(**fits))
+
+
+def _effect(target: str, fit: str, prior: float) -> str:
+    return f"coalesce(try_divide(sum({target} - ({fit})), count({target}) + {literal(prior)}), 0)"

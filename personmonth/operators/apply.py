@@ -13,38 +13,24 @@ from pyspark.sql.types import StructType
 ROWS_PER_BATCH = 10_000
 
 
-def map_batches(
+def map_rows(
     rows: DataFrame,
-    function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]],
+    function: Callable[[Iterator[tuple]], Iterable[tuple]],
     schema: str,
     rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
-    """Stream each partition, as Arrow batches, through a function that yields tuples."""
+    """Stream each partition, as tuples, through a function. Both ways travel as Arrow batches."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for made in batched(function(batches), rows_per_batch):
+        given = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for made in batched(function(given), rows_per_batch):
             yield pa.record_batch(list(zip(*made)), schema=arrow_schema)
 
     return rows.mapInArrow(run, spark_schema)
 
 
-def map_rows(
-    rows: DataFrame,
-    function: Callable[[Iterator[tuple]], Iterable[tuple]],
-    schema: str,
-    rows_per_batch: int = ROWS_PER_BATCH,
-) -> DataFrame:
-    """As :func:`map_batches`, for a function that takes tuples too."""
-    return map_batches(rows, lambda batches: function(_tuples(batches)), schema, rows_per_batch)
-
-
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
 def expand_rows(
     rows: DataFrame,
     keys: Sequence[str],

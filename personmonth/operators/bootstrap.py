@@ -1,27 +1,22 @@
-"""Resampling intervals in one pass over the rows.
+"""Resampling intervals whose cost does not grow with the size of a group.
 
-Drawing n of n rows with replacement is all but the same as taking each row a Poisson(1) number of
-times, and that can be decided row by row (Chamandy et al., "Estimating Uncertainty for Massive
-Data Streams", 2012). The counts are a hash of the row, so a rerun or a retried task repeats them.
+Two shortcuts from Chamandy et al., "Estimating Uncertainty for Massive Data Streams" (2012), leave
+the interval all but unchanged. Rows are summed into a fixed number of random buckets, which are
+resampled in their place; in a small group nearly every row has a bucket to itself. And instead of
+drawing n of n with replacement, each bucket is taken a Poisson(1) number of times.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import pandas_udf
 
 from personmonth.functions.sql import named
-from personmonth.operators.apply import map_batches, map_rows
 
-REPLICATES = 256
-
-# One 64-bit hash gives four draws of 16 bits.
-_DRAWS_PER_HASH = 4
-_ROWS_PER_BLOCK = 2048
+BUCKETS = 1024
+REPLICATES = 600
 
 
 def weighted_mean_intervals(
@@ -34,69 +29,40 @@ def weighted_mean_intervals(
 ) -> DataFrame:
     """Each group's ``n_rows`` and the ``low`` and ``high`` percentiles of its resampled mean.
 
-    ``identity`` are the columns that tell rows apart; no key, value or weight may be null. Rows are
-    range-partitioned by group and hash, which cuts a large group across many tasks and keeps a
-    small one whole. Only one set of sums per group and task is shuffled after that.
+    No value or weight may be null. ``identity`` are the columns that tell rows apart. Their hash
+    picks the bucket and the draws are seeded, so the same rows always give the same interval.
     """
-    types = dict(rows.dtypes)
-    key_schema = ", ".join(f"{key} {types[key]}" for key in keys)
     tail = (1 - confidence) / 2
 
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        blocks = (block for batch in batches for block in _resampled_sums(batch, keys))
-        return ((*key, n_rows, sums.tobytes()) for key, n_rows, sums in _add_up(blocks))
-
-    def summarize(partials: Iterator[tuple]) -> Iterator[tuple]:
-        parts = ((key, n, np.frombuffer(sums).reshape(2, -1)) for *key, n, sums in partials)
-        for key, n_rows, (weights, totals) in _add_up(parts):
-            means = np.sort(totals[weights != 0] / weights[weights != 0])
-            cut = int(tail * len(means))
-            yield *key, n_rows, *((means[cut], means[-1 - cut]) if len(means) else (None, None))
+    @pandas_udf("low double, high double")
+    def interval(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        draws = np.random.default_rng(0).poisson(size=(BUCKETS, REPLICATES)).astype(float)
+        for batch in batches:
+            ends = [_ends(np.stack(group), draws, tail) for group in zip(*batch)]
+            yield pd.DataFrame(ends, columns=["low", "high"])
 
-    measures = named(
-        seed=f"xxhash64({', '.join(identity)})",
-        weight=f"double({weight})",
-        total=f"double({weight}) * {value}",
+    bucket = named(bucket=f"pmod(xxhash64({', '.join(identity)}), {BUCKETS})")
+    sums = named(
+        n_rows="count(*)", weight=f"sum(double({weight}))", total=f"sum(double({weight}) * {value})"
+    )
+    gathered = named(
+        n_rows="sum(n_rows)", buckets="sort_array(collect_list(struct(bucket, weight, total)))"
+    )
+    return (
+        rows.groupBy(*keys, *bucket)
+        .agg(*sums)
+        .groupBy(*keys)
+        .agg(*gathered)
+        .withColumn("ends", interval("buckets.weight", "buckets.total"))
+        .select(*keys, "n_rows", "ends.*")
     )
-    ordered = rows.select(*keys, *measures).orderBy(*keys, "seed")
-    partial = map_batches(ordered, resample, f"{key_schema}, n_rows bigint, sums binary")
-    gathered = partial.repartition(*keys).sortWithinPartitions(*keys)
-    return map_rows(gathered, summarize, f"{key_schema}, n_rows bigint, low double, high double")
-
-
-def _resampled_sums(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple]:
-    """For each run of equal keys: its length, and its weight and total in every replicate."""
-    for offset in range(0, batch.num_rows, _ROWS_PER_BLOCK):
-        block = batch.slice(offset, _ROWS_PER_BLOCK)
-        counts = _poisson_counts(block["seed"].to_numpy())
-        measures = np.stack([block["weight"].to_numpy(), block["total"].to_numpy()])
-        start = 0
-        for key, run in groupby(zip(*(block[name].to_pylist() for name in keys))):
-            stop = start + len(list(run))
-            yield key, stop - start, measures[:, start:stop] @ counts[start:stop]
-            start = stop
-
-
-def _add_up(parts: Iterable[tuple]) -> Iterator[tuple]:
-    for key, same_key in groupby(parts, itemgetter(0)):
-        n_rows, sums = 0, 0.0
-        for _, part_rows, part_sums in same_key:
-            n_rows, sums = n_rows + part_rows, sums + part_sums
-        yield key, n_rows, sums
-
-
-def _poisson_counts(seeds: np.ndarray) -> np.ndarray:
-    """How often each row is drawn in each replicate, from a SplitMix64 stream per row."""
-    steps = np.arange(1, REPLICATES // _DRAWS_PER_HASH + 1, dtype=np.uint64)
-    bits = seeds.view(np.uint64)[:, None] + steps * np.uint64(0x9E3779B97F4A7C15)
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    bits ^= bits >> np.uint64(31)
-    return _poisson_quantiles()[bits.view(np.uint16)]
 
 
-def _poisson_quantiles() -> np.ndarray:
-    """The Poisson(1) count for each of the 65,536 equally likely values of 16 bits."""
-    counts = np.arange(12.0)
-    reached = np.rint(2**16 * np.cumsum([1 / (math.e * math.gamma(k + 1)) for k in counts]))
-    return np.repeat(counts, np.diff(reached, prepend=0).astype(int))
+def _ends(buckets: np.ndarray, draws: np.ndarray, tail: float) -> tuple[float, float]:
+    """The interval of one group, whose buckets are a row of weights above a row of totals."""
+    weights, totals = buckets @ draws[: buckets.shape[1]]
+    means = np.sort(totals[weights != 0] / weights[weights != 0])
+    if not len(means):
+        return np.nan, np.nan
+    cut = int(tail * len(means))
+    return means[cut], means[-1 - cut]

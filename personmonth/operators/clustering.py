@@ -30,10 +30,10 @@ def standardize(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     Differences no larger than the rounding error of earlier sums are treated as none.
     """
     moments = {name: f"array(avg({name}), stddev_pop({name}))" for name in coordinates}
-    scaled = {}
+    scaled = dict.fromkeys(coordinates, "0D")
     for name, (mean, spread) in points.agg(*named(**moments)).first().asDict().items():
-        varies = spread and spread > 1e-13 * abs(mean)
-        scaled[name] = f"round(({name} - {literal(mean)}) / {literal(spread)}, 12)" if varies else "0D"
+        if spread and spread > 1e-13 * abs(mean):
+            scaled[name] = f"round(({name} - {literal(mean)}) / {literal(spread)}, 12)"
     others = [name for name in points.columns if name not in scaled]
     return points.select(*others, *named(**scaled))
 
@@ -75,8 +75,9 @@ def _grid_summary(
     def cell(grid: str) -> str:
         return f"xxhash64({', '.join(f'floor({name} * {grid})' for name in coordinates)})"
 
+    grids = ", ".join(map(literal, _GRIDS))
     occupied = (
-        points.selectExpr(*coordinates, f"explode(array({', '.join(map(literal, _GRIDS))})) AS grid")
+        points.selectExpr(*coordinates, f"explode(array({grids})) AS grid")
         .groupBy("grid")
         .agg(*named(n_cells=f"approx_count_distinct({cell('grid')})"))
     )

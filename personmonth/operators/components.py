@@ -28,20 +28,20 @@ def connected_components(
     links = edges.where("a != b").selectExpr(*by, "greatest(a, b) AS node", "least(a, b) AS parent")
     links = links.distinct()
     while True:
-        links = materialize(_contract_locally(links, edges_per_chunk))
+        links = materialize(_merge_locally(links, edges_per_chunk))
         if _is_stars(links, by):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(_large_star(links, by), by)
 
 
-def _contract_locally(links: DataFrame, edges_per_chunk: int) -> DataFrame:
+def _merge_locally(links: DataFrame, edges_per_chunk: int) -> DataFrame:
     """Replace each chunk of edges by stars that connect the same nodes, without a shuffle."""
 
-    def contract(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
         for chunk in batched(rows, edges_per_chunk):
             yield from _stars(chunk)
 
-    return map_rows(links, contract, ", ".join(" ".join(column) for column in links.dtypes))
+    return map_rows(links, merge, ", ".join(" ".join(column) for column in links.dtypes))
 
 
 def _stars(edges: Sequence[tuple]) -> Iterator[tuple]:

@@ -5,9 +5,9 @@ effects alone, which conjugate gradients solve in a few passes, also where alter
 two sets would crawl. Cells stay partitioned by unit, and a pass shuffles only sums per item.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from personmonth.functions.sql import is_in, literal, named
 from personmonth.operators.components import connected_components
@@ -58,37 +58,45 @@ def unit_effects(rows: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 
 
 def _item_effects(cells: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by each item's weight, with step sizes per period."""
-    start = named(mass="double(sum(weight))", effect="0D", residual="sum(pull)")
-    state = materialize(
-        _pull(cells, "value").groupBy(*_ITEM).agg(*start, *named(direction="sum(pull) / sum(weight)"))
+    """Conjugate gradients, preconditioned by each item's weight. Settled periods drop out."""
+    start = named(
+        mass="double(sum(weight))",
+        effect="0D",
+        residual="sum(pull)",
+        direction="sum(pull) / sum(weight)",
     )
-    as_lookup = lookup_strategy(state)
     measures = named(
         worst="max(abs(residual) / mass)",
         size="sum(residual * residual / mass)",
         curvature="sum(direction * response)",
         response_size="sum(response * response / mass)",
     )
+    state = materialize(_pull(cells, "value").groupBy(*_ITEM).agg(*start))
+    as_lookup = lookup_strategy(state)
     unsettled = cells
     for _ in range(MAX_PASSES):
         state = materialize(_with_response(state, unsettled, as_lookup))
-        moving = [m for m in state.groupBy("period").agg(*measures).collect() if m.worst > tolerance]
+        moving = state.groupBy("period").agg(*measures).where(f"worst > {tolerance}").collect()
         if not moving:
             return as_lookup(state.select(*_ITEM, "effect"))
-        step = _per_period({m.period: m.size / m.curvature for m in moving})
-        carry = _per_period({m.period: m.size * m.response_size / m.curvature**2 - 1 for m in moving})
-        residual = f"residual - {step} * response"
-        advanced = named(
-            effect=f"effect + {step} * direction",
-            residual=residual,
-            direction=f"({residual}) / mass + {carry} * direction",
-        )
-        state = state.select(*_ITEM, "mass", *advanced)
-        unsettled = cells.where(is_in("period", [m.period for m in moving]))
+        state = _advance(state, moving)
+        unsettled = cells.where(is_in("period", [measured.period for measured in moving]))
     raise ArithmeticError(f"the effects did not settle in {MAX_PASSES} passes")
 
 
+def _advance(state: DataFrame, moving: Sequence[Row]) -> DataFrame:
+    """Take each period's best step, and turn to the next conjugate direction."""
+    step = _per_period({m.period: m.size / m.curvature for m in moving})
+    carry = _per_period({m.period: m.size * m.response_size / m.curvature**2 - 1 for m in moving})
+    residual = f"residual - {step} * response"
+    advanced = named(
+        effect=f"effect + {step} * direction",
+        residual=residual,
+        direction=f"({residual}) / mass + {carry} * direction",
+    )
+    return state.select(*_ITEM, "mass", *advanced)
+
+
 def _pull(cells: DataFrame, value: str) -> DataFrame:
     """Each cell's weighted distance from the weighted mean of its unit."""
     unit_mean = f"sum(weight * {value}) {_OVER_UNIT} / sum(weight) {_OVER_UNIT}"

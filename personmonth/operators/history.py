@@ -54,9 +54,9 @@ def versions(
         next_change=f"lead({first_new}) IGNORE NULLS OVER ({_ACROSS_DAYS})",
     )
     days = changes.where("change.step = 0").select("*", *named(opens=opens)).select("*", *carried)
-    on_busy_days = changes.where("n_later > 0").selectExpr("subject", "day", "change AS one_of_many")
+    busy_days = changes.where("n_later > 0").selectExpr("subject", "day", "change AS one_of_many")
     return (
-        days.join(on_busy_days, ["subject", "day"], "left")
+        days.join(busy_days, ["subject", "day"], "left")
         .selectExpr("*", "coalesce(one_of_many, change) AS entry")
         .where("opens OR entry.step > 0")
         .selectExpr(

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from personmonth.functions.sql import named
 from personmonth.operators.columns import drop_missing
 
-# Bands keep the order of their values and are less than 1 percent wide.
-_BAND = "coalesce(if(value < 0, -1, 1) * floor(128 * log1p(abs(double(value)))), 0)"
+# Bands keep the order of their values and are about 3 percent wide.
+_BAND = "coalesce(if(value < 0, -1, 1) * floor(32 * log1p(abs(double(value)))), 0)"
 
 
 def weighted_percentiles(

@@ -33,5 +33,5 @@ def rake(cells: DataFrame, by: str, row: str, column: str, value: str, passes: i
                 .drop("factor")
             )
             factors = materialize(rows_fitted.groupBy(*columns).agg(*column_factor))
-        raked = named(raked=f"{scaled} * row_factor")
-        return materialize(rows_fitted.join(as_lookup(factors), columns).select(*cells.columns, *raked))
+        fitted = rows_fitted.join(as_lookup(factors), columns)
+        return materialize(fitted.select(*cells.columns, *named(raked=f"{scaled} * row_factor")))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from personmonth.functions.sql import named
 from personmonth.operators.bootstrap import weighted_mean_intervals
 from personmonth.operators.columns import drop_missing
+from personmonth.operators.joins import as_lookup
 from personmonth.operators.quantiles import exact_median
 from personmonth.operators.ranking import top_per_group
 from personmonth.operators.reshape import unpivot
@@ -86,15 +87,16 @@ def bootstrap_intervals(
     panel: DataFrame, sets: DataFrame, aggregate_costs: DataFrame, settings: CostSettings = DEFAULTS
 ) -> DataFrame:
     """A 95 percent interval around each aggregate cost, from resampling its survey rows."""
-    rows = drop_missing(panel, MEASURES).join(sets, "occ_code")
+    rows = drop_missing(panel, MEASURES).join(as_lookup(sets), "occ_code")
     intervals = weighted_mean_intervals(
         rows, ["target", "year"], "a_mean", "tot_emp", identity=PANEL_COLUMNS
     )
-    low, high = (
-        f"if(n_rows = 1, cost_aggregate, coalesce({aggregate_cost(settings, wage)}, cost_aggregate))"
-        for wage in ("low", "high")
+    at_ends = ", ".join(aggregate_cost(settings, wage) for wage in ("low", "high"))
+    no_spread = "n_rows = 1 OR low IS NULL"
+    ends = named(
+        cost_low=f"if({no_spread}, cost_aggregate, least({at_ends}))",
+        cost_high=f"if({no_spread}, cost_aggregate, greatest({at_ends}))",
     )
-    ends = named(cost_low=f"least({low}, {high})", cost_high=f"greatest({low}, {high})")
     return (
         drop_missing(aggregate_costs, ["cost_aggregate"])
         .join(intervals, ["target", "year"])

@@ -32,8 +32,8 @@ def code_map(industry_list: DataFrame, preferred_keys: Sequence[str] = ()) -> Da
 
 def key_map(industry_list: DataFrame) -> DataFrame:
     """Each ``industry`` label that names exactly one key, with that whole key as ``naics``."""
-    lines = industry_list.select(*named(industry=industry_label("industry_desc"), key="industry_key"))
-    keys = named(naics="min(key)", unique="min(key) = max(key)")
+    lines = industry_list.select("industry_key", *named(industry=industry_label("industry_desc")))
+    keys = named(naics="min(industry_key)", unique="min(industry_key) = max(industry_key)")
     return drop_missing(lines).groupBy("industry").agg(*keys).where("unique").drop("unique")
 
 

@@ -57,9 +57,9 @@ def reconcile(
     side_by_side = readings.groupBy(*KEY).agg(
         *named(sources=f"concat_ws(',', {present})", **{name: f"avg({name})" for name in measured})
     )
-    agreed = side_by_side.select("*", *named(**{f"{i}_readings": _telling(i) for i in ITEMS})).select(
-        "*", *named(**{f"{item}_agreed": _consensus(item) for item in ITEMS})
-    )
+    telling = named(**{f"{item}_readings": _telling(item) for item in ITEMS})
+    consensus = named(**{f"{item}_agreed": _consensus(item) for item in ITEMS})
+    agreed = side_by_side.select("*", *telling).select("*", *consensus)
     balanced = {}
     for total, parts in IDENTITIES.items():
         balanced |= _balance(total, parts)

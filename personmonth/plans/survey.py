@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from personmonth.functions import paths
 from personmonth.functions.numbers import is_bad_survey_number, survey_number
-from personmonth.functions.paths import file_year, is_survey_file, survey_file_status
-from personmonth.functions.sql import is_in, named
+from personmonth.functions.sql import computed_once, is_in, named
+from personmonth.operators.duplicates import drop_copies
 from personmonth.settings import DEFAULTS
 
 MEASURES = ("tot_emp", "a_mean")
@@ -39,29 +40,32 @@ END"""
 def file_selection(survey_rows: DataFrame) -> DataFrame:
     """Each landed file with its year, its number of distinct rows and whether it is used."""
     files = survey_rows.groupBy("path").agg(*named(n_rows="count(DISTINCT row_id)"))
-    return files.select(
-        "path", *named(status=survey_file_status("path"), year=file_year("path")), "n_rows"
-    )
+    verdict = named(status=paths.survey_file_status("path"), year=paths.file_year("path"))
+    return files.select("path", *verdict, "n_rows")
 
 
 def selected_rows(survey_rows: DataFrame) -> DataFrame:
     """The rows of the files that belong to the survey, with their file's ``year``."""
-    # As a generator, the year is worked out once per row. As a plain column, its patterns would be
-    # run again inside every filter on the year that Catalyst infers from a later join.
-    year = f"explode(if({is_survey_file('path')}, array({file_year('path')}), NULL))"
-    return survey_rows.selectExpr("*", f"{year} AS year")
+    year = paths.survey_year("path", "base", "digits")
+    return (
+        survey_rows.selectExpr("*", f"{paths.base_name('path')} AS base")
+        .selectExpr("*", f"{paths.stem_digits('base')} AS digits")
+        .selectExpr(*survey_rows.columns, f"{computed_once(year)} AS year")
+        .where("year IS NOT NULL")
+    )
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """The rows that fit the panel's schema, with both measures as integers. Copies stay."""
     others = [name for name in raw.columns if name not in MEASURES]
     measures = ", ".join(f"{survey_number(name)} AS {name}" for name in MEASURES)
-    return raw.selectExpr(*others, f"inline(if({_REASON} IS NULL, array(struct({measures})), NULL))")
+    unless_rejected = f"if({_REASON} IS NULL, array(struct({measures})), NULL)"
+    return raw.selectExpr(*others, f"inline({unless_rejected})")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The other rows as they are, with the first ``reason`` that applies. Copies stay."""
-    return raw.selectExpr("*", f"explode(array({_REASON})) AS reason").where("reason IS NOT NULL")
+    return raw.selectExpr("*", f"{computed_once(_REASON)} AS reason").where("reason IS NOT NULL")
 
 
 def clean_rows(accepted: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
@@ -78,4 +82,4 @@ def panel(
     It works on a stream as well, where it remembers every row that it has seen.
     """
     wanted = accepted.where(f"NOT {is_in('naics', excluded_sectors)}")
-    return wanted.select(*PANEL_COLUMNS).distinct()
+    return drop_copies(wanted.select(*PANEL_COLUMNS))

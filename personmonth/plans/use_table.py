@@ -86,11 +86,11 @@ def supply_chain_labor_share(responses: DataFrame, tiers: int = 10) -> DataFrame
     no skew.
     """
     lines = stage(typed_lines(distinct_answers(responses)))
-    output = "double(intermediate) + compensation + surplus + taxes"
     industries = materialize(
         accepted(newest(_totals(lines), KEY))
-        .where(f"compensation != 0 AND {output} > 0")
-        .select(*KEY, "response_id", *named(output=output, direct_share=f"compensation / ({output})"))
+        .selectExpr("*", "double(intermediate) + compensation + surplus + taxes AS output")
+        .where("compensation != 0 AND output > 0")
+        .selectExpr(*KEY, "response_id", "output", "compensation / output AS direct_share")
     )
     purchases = (
         drop_missing(lines, ["row_code", "value"])
@@ -104,10 +104,10 @@ def supply_chain_labor_share(responses: DataFrame, tiers: int = 10) -> DataFrame
     )
     shares = industries.selectExpr(*KEY, "direct_share", "direct_share AS total_share")
     as_lookup = lookup_strategy(shares)
-    total_share = named(total_share="direct_share + sum(coefficient * supplier_share)")
+    total_share = named(total_share="direct_share + sum(coefficient * upstream)")
     with cached(purchases.unionByName(no_purchase).repartition(*KEY)) as inputs:
         for _ in range(tiers):
-            suppliers = shares.selectExpr("year", "naics AS supplier", "total_share AS supplier_share")
+            suppliers = shares.selectExpr("year", "naics AS supplier", "total_share AS upstream")
             paid = inputs.join(as_lookup(suppliers), ["year", "supplier"])
             shares = materialize(paid.groupBy(*KEY, "direct_share").agg(*total_share))
     return shares

@@ -13,8 +13,8 @@ from personmonth.functions.sql import literal, named
 from personmonth.operators.columns import drop_missing
 from personmonth.operators.joins import as_lookup
 from personmonth.operators.quantiles import exact_median, weighted_percentiles
-from personmonth.operators.staging import stage
-from personmonth.plans.survey import clean_rows
+from personmonth.operators.staging import materialize, stage
+from personmonth.plans.survey import MEASURES, clean_rows
 from personmonth.settings import SURVEY_YEARS
 
 PERCENTS = (10, 50, 90)
@@ -63,7 +63,7 @@ def interpolate_years(series: Column) -> Column:
 def change_decomposition(wages: DataFrame) -> DataFrame:
     """Each year's wage change as pay within sectors times the shift of workers between them."""
     over_years = "OVER (PARTITION BY target, naics ORDER BY year)"
-    before = {f"{name}_before": f"lag({name}) {over_years}" for name in ("year", "tot_emp", "a_mean")}
+    before = {f"{name}_before": f"lag({name}) {over_years}" for name in ("year", *MEASURES)}
     old_mean = weighted_mean("a_mean_before", "tot_emp_before")
     ratios = named(
         n_sectors="count(*)",
@@ -88,7 +88,7 @@ def rollup(usable: DataFrame) -> DataFrame:
     finest = usable.groupBy("year", "naics", *named(major_group="left(occ_code, 2)")).agg(
         *named(tot_emp="sum(tot_emp)", wage_bill="sum(double(tot_emp) * a_mean)")
     )
-    levels = [["year", "naics", "major_group"], ["year", "naics"], ["year", "major_group"], ["year"]]
+    levels = [["year", *by] for by in (["naics", "major_group"], ["naics"], ["major_group"], [])]
     return finest.groupingSets(levels, *levels[0]).agg(
         *named(tot_emp="sum(tot_emp)", a_mean="sum(wage_bill) / sum(tot_emp)")
     )
@@ -115,13 +115,15 @@ def standard_errors(usable: DataFrame) -> DataFrame:
 def outliers(usable: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Estimates more than ``threshold`` median absolute deviations from their group's median."""
     rows = stage(usable.select("row_id", *_OCCUPATION_YEAR, "a_mean"))
-    medians = exact_median(rows, _OCCUPATION_YEAR, "a_mean", "median_wage")
-    centred = rows.join(as_lookup(medians), _OCCUPATION_YEAR)
+    counts = materialize(rows.groupBy(*_OCCUPATION_YEAR, "a_mean").count())
+    medians = as_lookup(exact_median(counts, _OCCUPATION_YEAR, "a_mean", "median_wage", "count"))
     distance = "abs(a_mean - median_wage)"
-    deviations = exact_median(centred, _OCCUPATION_YEAR, distance, "deviation")
+    centred = counts.join(medians, _OCCUPATION_YEAR)
+    deviations = exact_median(centred, _OCCUPATION_YEAR, distance, "deviation", "count")
     return (
-        centred.join(as_lookup(deviations.where("deviation > 0")), _OCCUPATION_YEAR)
-        .where(f"{distance} > {literal(threshold)} * deviation")
+        rows.join(medians, _OCCUPATION_YEAR)
+        .join(as_lookup(deviations), _OCCUPATION_YEAR)
+        .where(f"deviation > 0 AND {distance} > {literal(threshold)} * deviation")
         .select(*rows.columns, "median_wage", "deviation")
     )
 

@@ -68,4 +68,5 @@ def impute_wages(current_estimates: DataFrame) -> Imputation:
         log_wage_rmse=f"sqrt(avg(pow({log_wage} - blind_fit, 2)))",
         log_wage_spread=f"stddev_pop({log_wage})",
     )
-    return Imputation(scored.select("row_id", "a_mean", *filled), scored.where(held_out).agg(*error))
+    wages = scored.select("row_id", "a_mean", *filled)
+    return Imputation(wages, scored.where(held_out).agg(*error))

@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from personmonth.queries import accounts, costs, files, occupations, overhead, survey, updates, wages
+from personmonth.queries import (
+    accounts,
+    costs,
+    files,
+    occupations,
+    overhead,
+    survey,
+    updates,
+    wages,
+)
 from personmonth.queries.steps import combining, reading, selecting, summarizing, values
 
 Query = Callable[[SparkSession, str], DataFrame]

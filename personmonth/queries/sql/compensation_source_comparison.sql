@@ -1,7 +1,8 @@
 SELECT
     year,
     naics,
-    CASE WHEN k.year IS NULL THEN 'use' WHEN u.year IS NULL THEN 'klems' ELSE 'both' END AS found_in,
+    CASE WHEN k.year IS NULL THEN 'use' WHEN u.year IS NULL THEN 'klems' ELSE 'both' END
+        AS found_in,
     k.compensation AS klems_compensation,
     u.compensation AS use_compensation,
     u.compensation / nullif(k.compensation, 0) AS ratio

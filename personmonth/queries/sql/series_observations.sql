@@ -5,9 +5,9 @@ WITH series AS (
 ),
 points AS (
     SELECT
-        response_id, fetched_at, series_no, series_id,
+        response_id, fetched_at, series_no, s ->> 'seriesID' AS series_id,
         generate_subscripts(listed, 1) AS observation_no, unnest(listed) AS point
-    FROM (SELECT *, s ->> 'seriesID' AS series_id, json_extract(s, '$.data[*]') AS listed FROM series)
+    FROM (SELECT *, json_extract(s, '$.data[*]') AS listed FROM series)
 )
 SELECT
     response_id,

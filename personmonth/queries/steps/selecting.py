@@ -45,7 +45,8 @@ def input_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy, materials and services as shares of each industry's intermediate inputs."""
     parts = klems.IDENTITIES["intermediate"]
     shares = {part: F.try_divide(part, "intermediate") for part in parts}
-    return CostModel(spark, tables_dir).klems_accounts.withColumns(shares).select(*klems.KEY, *parts)
+    accounts = CostModel(spark, tables_dir).klems_accounts
+    return accounts.withColumns(shares).select(*klems.KEY, *parts)
 
 
 def survey_row_years(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,9 +26,10 @@ def matrix_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def digits_stored_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accounts cells that are ignored only because their digits are text, as numbers."""
-    cells = CostModel(spark, tables_dir).table("account_cells").where(text.matches("text", "[0-9]+"))
+    cells = CostModel(spark, tables_dir).table("account_cells")
+    digits = cells.where(text.matches("text", "[0-9]+"))
     amount = named(amount=numbers.strict_cast("text", "double"))
-    return cells.select("book_id", "sheet_index", "row_no", "col_no", *amount)
+    return digits.select("book_id", "sheet_index", "row_no", "col_no", *amount)
 
 
 def industry_key_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +103,8 @@ def taxes_in_whole_millions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wages_as_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The panel's wages as currency text, and that text read back."""
     panel = CostModel(spark, tables_dir).survey_panel
-    shown = panel.select("year", "occ_code", "naics", *named(wage=numbers.format_currency("a_mean")))
+    wage = named(wage=numbers.format_currency("a_mean"))
+    shown = panel.select("year", "occ_code", "naics", *wage)
     return shown.select("*", *named(a_mean=numbers.parse_currency("wage")))
 
 

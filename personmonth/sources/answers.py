@@ -20,6 +20,8 @@ NEWEST_FIRST = "fetched_at DESC, response_id DESC"
 # Outcomes of calls that have to be made again. The others are 'ok' and 'code_list'.
 FAILED_OUTCOMES = ("failed_call", "bad_json", "no_data")
 
+_ANSWER = ("response_id", "fetched_at")
+
 # Spark's parsers stop after the first value and overlook whatever follows it. Inside this wrapper
 # the end mark comes second in the list only if the body is exactly one value.
 _WRAPPED_BODY = """concat('{"documents":[', body, ',{"end_mark":true}]}')"""
@@ -94,7 +96,7 @@ def decode_answers(responses: DataFrame, array: RecordArray) -> DataFrame:
         .selectExpr("*", f"{free_form} AS wrapper")
         .selectExpr("*", f"{document} AS document")
         .selectExpr("*", f"coalesce(regular, {_records_in_variant(array)}) AS records")
-        .select("response_id", "fetched_at", "records", *named(n_records=n_records, outcome=outcome))
+        .select(*_ANSWER, "records", *named(n_records=n_records, outcome=outcome))
     )
 
 
@@ -133,11 +135,10 @@ def answer_records(responses: DataFrame, array: RecordArray) -> DataFrame:
     An answer without records keeps one row with a null ``record_no``, so the pass that reads the
     data also finds the calls that failed.
     """
-    answer = ["response_id", "fetched_at", "outcome"]
     return (
         decode_answers(responses, array)
-        .selectExpr(*answer, "posexplode_outer(records) AS (offset, record)")
-        .selectExpr(*answer, "offset + 1 AS record_no", "record")
+        .selectExpr(*_ANSWER, "outcome", "posexplode_outer(records) AS (offset, record)")
+        .selectExpr(*_ANSWER, "outcome", "offset + 1 AS record_no", "record")
     )
 
 

@@ -84,7 +84,8 @@ def read_survey_sheets(archives: DataFrame) -> DataFrame:
             return
         for name, workbook in workbooks.items():
             try:
-                yield from ((name, *row, None) for row in first_sheet_rows(workbook, SURVEY_COLUMNS))
+                for row in first_sheet_rows(workbook, SURVEY_COLUMNS):
+                    yield name, *row, None
             except UnreadableFile as reason:
                 yield name, *blank, str(reason)
 

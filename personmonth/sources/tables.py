@@ -8,7 +8,7 @@ from personmonth.schemas import INPUT_TABLES
 from personmonth.sources.storage import Folder
 
 # Below this many bytes per core, a table has too few row groups to give each core one.
-_SMALL_TABLE_BYTES_PER_CORE = 4 * 1024 * 1024
+SMALL_TABLE_BYTES_PER_CORE = 4 * 1024 * 1024
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 # The file by which a job vouches for a table and everything else that it wrote along with it.
@@ -51,7 +51,7 @@ def _spread_if_small(rows: DataFrame, source: Folder) -> DataFrame:
     they are spread by their first column. A larger table is left as the scan splits it."""
     cores = source.spark.sparkContext.defaultParallelism
     n_files, n_bytes = source.usage()
-    if n_files < cores and n_bytes < cores * _SMALL_TABLE_BYTES_PER_CORE:
+    if n_files < cores and n_bytes < cores * SMALL_TABLE_BYTES_PER_CORE:
         return rows.repartition(cores, rows.columns[0])
     return rows
 

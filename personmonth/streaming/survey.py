@@ -10,6 +10,7 @@ from personmonth.functions.sql import is_in, named
 from personmonth.jobs.incremental import COST_SCHEMA
 from personmonth.jobs.outputs import QUARANTINE
 from personmonth.model import CostFactors
+from personmonth.operators.duplicates import drop_copies
 from personmonth.plans import occupations, survey
 from personmonth.settings import DEFAULTS, CostSettings
 from personmonth.sources.sliced_table import SlicedTable
@@ -37,7 +38,7 @@ class PanelStream:
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         selected = survey.selected_rows(rows)
         panel = survey.panel(survey.accepted_rows(selected), self.settings.excluded_sectors)
-        rejects = survey.rejected_rows(selected).dropDuplicates(["row_id"])
+        rejects = drop_copies(survey.rejected_rows(selected), ["row_id"])
         return {
             name: table.writeStream.format("parquet").option("path", (self.output / name).path)
             for name, table in {"survey_panel": panel, f"{QUARANTINE}/survey_rows": rejects}.items()
@@ -105,7 +106,8 @@ class ReleaseMonitor:
     def _files(self) -> SlicedTable:
         return SlicedTable(
             self.output / "released_files",
-            "window_start timestamp, path string, n_rows bigint, n_withheld bigint, batch_id bigint",
+            "window_start timestamp, path string, n_rows bigint, n_withheld bigint, "
+            "batch_id bigint",
             slice_by=f"unix_seconds(window_start) div {52 * _WEEK_SECONDS}",
         )
 
@@ -119,8 +121,7 @@ class ReleaseMonitor:
             withheld=is_in("a_mean.text", WITHHELD_WAGE_MARKS),
         )
         counts = (
-            rows.select("row_id", "path", *facts)
-            .dropDuplicates(["row_id"])
+            drop_copies(rows.select("row_id", "path", *facts), ["row_id"])
             .groupBy("window_start", "path")
             .agg(*named(n_rows="count(*)", n_withheld="count_if(withheld)"))
         )

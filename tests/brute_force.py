@@ -67,7 +67,7 @@ def raked(cells: dict[tuple, int], passes: int = 10) -> dict[tuple, float]:
         for (_, name), total in totals(cells, axis).items():
             controls[axis, name].append(total)
     for axis in (1, 2) * passes:
-        factor = {key: np.mean(controls[axis, key[1]]) / n for key, n in totals(cells, axis).items()}
+        factor = {at: np.mean(controls[axis, at[1]]) / n for at, n in totals(cells, axis).items()}
         cells = {key: float(value * factor[key[0], key[axis]]) for key, value in cells.items()}
     return cells
 

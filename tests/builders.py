@@ -120,8 +120,8 @@ def raw_workbook(sheets: Mapping[str, str], shared_strings: str | None = None) -
     """A workbook from the XML of each sheet's rows. Its file names run against its tab order."""
     parts, tabs, links = {}, "", ""
     for number, (name, rows) in zip(range(len(sheets), 0, -1), sheets.items()):
-        part = f"worksheets/sheet{number}.xml"
-        parts[f"xl/{part}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        part, data = f"worksheets/sheet{number}.xml", f"<sheetData>{rows}</sheetData>"
+        parts[f"xl/{part}"] = f'<worksheet xmlns="{_MAIN}">{data}</worksheet>'
         tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="r{number}"/>'
         links += f'<Relationship Id="r{number}" Type="{_LINKS}/worksheet" Target="{part}"/>'
     if shared_strings is not None:

@@ -23,19 +23,20 @@ from tests.comparing import assert_same_rows, rows_of
 def test_quantiles_are_exact_for_any_spread_of_values(spark, either_join):
     random = Random(1)
     groups = {
-        "wide": [random.choice([-1, 1]) * random.randrange(2 ** random.randrange(50)) for _ in range(400)],
+        "wide": [(-1) ** n * random.randrange(2 ** random.randrange(50)) for n in range(400)],
         "narrow": [10**9 + random.randrange(30) for _ in range(301)],
         "equal": [7] * 10,
         "pair": [-1, 1],
         "single": [0],
     }
-    given = [(key, value, random.choice([1, 1, 5, 10**15])) for key in groups for value in groups[key]]
+    given = [(key, n, random.choice([1, 1, 5, 10**15])) for key in groups for n in groups[key]]
     rows = frame(spark, [*given, ("pair", None, 1)], "key string, n bigint, w bigint")
 
     def percentiles(key: str) -> tuple:
         values, weights = zip(*sorted(row[1:] for row in given if row[0] == key))
         running, total = list(zip(values, accumulate(weights))), sum(weights)
-        return key, total, *(min(v for v, w in running if 100 * w >= p * total) for p in (0, 10, 50, 100))
+        ends = [min(v for v, w in running if 100 * w >= p * total) for p in (0, 10, 50, 100)]
+        return key, total, *ends
 
     found = quantiles.weighted_percentiles(rows, ["key"], "n", "w", [0, 10, 50, 100])
     assert_same_rows(found, map(percentiles, groups))
@@ -85,7 +86,8 @@ def test_no_close_pair_is_missed(spark, max_pairs_per_bucket):
     random = Random(4)
 
     def texts() -> set[str]:
-        words = {"".join(random.choices("ab é\U0001f600", k=random.randrange(8))) for _ in range(130)}
+        letters = "ab é\U0001f600"
+        words = {"".join(random.choices(letters, k=random.randrange(8))) for _ in range(130)}
         return {form % word for word in words for form in ("%s", "%s services", "Other %s, n.e.s.")}
 
     unknown, known = texts(), texts()

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from personmonth.model import CostModel
 from personmonth.plans import klems, use_table, wage_models
@@ -107,7 +108,8 @@ def test_approximate_area_counts_are_within_three_percent(spark, tables):
 def test_industry_clusters_are_near_the_best_split(spark, tables):
     years = defined("klems_ratios", tables).dropna().groupby("naics")[list(klems.RATIOS)]
     points = (years.mean() - years.mean().mean()) / years.mean().std(ddof=0)
-    found = overhead.industry_cost_clusters(spark, tables).toPandas().set_index("naics").sort_index()
+    found = overhead.industry_cost_clusters(spark, tables).toPandas()
+    found = found.set_index("naics").sort_index()
     means = points.groupby(found.cluster).mean()
     gaps = np.linalg.norm(points.values[:, None] - means.values, axis=2)
     assert found.n_years.to_dict() == years.size().to_dict()
@@ -144,12 +146,13 @@ def test_bootstrap_intervals_are_near_those_of_true_resampling(spark, sample_dir
 
 def test_imputation_beats_occupation_means_on_hidden_wages(spark, sample_dir):
     estimates = CostModel(spark, sample_dir).current_estimates
-    blanked = estimates.selectExpr("* EXCEPT (a_mean)", "if(row_id % 10 = 3, NULL, a_mean) AS a_mean")
+    blanked = estimates.withColumn("a_mean", F.expr("if(row_id % 10 = 3, NULL, a_mean)"))
     imputation = wage_models.impute_wages(blanked)
     rows = defined("current_estimates", sample_dir).query("a_mean > 0")
     rows = rows.merge(imputation.wages.drop("a_mean").toPandas()).eval("truth = log(a_mean)")
     learnt = rows.query("not imputed")
-    baseline = rows.occ_code.map(learnt.groupby("occ_code").truth.mean()).fillna(learnt.truth.mean())
+    occupation_means = learnt.groupby("occ_code").truth.mean()
+    baseline = rows.occ_code.map(occupation_means).fillna(learnt.truth.mean())
     misses = pd.DataFrame({"model": np.log(rows.predicted_wage), "baseline": baseline})
     errors = (misses.sub(rows.truth, axis=0) ** 2).groupby(rows.imputed).mean() ** 0.5
     assert (errors.model < 0.95 * errors.baseline).all(), errors

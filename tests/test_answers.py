@@ -15,7 +15,8 @@ BODY = industry_body(RECORDS)
 
 def responses(spark, *bodies):
     """Each body is fetched a day after the one before."""
-    return frame(spark, [(n, day(n), 200, body) for n, body in enumerate(bodies)], "klems_responses")
+    rows = [(n, day(n), 200, body) for n, body in enumerate(bodies)]
+    return frame(spark, rows, "klems_responses")
 
 
 def test_each_body_gets_its_outcome(spark):
@@ -48,7 +49,8 @@ def test_each_body_gets_its_outcome(spark):
 def test_a_failed_call_has_no_records_whatever_its_body(spark):
     table = frame(spark, [(1, day(0), 500, BODY), (2, day(0), None, BODY)], "klems_responses")
     assert rows_of(klems.records(table)) == []
-    assert_same_rows(answers.failed_answers(klems.deliveries(table)), [(1, "failed_call"), (2, "failed_call")])
+    failed = answers.failed_answers(klems.deliveries(table))
+    assert_same_rows(failed, [(1, "failed_call"), (2, "failed_call")])
 
 
 def test_the_text_search_keeps_codes_written_with_escapes(spark):
@@ -74,7 +76,8 @@ def test_an_unusable_restatement_hides_the_older_answer(spark, restated, reason)
 
 def test_an_absent_label_is_zero_in_the_klems_and_null_in_the_use_table(spark):
     twice = responses(spark, BODY).union(responses(spark, BODY))
-    assert rows_of(klems.ratios(klems.accounts(klems.current(twice)))) == [(2010, "54", -0.1, 0, 0, 0)]
+    ratios = klems.ratios(klems.accounts(klems.current(twice)))
+    assert rows_of(ratios) == [(2010, "54", -0.1, 0, 0, 0)]
     use = responses(spark, industry_body(use_records("54", 2010, compensation=10, taxes=-1)))
     assert rows_of(use_table.ratios(use_table.current(use))) == [(2010, "54", 10, None, None, -0.1)]
 

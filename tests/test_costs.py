@@ -30,7 +30,8 @@ def miniature_costs(spark, settings: CostSettings = DEFAULTS, **changes) -> list
     wages, multipliers, benchmark, factors, ratios = (
         frame(spark, rows, schema) for rows, schema in zip((MINIATURE | changes).values(), schemas)
     )
-    yearly, sectors = costs.yearly_factors(multipliers, benchmark), costs.sector_factors(factors, ratios)
+    yearly = costs.yearly_factors(multipliers, benchmark)
+    sectors = costs.sector_factors(factors, ratios)
     return rows_of(costs.both_methods(wages, yearly, sectors, settings).drop("year"))
 
 
@@ -45,7 +46,9 @@ def test_official_figures_for_software_developers_give_the_known_costs(spark):
         (2008, 0.6723882093442952, 0.18707974065904687, 0.00931755898669875),
         (2019, 0.3711816720257235, 0.19792422985167513, 0.006738797842547453),
     ]
-    yearly = costs.yearly_factors(frame(spark, multipliers, MULTIPLIERS), frame(spark, benchmark, BENCHMARK))
+    yearly = costs.yearly_factors(
+        frame(spark, multipliers, MULTIPLIERS), frame(spark, benchmark, BENCHMARK)
+    )
     found = costs.aggregate_costs(frame(spark, wages, WAGES), yearly).collect()
     assert {row.year: round(row.cost_aggregate) for row in found} == {2008: 19_751, 2019: 21_025}
 
@@ -75,7 +78,9 @@ def test_official_figures_for_software_developers_give_the_known_costs(spark):
         pytest.param({"benchmark": [(1, 0.5, 0.25, -0.75)]}, [(13_500, 14_583)], id="subsidy"),
         pytest.param({"benchmark": [(1, None, 0.25, 0.0)]}, [(None, 14_583)], id="null ratio"),
         pytest.param(
-            {"factors": [*MINIATURE["factors"], (1, "54", None)]}, [(25_312, None)], id="null factor"
+            {"factors": [*MINIATURE["factors"], (1, "54", None)]},
+            [(25_312, None)],
+            id="null factor",
         ),
         pytest.param(
             {"factors": [(1, "54", 1.25), (1, "31-33", None)]},
@@ -101,9 +106,11 @@ def test_doubling_wages_doubles_both_costs(spark, odd_dir):
         both = costs.aggregate_costs(table, factors.yearly).join(
             costs.industry_costs(table, factors.sectors), ["target", "year"]
         )
-        return both.select("target", "year", both.cost_aggregate * scale, both.cost_by_industry * scale)
+        scaled = both.cost_aggregate * scale, both.cost_by_industry * scale
+        return both.select("target", "year", *scaled)
 
-    assert_same_rows(unrounded(wages.withColumn("a_mean", wages.a_mean * 2), 1), unrounded(wages, 2))
+    doubled = wages.withColumn("a_mean", wages.a_mean * 2)
+    assert_same_rows(unrounded(doubled, 1), unrounded(wages, 2))
 
 
 def test_a_code_set_follows_soc10_one_step(spark):
@@ -113,12 +120,15 @@ def test_a_code_set_follows_soc10_one_step(spark):
         {"oes18": "orphan", "soc10": "b"},
     ]
     old = [{"soc10": "b", "oes10": "c", "soc00": "d"}, {"soc10": "d", "soc00": "e"}, {"oes10": "f"}]
-    links = occupations.code_links(frame(spark, new, "crosswalk_new"), frame(spark, old, "crosswalk_old"))
+    links = occupations.code_links(
+        frame(spark, new, "crosswalk_new"), frame(spark, old, "crosswalk_old")
+    )
     assert_same_rows(occupations.code_sets(links), [*zip("TTTTT", "Tabcd"), *zip("UU", "Ua")])
 
 
 def test_the_first_line_of_a_code_wins_unless_another_is_preferred(spark):
-    lines = frame(spark, [(2, "48TX", "Transport (A,Q)"), (1, "48B", "Tours"), (0, "48", None)], "industry_list")
+    given = [(2, "48TX", "Transport (A,Q)"), (1, "48B", "Tours"), (0, "48", None)]
+    lines = frame(spark, given, "industry_list")
     assert rows_of(industries.code_map(lines)) == [("48", "Tours")]
     assert rows_of(industries.code_map(lines, ["48TX"])) == [("48", "Transport")]
 
@@ -130,7 +140,8 @@ def test_a_negative_wage_turns_the_benchmark_range_around(spark):
         "target string, year int, mean_wage double, multiplier double, cost_aggregate double",
     )
     ratios = frame(spark, [(1, extra, 0.0, 0.0) for extra in (0.0, 1.0, 2.0, 9.0, None)], BENCHMARK)
-    assert rows_of(cost_analysis.benchmark_sensitivity(aggregate, ratios)) == [("T", 1, 4, -10, -2.5, -1)]
+    found = cost_analysis.benchmark_sensitivity(aggregate, ratios)
+    assert rows_of(found) == [("T", 1, 4, -10, -2.5, -1)]
 
 
 @pytest.mark.parametrize("change", [{"denominator": "some"}, {"periods_per_year": 0}])

@@ -113,7 +113,9 @@ def test_names_take_a_padded_year(evaluate):
     assert evaluate(name, [2008, 2019], "int") == ["oesm08in4", "oesm19in4"]
 
 
-@pytest.mark.parametrize("value", ["it's", "a\\", "\\n\n", "${spark.app.name}", "%_", 0.1, 1e-300, -7])
+@pytest.mark.parametrize(
+    "value", ["it's", "a\\", "\\n\n", "${spark.app.name}", "%_", 0.1, 1e-300, float("-inf"), -7]
+)
 def test_literals_keep_their_value(evaluate, value):
     assert evaluate(sql.literal(value), [""]) == [value]
 
@@ -125,7 +127,11 @@ def test_excluding_a_list_keeps_nulls(evaluate):
 
 
 def test_strict_aggregates_let_null_spread(evaluate):
-    strict = [aggregates.strict_sum("x"), aggregates.strict_mean("x"), aggregates.weighted_mean("x", "x")]
+    strict = [
+        aggregates.strict_sum("x"),
+        aggregates.strict_mean("x"),
+        aggregates.weighted_mean("x", "x"),
+    ]
     together = f"struct({', '.join(strict)}, {aggregates.sum_or_zero('x')})"
     assert evaluate(together, [1, 3], "bigint") == [(4, 2.0, 2.5, 4)]
     assert evaluate(together, [1, None], "bigint") == [(None, None, None, 1)]

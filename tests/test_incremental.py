@@ -87,8 +87,10 @@ def test_each_archive_is_loaded_once_even_after_a_stop(spark, folder, stop_at, m
 
 
 def test_the_sample_ledger_counts_the_rows_of_each_loaded_archive(spark, sample_dir):
-    counts = dict(rows_of(files.archive_sheet_rows(spark, sample_dir).groupBy("archive_id").count()))
-    fetched = dict(rows_of(CostModel(spark, sample_dir).table("survey_archives").drop("path", "content")))
+    sheet_rows = files.archive_sheet_rows(spark, sample_dir)
+    archives = CostModel(spark, sample_dir).table("survey_archives")
+    counts = dict(rows_of(sheet_rows.groupBy("archive_id").count()))
+    fetched = dict(rows_of(archives.select("archive_id", "fetched_at")))
     ledger = rows_of(updates.archive_incremental_ingest(spark, sample_dir))
     assert sorted(row[0] for row in ledger) == sorted(fetched)
     for archive_id, run_no, status, n_rows in ledger:

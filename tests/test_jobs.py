@@ -52,12 +52,17 @@ def raw_tables() -> dict[str, list]:
     archives = [(f"a/oews_{y % 100:02d}.zip", builders.survey_archive(y, SURVEY)) for y in YEARS]
     new = grid([["15-1256", *[None] * 5, "15-1132"], ["29-1141"]], top=7)
     old = grid([["15-1132", None, "15-1132", None, "15-1031"]], top=12)
+    components = {
+        "54": {"compensation": 8, "taxes": -1, "surplus": 2, "services": 4},
+        "31MF": {"compensation": 8, "taxes": 1, "surplus": 4, "energy": 3},
+        "22": {"compensation": "(NA)"},
+    }
+    totals = {"compensation": 8, "intermediate": 4, "surplus": 2, "taxes": 1}
     industry_costs, use = [], []
     for year in YEARS:
-        industry_costs += builders.klems_records("54", year, compensation=8, taxes=-1, surplus=2, services=4)
-        industry_costs += builders.klems_records("31MF", year, compensation=8, taxes=1, surplus=4, energy=3)
-        industry_costs += builders.klems_records("22", year, compensation="(NA)")
-        use += builders.use_records("5415", year, compensation=8, intermediate=4, surplus=2, taxes=1)
+        use += builders.use_records("5415", year, **totals)
+        for industry, amounts in components.items():
+            industry_costs += builders.klems_records(industry, year, **amounts)
     use += builders.use_records("5415", 2010, compensation=8) * 2
     hourly = {
         DEFAULTS.wage_series: [(year, "Q01", 40) for year in YEARS] + [(2010, "Q01", "-")],

@@ -60,10 +60,12 @@ def test_a_single_unreported_item_is_derived_and_several_stay_unknown(spark):
 
 
 def test_the_sample_accounts_balance_and_stay_near_their_sources(spark, sample_dir):
-    balanced = CostModel(spark, sample_dir).reconciled_accounts.toPandas().set_index(list(klems.KEY))
+    balanced = CostModel(spark, sample_dir).reconciled_accounts.toPandas()
+    balanced = balanced.set_index(list(klems.KEY))
     assert balanced.index.is_unique
     for total, parts in klems.IDENTITIES.items():
-        assert (balanced[list(parts)].sum(axis=1, skipna=False) - balanced[total]).abs().max() < 1e-8
+        excess = balanced[list(parts)].sum(axis=1, skipna=False) - balanced[total]
+        assert excess.abs().max() < 1e-8
     for source in ("klems_accounts", "use_totals"):
         reported = by_definition(source, sample_dir).to_pandas()
         reported = reported.replace({"naics": SECTOR_RANGE_KEYS}).set_index(list(klems.KEY))

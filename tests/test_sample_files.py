@@ -86,8 +86,10 @@ def sheet_rows(survey_books) -> list[tuple]:
         rows = next(iter(sheets_by_pattern(book).values()), {})
         header = {title.lower(): col_no for col_no, title in rows.pop(1, {}).items()}
         if set(SURVEY_HEADER) <= set(header):
-            values = {n: [row.get(header[name]) for name in SURVEY_HEADER] for n, row in rows.items()}
-            found += [(archive_id, member, n, year, *v) for n, v in values.items() if v != [None] * 5]
+            for row_no, row in rows.items():
+                values = [row.get(header[name]) for name in SURVEY_HEADER]
+                if any(value is not None for value in values):
+                    found.append((archive_id, member, row_no, year, *values))
     return found
 
 

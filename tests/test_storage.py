@@ -25,7 +25,8 @@ def test_any_text_survives_csv(spark, folder):
     random, alphabet = Random(1), '""",,\\\n\r\t #0é\x00\N{ZERO WIDTH NO-BREAK SPACE}\U0001f600'
 
     def text() -> str | None:
-        return random.choice([None, *["".join(random.choices(alphabet, k=random.randrange(6)))] * 9])
+        length = random.randrange(-1, 6)
+        return "".join(random.choices(alphabet, k=length)) if length >= 0 else None
 
     given = [(text(), text(), text()) for _ in range(20_000)] + [("007", "x" * 100_000, None)]
     schema = "a string, b string, c string"
@@ -52,7 +53,9 @@ def test_csv_from_other_tools_is_read(folder, tmp_path):
     assert rows_of(rows) == [("011", "Farms, all"), ("21", "Mining")]
 
 
-@pytest.mark.parametrize("text", ["n,code\n1\n", "n,code\n1,a,b\n", "n,code\none,a\n", "code,n\n1,1\n"])
+@pytest.mark.parametrize(
+    "text", ["n,code\n1\n", "n,code\n1,a,b\n", "n,code\none,a\n", "code,n\n1,1\n"]
+)
 def test_a_malformed_csv_file_fails_the_read(folder, tmp_path, text):
     (tmp_path / "table.csv").write_text(text)
     with pytest.raises(SPARK_FAILURE):

@@ -10,7 +10,7 @@ from personmonth.streaming.answers import BenefitsMultiplierStream, KlemsRatioSt
 from personmonth.streaming.running import run
 from personmonth.streaming.survey import CostStream, PanelStream, ReleaseMonitor
 from tests.builders import day, deliver, industry_body, klems_records
-from tests.comparing import assert_matches_definition, assert_same_rows, by_definition, rows_of
+from tests.comparing import assert_matches_definition, by_definition, rows_of
 
 
 @pytest.fixture

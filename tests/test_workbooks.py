@@ -63,7 +63,7 @@ def test_unreadable_workbooks_give_no_cells_and_go_to_quarantine(spark, folder):
     sound = workbook({"One": {(1, 1): 0, (1, 2): ""}})
     half_bad = raw_workbook({"One": '<row><c><v>1</v></c></row>', "Two": "<row>"})
     contents = [sound, sound[:-30], LEGACY_XLS, half_bad, b""]
-    books = frame(spark, [(n, "book", content) for n, content in enumerate(contents)], "account_books")
+    books = frame(spark, zip(range(5), "abcde", contents), "account_books")
     cells = ingest.workbook_cells(books, folder)
     assert_same_rows(cells, [(0, 1, 1, 1, "One", None, 0.0), (0, 1, 1, 2, "One", "", None)])
     reasons = dict(rows_of(read_quarantine(folder, "account_books").drop("path")))
@@ -86,7 +86,8 @@ def test_crosswalks_come_from_their_ranges_only(spark):
 
 
 def test_a_range_can_name_its_sheet_by_position(spark):
-    books = frame(spark, [("p", workbook({"A": grid(["xyz"] * 3), "B": grid(["abc"] * 3)}))], "crosswalk_books")
+    book = workbook({"A": grid(["xyz"] * 3), "B": grid(["abc"] * 3)})
+    books = frame(spark, [("p", book)], "crosswalk_books")
     table = SheetRange(2, CellRange.parse("B2:C2"), {"last": 2})
     rows = workbooks.readable(workbooks.read_ranges(books, [], {"r": table}))
     assert_same_rows(rows.select("row_no", "last.text"), [(2, "c")])
