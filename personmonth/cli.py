@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from personmonth.jobs import exports, full_run, handoff
+from personmonth.jobs.decode import decode_deliveries
 from personmonth.jobs.incremental import ArchiveStore, CostStore, EstimateStore
 from personmonth.jobs.landing import Landing
 from personmonth.model import CostModel
@@ -74,6 +75,11 @@ def restore(spark: SparkSession, args: Namespace) -> None:
     Landing(Folder(spark, args.landing)).restore(Folder(spark, args.tables))
 
 
+def decode(spark: SparkSession, args: Namespace) -> None:
+    """Decode raw files into new input tables, on which every query can then be run."""
+    decode_deliveries(Landing(Folder(spark, args.landing)).read, Folder(spark, args.tables))
+
+
 def ingest_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the landed survey archives that are not in the ledger yet."""
     store = ArchiveStore(Folder(spark, args.output))
@@ -179,6 +185,7 @@ def _parser() -> ArgumentParser:
 
     add(cost, "tables", "output")
     add(publish, "tables", "output")
+    add(decode, "landing", "tables", settings=False)
     add(restore, "tables", "landing", settings=False)
 
     option = add(run, "landing", "output")

@@ -22,14 +22,14 @@ BOOK_KEYS = ("book_id", "path")
 def archive_members(survey_archives: DataFrame, output: Folder) -> DataFrame:
     """What each archive holds, and where it belongs once both layouts are unpacked alike."""
     listed = archives.list_members(survey_archives)
-    members = _keep_readable(listed, ARCHIVE_KEYS, output, "survey_archives")
+    members = keep_readable(listed, ARCHIVE_KEYS, output, "survey_archives")
     return members.select("archive_id", "member", "unpacked_path", "size_bytes", "sha256")
 
 
 def unpack_archives(survey_archives: DataFrame, output: Folder) -> Folder:
     """Unpack each archive into year folders under its id, and return the folder of them all."""
     extracted = archives.extract_members(survey_archives)
-    members = _keep_readable(extracted, ARCHIVE_KEYS, output, "survey_archives")
+    members = keep_readable(extracted, ARCHIVE_KEYS, output, "survey_archives")
     files = members.selectExpr("concat(archive_id, '/', unpacked_path) AS path", "content")
     write_files(files, output / "unpacked")
     return output / "unpacked"
@@ -38,19 +38,19 @@ def unpack_archives(survey_archives: DataFrame, output: Folder) -> Folder:
 def archive_sheet_rows(survey_archives: DataFrame, output: Folder) -> DataFrame:
     """The survey sheets of all archives as one table, with the measures still uncleaned."""
     sheets = archives.read_survey_sheets(survey_archives)
-    return flatten_measures(_keep_readable(sheets, MEMBER_KEYS, output, "survey_files"))
+    return flatten_measures(keep_readable(sheets, MEMBER_KEYS, output, "survey_files"))
 
 
 def flatten_measures(sheet_rows: DataFrame) -> DataFrame:
     """Sheet rows with each measure's cell as a ``_number`` and a ``_text`` column."""
     halves = [f"{m}.{kind} AS {m}_{kind}" for m in survey.MEASURES for kind in ("number", "text")]
-    return sheet_rows.selectExpr("*", *halves).drop("path", *survey.MEASURES)
+    return sheet_rows.selectExpr("*", *halves).drop("path", "fetched_at", *survey.MEASURES)
 
 
 def workbook_cells(books: DataFrame, output: Folder) -> DataFrame:
     """Every cell with a value in every readable workbook."""
     cells = workbooks.read_cells(books, BOOK_KEYS)
-    return _keep_readable(cells, BOOK_KEYS, output, "account_books").drop("path")
+    return keep_readable(cells, BOOK_KEYS, output, "account_books").drop("path")
 
 
 def crosswalk_rows(
@@ -89,7 +89,8 @@ def audit_responses(
     return audit
 
 
-def _keep_readable(decoded: DataFrame, keys: Sequence[str], output: Folder, name: str) -> DataFrame:
+def keep_readable(decoded: DataFrame, keys: Sequence[str], output: Folder, name: str) -> DataFrame:
+    """Run a file reader once, quarantine its refusals under ``name`` and return its rows."""
     stored = stage(decoded)
     quarantine(output, **{name: workbooks.unreadable(stored, keys)})
     return workbooks.readable(stored)

@@ -1,7 +1,7 @@
 """The whole dataflow over a folder of input tables."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,38 +83,47 @@ class CostModel:
 
     @cached_property
     def selected_rows(self) -> DataFrame:
+        """The raw rows of the files that belong to the survey, with their year."""
         return survey.selected_rows(self.raw("survey_rows"))
 
     @cached_property
     def accepted_rows(self) -> DataFrame:
+        """The selected rows that fit the schema, cleaned. Copies are still there."""
         return survey.accepted_rows(self.selected_rows)
 
     @cached_property
     def survey_panel(self) -> DataFrame:
+        """The distinct estimates of all years, without their area."""
         return survey.panel(self.accepted_rows, self.settings.excluded_sectors)
 
     @cached_property
     def current_estimates(self) -> DataFrame:
+        """The latest release of each area's estimates."""
         return estimates.current(self.accepted_rows)
 
     @cached_property
     def usable_estimates(self) -> DataFrame:
+        """The current estimates that can be summed."""
         return self.current_estimates.where("usable")
 
     @cached_property
     def code_links(self) -> DataFrame:
+        """Each target's paths through the vintages of occupation codes."""
         return occupations.code_links(self.table("crosswalk_new"), self.table("crosswalk_old"))
 
     @cached_property
     def code_sets(self) -> DataFrame:
+        """Every code of every target."""
         return occupations.code_sets(self.code_links)
 
     @cached_property
     def occupation_wages(self) -> DataFrame:
+        """Employment and mean wage by target, year and sector."""
         return occupations.wages(self.survey_panel, self.code_sets)
 
     @cached_property
     def target_codes(self) -> DataFrame:
+        """The codes of the one target that the settings name."""
         return self.code_sets.where(f"target = {literal(self.settings.target)}")
 
     @cached_property
@@ -124,50 +133,61 @@ class CostModel:
 
     @cached_property
     def target_wages(self) -> DataFrame:
+        """The target's employment and mean wage by year and sector."""
         return occupations.pooled_wages(self.target_panel)
 
     @cached_property
     def industry_codes(self) -> DataFrame:
+        """The label of each industry code."""
         return industries.code_map(self.table("industry_list"), self.settings.preferred_keys)
 
     @cached_property
     def value_added_panel(self) -> DataFrame:
+        """The accounts by workbook, industry and year."""
         return accounts.value_added_panel(self.table("account_cells"), self.settings.layout)
 
     @cached_property
     def compensation_factors(self) -> DataFrame:
+        """Compensation per dollar of wages by year and industry."""
         return accounts.compensation_factors(
             self.value_added_panel, self.industry_codes, self.settings.sector_recodes
         )
 
     @cached_property
     def klems_deliveries(self) -> DataFrame:
+        """The newest industry costs of each year and industry, usable or not."""
         return klems.current(self.raw("klems_responses"))
 
     @cached_property
     def klems_accounts(self) -> DataFrame:
+        """The usable industry costs."""
         return klems.accounts(self.klems_deliveries)
 
     @cached_property
     def klems_ratios(self) -> DataFrame:
+        """Overhead per dollar of compensation by year and industry."""
         return klems.ratios(self.klems_accounts, self.settings.klems_recodes)
 
     @cached_property
     def use_deliveries(self) -> DataFrame:
+        """The newest use-table totals of each year and industry, usable or not."""
         return use_table.current(self.raw("use_responses"))
 
     @cached_property
     def use_ratios(self) -> DataFrame:
+        """The use table's overhead ratios by year and industry."""
         return use_table.ratios(self.use_deliveries)
 
     @cached_property
     def benchmark_ratios(self) -> DataFrame:
+        """The benchmark's use-table ratios; answers that cannot hold it are not parsed."""
         benchmark = self.settings.benchmark
         responses = mentioning(self.table("use_responses"), benchmark)
         return use_table.benchmark_ratios(use_table.current(responses), benchmark)
 
     @cached_property
     def reconciled_accounts(self) -> DataFrame:
+        """The three industry sources balanced into one set of accounts."""
         keys = industries.key_map(self.table("industry_list"))
         return reconciliation.reconcile(
             accounts.coded_accounts(self.value_added_panel, keys),
@@ -177,26 +197,31 @@ class CostModel:
 
     @cached_property
     def series_deliveries(self) -> DataFrame:
+        """The newest means of each series and year, usable or not."""
         return series.current(self.raw("series_responses"))
 
     @cached_property
     def benefits_multiplier(self) -> DataFrame:
+        """Compensation per dollar of wages by year; only answers on its series are parsed."""
         pair = self.settings.wage_series, self.settings.benefit_series
         responses = mentioning(self.table("series_responses"), *pair)
         return series.benefits_multiplier(series.current(responses), *pair)
 
     @cached_property
     def yearly_factors(self) -> DataFrame:
+        """The factors of the aggregate method."""
         parts = self._together(lambda: self.benefits_multiplier, lambda: self.benchmark_ratios)
         return costs.yearly_factors(*parts)
 
     @cached_property
     def sector_factors(self) -> DataFrame:
+        """The factors of the by-industry method."""
         parts = self._together(lambda: self.compensation_factors, lambda: self.klems_ratios)
         return costs.sector_factors(*parts)
 
     @cached_property
     def factors(self) -> CostFactors:
+        """The code sets and the factors of both methods."""
         parts = self._together(
             lambda: self.code_sets, lambda: self.yearly_factors, lambda: self.sector_factors
         )
@@ -204,20 +229,28 @@ class CostModel:
 
     @cached_property
     def aggregate_costs(self) -> DataFrame:
+        """The unrounded aggregate cost of every target and year."""
         return costs.aggregate_costs(self.occupation_wages, self.yearly_factors, self.settings)
 
     @cached_property
     def industry_costs(self) -> DataFrame:
+        """The unrounded by-industry cost of every target and year."""
         return costs.industry_costs(self.occupation_wages, self.sector_factors, self.settings)
 
     @cached_property
     def occupation_costs(self) -> DataFrame:
+        """Both costs of every target and year, in whole dollars."""
         return self.factors.apply(occupations.code_totals(self.survey_panel))
 
     @cached_property
     def area_costs(self) -> DataFrame:
-        """Costs by area. Its wages are nearly as many as the survey's rows, so the factors are
-        measured first, which lets them be joined without a shuffle wherever they are small."""
-        factors = self.factors.stored()
+        """Both costs of every target in every area and year.
+
+        Wages by area are nearly as many as the survey's rows. So the factors are narrowed to the
+        survey's sectors and measured first, which lets them be joined without a shuffle.
+        """
+        surveyed = self.table("survey_rows").select("naics").distinct()
+        sectors = self.factors.sectors.join(surveyed, "naics")
+        factors = replace(self.factors, sectors=sectors).stored()
         wages = occupations.area_wages(self.usable_estimates, factors.code_sets)
         return costs.with_employment(wages, factors.yearly, factors.sectors, self.settings)

@@ -15,6 +15,9 @@ from personmonth.operators.columns import drop_missing
 # Bands keep the order of their values and are about 3 percent wide.
 _BAND = "coalesce(if(value < 0, -1, 1) * floor(32 * log1p(abs(double(value)))), 0)"
 
+_MIDDLE_RANKS = {"below": "(total + 1) div 2", "above": "total div 2 + 1"}
+_MEDIAN = "(double(below) + above) / 2"
+
 
 def weighted_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str, percents: Sequence[int]
@@ -29,9 +32,15 @@ def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str = "1"
 ) -> DataFrame:
     """Each group's median; for an even count, the mean of the two middle values."""
-    ranks = {"below": "(total + 1) div 2", "above": "total div 2 + 1"}
-    middle = _values_at_ranks(rows, keys, value, weight, ranks)
-    return middle.selectExpr(*keys, f"(double(below) + above) / 2 AS {name}")
+    middle = _values_at_ranks(rows, keys, value, weight, _MIDDLE_RANKS)
+    return middle.selectExpr(*keys, f"{_MEDIAN} AS {name}")
+
+
+def range_and_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``total`` number of values, and the ``lowest``, ``middle`` and ``highest``."""
+    ranks = {"lowest": "1", "highest": "total", **_MIDDLE_RANKS}
+    found = _values_at_ranks(rows, keys, value, "1", ranks)
+    return found.selectExpr(*keys, "total", "lowest", f"{_MEDIAN} AS middle", "highest")
 
 
 def _values_at_ranks(

@@ -1,7 +1,8 @@
 """From the cells of accounts workbooks to the factor between wages and compensation.
 
 Every function first narrows the cells to the ranges of the layout. That filter reaches the scan,
-and it bounds the rows of one workbook, so no workbook can become a hot key.
+and it bounds the rows of one workbook, so no workbook can become a hot key. Values are joined by
+merging: they compress so well that Spark would broadcast millions of them as a small table.
 """
 
 from collections.abc import Mapping
@@ -79,7 +80,7 @@ def long_values(cells: DataFrame, layout: AccountsLayout = DEFAULTS.layout) -> D
     position = ["book_id", "sheet_index", "row_no", "year"]
     return (
         year_grid(lines, layout)
-        .join(value_cells(cells, layout), position, "left")
+        .join(value_cells(cells, layout).hint("merge"), position, "left")
         .selectExpr(*position, "title AS measure", "industry", "value")
     )
 
@@ -103,7 +104,7 @@ def value_added_panel(
     contents = sheet_titles(cells, layout).groupBy("book_id").agg(*named(**layer_of))
     return (
         year_grid(industry_labels(cells, layout).join(contents, "book_id", "left"), layout)
-        .join(overlay, _POSITION, "left")
+        .join(overlay.hint("merge"), _POSITION, "left")
         .selectExpr(*_POSITION, "industry", *[f"layers[{name}] AS {name}" for name in measures])
     )
 

@@ -6,10 +6,9 @@ from personmonth.functions.sql import named
 from personmonth.operators.bootstrap import weighted_mean_intervals
 from personmonth.operators.columns import drop_missing
 from personmonth.operators.joins import as_lookup
-from personmonth.operators.quantiles import exact_median
+from personmonth.operators.quantiles import range_and_median
 from personmonth.operators.ranking import top_per_group
 from personmonth.operators.reshape import unpivot
-from personmonth.operators.staging import materialize
 from personmonth.plans.costs import BENCHMARK_MARKUP, aggregate_cost
 from personmonth.plans.survey import MEASURES, PANEL_COLUMNS
 from personmonth.settings import DEFAULTS, CostSettings
@@ -65,22 +64,18 @@ def benchmark_sensitivity(
     A cost is proportional to its benchmark's markup. So the markups of a year are summarised once
     and the summary is scaled, instead of pairing every occupation with every industry.
     """
-    markups = materialize(drop_missing(use_ratios.select("year", *named(markup=BENCHMARK_MARKUP))))
-    spread = (
-        markups.groupBy("year")
-        .agg(*named(n_benchmarks="count(*)", lowest="min(markup)", highest="max(markup)"))
-        .join(exact_median(markups, ["year"], "markup", "middle"), "year")
-    )
+    markups = range_and_median(use_ratios, ["year"], BENCHMARK_MARKUP)
     lowest, middle, highest = (
         aggregate_cost(settings, markup=markup) for markup in ("lowest", "middle", "highest")
     )
     costs = named(
+        n_benchmarks="total",
         min_cost=f"least({lowest}, {highest})",
         median_cost=middle,
         max_cost=f"greatest({lowest}, {highest})",
     )
     costed = drop_missing(aggregate_costs, ["cost_aggregate"])
-    return costed.join(spread, "year").select("target", "year", "n_benchmarks", *costs)
+    return costed.join(markups, "year").select("target", "year", *costs)
 
 
 def bootstrap_intervals(

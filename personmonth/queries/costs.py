@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from personmonth.jobs import exports, full_run
+from personmonth.jobs.decode import decode_deliveries
 from personmonth.jobs.landing import Landing
 from personmonth.model import CostModel
 from personmonth.operators.staging import scratch_folder
@@ -46,6 +47,13 @@ def all_occupation_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(CostModel(spark, tables_dir).occupation_costs, table)
 
 
+def all_occupation_costs_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both costs of every occupation, after decoding the archives and workbooks into tables."""
+    decoded = scratch_folder(spark)
+    decode_deliveries(CostModel(spark, tables_dir).raw, decoded)
+    return CostModel(spark, decoded.path).occupation_costs
+
+
 def reconciled_monthly_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both costs of every occupation when both methods draw on the reconciled accounts."""
     model = CostModel(spark, tables_dir)

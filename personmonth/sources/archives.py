@@ -1,13 +1,13 @@
 """Yearly survey archives, opened where their bytes are read so that no member is shuffled.
 
-The readers take rows with ``archive_id``, ``path`` and ``content``, and report problems as those
-of :mod:`personmonth.sources.workbooks` do. An archive with any damaged member is refused whole.
+The readers take rows like those of ``survey_archives`` and report problems as the workbook
+readers do. An archive with any damaged member is refused whole.
 """
 
 import hashlib
 import io
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import IO
 from zipfile import ZipFile
 
@@ -25,15 +25,17 @@ UNREADABLE_ARCHIVE = "unreadable_archive"
 # Years whose archives have no top folder.
 FLAT_YEARS = ("08", "09", "10", "11")
 
-_KEYS = ("archive_id", "path")
+_CHUNK_BYTES = 1024 * 1024
+_KEYS = ("archive_id", "path", "fetched_at")
 _ARCHIVE_PATTERN = re.escape(ARCHIVE_NAME) % "([0-9]{2})" + r"\z"
 _ARCHIVE_YEAR = f"regexp_extract(path, {literal(_ARCHIVE_PATTERN)}, 1)"
-_UNPACKED_PATH = f"""if(
+
+# Where a ``member`` of the archive at ``path`` belongs, so that both layouts unpack alike.
+UNPACKED_PATH = f"""if(
     {is_in(_ARCHIVE_YEAR, FLAT_YEARS)},
     format_string('{FOLDER_NAME}/%s', {_ARCHIVE_YEAR}, member),
     member
 )"""
-_CHUNK_BYTES = 1024 * 1024
 
 
 def list_members(archives: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def list_members(archives: DataFrame) -> DataFrame:
     members = decode_files(
         archives, _KEYS, decode, "member string, size_bytes bigint, sha256 string"
     )
-    return members.select("*", *named(unpacked_path=_UNPACKED_PATH))
+    return members.select("*", *named(unpacked_path=UNPACKED_PATH))
 
 
 def extract_members(archives: DataFrame, pattern: str = "") -> DataFrame:
@@ -65,12 +67,16 @@ def extract_members(archives: DataFrame, pattern: str = "") -> DataFrame:
         "member string, content binary",
         rows_per_batch=16,
     )
-    return members.select("*", *named(unpacked_path=_UNPACKED_PATH))
+    return members.select("*", *named(unpacked_path=UNPACKED_PATH))
+
 
+def read_survey_sheets(archives: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
+    """The rows of the sector workbooks of each archive's own year.
 
-def read_survey_sheets(archives: DataFrame) -> DataFrame:
-    """The rows of the sector workbooks of each archive's own year, with measures as raw cells."""
-    blank = (None,) * (1 + len(SURVEY_COLUMNS))
+    The measures, and any ``optional`` columns that a workbook may lack, come as raw cells.
+    """
+    columns = [*SURVEY_COLUMNS, *optional]
+    blank = (None,) * (1 + len(columns))
 
     def decode(year: str, content: bytes) -> Iterator[tuple]:
         def take(name: str, member: IO[bytes]) -> bytes | None:
@@ -84,12 +90,12 @@ def read_survey_sheets(archives: DataFrame) -> DataFrame:
             return
         for name, workbook in workbooks.items():
             try:
-                for row in first_sheet_rows(workbook, SURVEY_COLUMNS):
+                for row in first_sheet_rows(workbook, columns, optional):
                     yield name, *row, None
             except UnreadableFile as reason:
                 yield name, *blank, str(reason)
 
-    schema = f"member string, {table_schema(SURVEY_COLUMNS)}, problem string"
+    schema = f"member string, {table_schema(columns)}, problem string"
     return expand_rows(archives, _KEYS, [_ARCHIVE_YEAR, "content"], decode, schema).selectExpr(
         *_KEYS,
         "member",
@@ -100,6 +106,7 @@ def read_survey_sheets(archives: DataFrame) -> DataFrame:
         "naics.text AS naics",
         "tot_emp",
         "a_mean",
+        *optional,
         "problem",
     )
 

@@ -14,7 +14,10 @@ from personmonth.operators.apply import map_rows
 from personmonth.sources.storage import Folder
 
 DELIVERIES_PER_FOLDER = 10_000
-_MAX_NAME_LENGTH = 150
+
+# File systems limit names to 255 bytes.
+_MAX_NAME_LENGTH = 250
+_KEPT_PATH_LENGTH = 200
 
 
 def read_files(folder: Folder, pattern: str = "*") -> DataFrame:
@@ -49,8 +52,9 @@ def read_deliveries(folder: Folder, id_column: str, pattern: str = "*") -> DataF
 
 def write_deliveries(files: DataFrame, folder: Folder, number: str) -> None:
     """Store a table of files under names from which :func:`read_deliveries` recovers ``number``."""
-    name = f"concat({number}, '--', right({base_name('path')}, 100))"
-    place = f"concat(({number}) div {DELIVERIES_PER_FOLDER}, '/', {name})"
+    tail = f"right(path, {_KEPT_PATH_LENGTH})"
+    numbered = f"regexp_extract({tail}, '(?s).*/', 0), {number}, '--', {base_name(tail)}"
+    place = f"concat(({number}) div {DELIVERIES_PER_FOLDER}, '/', {numbered})"
     write_files(files.selectExpr(f"{place} AS path", "content"), folder)
 
 

@@ -5,6 +5,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,12 +19,15 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
     @cached_property
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _hadoop_path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _file_system(self):
+    def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
@@ -36,8 +40,14 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that fit a glob pattern. A file lists itself."""
-        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
-        return sorted(fnmatch.filter([entry.getPath().getName() for entry in entries], pattern))
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._hadoop_path)
+        # Joined in the JVM, because fetching entries one by one takes minutes on a large table.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        names = [path.rpartition("/")[2] for path in listed.mkString("\0").split("\0") if path]
+        return sorted(fnmatch.filter(names, pattern))
 
     def usage(self) -> tuple[int, int]:
         """The number of files at any depth, and their bytes."""

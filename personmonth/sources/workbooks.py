@@ -92,17 +92,22 @@ def read_first_sheets(books: DataFrame, keys: Sequence[str], columns: Sequence[s
     )
 
 
-def first_sheet_rows(content: bytes, columns: Sequence[str]) -> list[tuple]:
-    """The rows under a header that names each of the columns once, in any case and order."""
+def first_sheet_rows(
+    content: bytes, columns: Sequence[str], optional: Sequence[str] = ()
+) -> list[tuple]:
+    """The rows under a header that names each of the columns once, in any case and order.
+
+    Those of the columns that are ``optional`` may be absent, and are then blank.
+    """
     sheets = read_workbook(content)
     cells = sheets[0].cells if sheets else {}
     header = [(str(value).lower(), col) for (row, col), value in cells.items() if row == 1]
     places = []
     for name in columns:
         found = [col_no for title, col_no in header if title == name.lower()]
-        if len(found) != 1:
+        if len(found) > 1 or not (found or name in optional):
             raise UnreadableFile(f"{'repeated' if found else 'missing'}_column: {name}")
-        places += found
+        places += found or [None]
     return [row for row in _rows(cells, places) if row[0] > 1]
 
 

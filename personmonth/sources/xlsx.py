@@ -55,20 +55,28 @@ def read_workbook(content: bytes) -> list[Sheet]:
 
 
 def _sheets(package: ZipFile) -> list[Sheet]:
-    parts, shared = {}, []
-    for link in fromstring(package.read("xl/_rels/workbook.xml.rels")):
-        part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        parts[link.attrib["Id"]] = part
-        if link.get("Type", "").endswith("/sharedStrings"):
-            shared = [_rich_text(item) for item in fromstring(package.read(part))]
+    book = _links(package, "")["officeDocument"]
+    parts = _links(package, book)
+    texts = fromstring(package.read(parts["sharedStrings"])) if "sharedStrings" in parts else []
+    shared = [_rich_text(item) for item in texts]
     sheets = []
-    for tab in fromstring(package.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+    for tab in fromstring(package.read(book)).iterfind("{*}sheets/{*}sheet"):
         attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
         with package.open(parts[attributes["id"]]) as xml:
             sheets.append(Sheet(_unescape(attributes["name"]), _cells(xml, shared)))
     return sheets
 
 
+def _links(package: ZipFile, part: str) -> dict[str, str]:
+    """The files that a part of the package points to, by the id and by the kind of each link."""
+    folder, name = posixpath.split(part)
+    found = {}
+    for link in fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+        target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"])).lstrip("/")
+        found[link.attrib["Id"]] = found[link.attrib["Type"].rpartition("/")[2]] = target
+    return found
+
+
 def _cells(xml: IO[bytes], shared: list[str]) -> Cells:
     cells: Cells = {}
     columns: dict[str, int] = {}

@@ -1,6 +1,7 @@
 """Streams over arriving survey rows."""
 
 from dataclasses import dataclass
+from functools import cache
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from personmonth.jobs.incremental import COST_SCHEMA
 from personmonth.jobs.outputs import QUARANTINE
 from personmonth.model import CostFactors
 from personmonth.operators.duplicates import drop_copies
+from personmonth.operators.staging import concurrently
 from personmonth.plans import occupations, survey
 from personmonth.settings import DEFAULTS, CostSettings
 from personmonth.sources.sliced_table import SlicedTable
@@ -75,15 +77,20 @@ class CostStream:
         return SlicedTable(self.output / "occupation_costs", COST_SCHEMA)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        factors = self.factors.stored()
+        stored_factors = cache(self.factors.stored)
 
         def update(changed: DataFrame, batch_id: int) -> None:
             stamped = changed.selectExpr("*", f"{batch_id}L AS batch_id")
-            years = self._totals.merge(stamped, ["occ_code", "year", "naics"], "batch_id DESC")
+            factors, years = concurrently(
+                self.output.spark,
+                stored_factors,
+                lambda: self._totals.merge(stamped, ["occ_code", "year", "naics"], "batch_id DESC"),
+            )
             self._costs.replace(factors.apply(self._totals.read(years)), years)
 
         accepted = survey.accepted_rows(survey.selected_rows(rows))
-        totals = occupations.code_totals(survey.panel(accepted, factors.settings.excluded_sectors))
+        panel = survey.panel(accepted, self.factors.settings.excluded_sectors)
+        totals = occupations.code_totals(panel)
         return {"occupation_costs": totals.writeStream.outputMode("update").foreachBatch(update)}
 
     def read(self) -> DataFrame:

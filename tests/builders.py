@@ -128,6 +128,8 @@ def raw_workbook(sheets: Mapping[str, str], shared_strings: str | None = None) -
         parts["xl/texts.xml"] = f'<sst xmlns="{_MAIN}">{shared_strings}</sst>'
         links += f'<Relationship Id="t" Type="{_LINKS}/sharedStrings" Target="/xl/texts.xml"/>'
     book = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+    entry = f'<Relationship Id="b" Type="{_LINKS}/officeDocument" Target="xl/workbook.xml"/>'
+    parts["_rels/.rels"] = f"<Relationships>{entry}</Relationships>"
     parts["xl/workbook.xml"] = book
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     return zipped(parts)

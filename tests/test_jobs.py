@@ -10,6 +10,7 @@ from personmonth.cli import main
 from personmonth.jobs import exports, full_run, handoff
 from personmonth.jobs.landing import Landing
 from personmonth.jobs.outputs import read_handoff, read_quarantine
+from personmonth.model import CostModel
 from personmonth.plans import industries, klems
 from personmonth.plans.accounts import MEASURE_TITLES
 from personmonth.settings import CROSSWALK_RANGES, DEFAULTS, AccountsLayout, CellRange
@@ -49,7 +50,10 @@ def raw_tables() -> dict[str, list]:
     def answered(body: str) -> list[tuple]:
         return [(1, day(1), 200, body), (2, day(2), 200, body[:-9]), (3, day(3), 503, None)] * 2
 
-    archives = [(f"a/oews_{y % 100:02d}.zip", builders.survey_archive(y, SURVEY)) for y in YEARS]
+    archives = [
+        (f"area-7/oews_{year % 100:02d}.zip", builders.survey_archive(year, SURVEY))
+        for year in YEARS
+    ]
     new = grid([["15-1256", *[None] * 5, "15-1132"], ["29-1141"]], top=7)
     old = grid([["15-1132", None, "15-1132", None, "15-1031"]], top=12)
     components = {
@@ -166,6 +170,15 @@ def test_the_jobs_can_be_run_one_by_one(landing, folder, capsys):
     assert "25312" in capsys.readouterr().out
 
 
+def test_decoded_files_serve_every_occupation_and_area(spark, landing, folder):
+    main(["decode", "--landing", landing, "--tables", folder.path])
+    model = CostModel(spark, folder.path)
+    nurses = [("29-1141", year, 11_250, 8_750) for year in YEARS]
+    assert_same_rows(model.occupation_costs, [("15-1256", *row) for row in EXPECTED] + nurses)
+    rows = model.table("survey_rows").select("row_id", "area_id")
+    assert_same_rows(rows, [(row_id + 1, 7) for row_id in range(4 * len(SURVEY))])
+
+
 def test_workbooks_of_another_layout_can_be_read(spark, folder):
     layout = AccountsLayout(*map(CellRange.parse, ["A1:A5", "A2:A3", "AA2:AB3"]), first_year=2020)
     factors = handoff.compensation_factors(

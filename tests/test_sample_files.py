@@ -177,6 +177,11 @@ def test_compensation_factors_job(spark, sample_dir, decoded_dir):
     assert_matches_definition(factors, "compensation_factors", decoded_dir)
 
 
+def test_all_occupation_costs_from_raw_files(spark, sample_dir, decoded_dir):
+    result = costs.all_occupation_costs_from_raw_files(spark, sample_dir)
+    assert_matches_definition(result, "all_occupation_costs", decoded_dir)
+
+
 def test_monthly_cost_from_raw_files(spark, sample_dir, decoded_dir):
     result = costs.monthly_cost_from_raw_files(spark, sample_dir)
     assert result.count() > 6
