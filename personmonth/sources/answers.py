@@ -25,7 +25,11 @@ _ANSWER = ("response_id", "fetched_at")
 # Spark's parsers stop after the first value and overlook whatever follows it. Inside this wrapper
 # the end mark comes second in the list only if the body is exactly one value.
 _WRAPPED_BODY = """concat('{"documents":[', body, ',{"end_mark":true}]}')"""
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'misfit'
+)"""
 _RESULTS_LOOK_LISTED = r"""substr(body, instr(body, '"Results"') + 9, 64) RLIKE r'\A\s*:\s*\['"""
 _ESCAPES_LETTER_OR_DIGIT = r"(contains(body, r'\u00') AND body RLIKE r'\\u00[3-7]')"
 
@@ -105,9 +109,9 @@ def _regular_records(array: RecordArray) -> str:
     results = f"struct<{array.member}: array<{array.element}>>"
 
     def parse(member: str, results_in: str) -> str:
-        schema = f"documents array<struct<{member}, end_mark: boolean>>, _corrupt_record string"
+        schema = f"documents array<struct<{member}, end_mark: boolean>>, misfit string"
         records = results_in.format("get(parsed.documents, 0)") + f".{array.member}"
-        sound = f"""parsed._corrupt_record IS NULL AND get(parsed.documents, 1).end_mark
+        sound = f"""parsed.misfit IS NULL AND get(parsed.documents, 1).end_mark
             AND {array.count.format(records)} > 0"""
         parsed = f"from_json({_WRAPPED_BODY}, {literal(schema)}, {_STRICT_JSON})"
         # The one-element array only gives the parsed value a name, so it is computed once.

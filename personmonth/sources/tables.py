@@ -9,8 +9,12 @@ from personmonth.sources.storage import Folder
 
 # Below this many bytes per core, a table has too few row groups to give each core one.
 SMALL_TABLE_BYTES_PER_CORE = 4 * 1024 * 1024
+_MAX_SPREAD_BYTES = 128 * 1024 * 1024
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
+# A small table is spread by its id, or by columns that spare the next aggregation its shuffle.
+_SPREAD_KEYS = {"survey_rows": ("occ_code", "naics")}
+
 # The file by which a job vouches for a table and everything else that it wrote along with it.
 COMPLETION_MARK = "_COMPLETE"
 
@@ -30,7 +34,7 @@ def read_table(tables: Folder, name: str) -> DataFrame:
 
 def read_for_decoding(tables: Folder, name: str) -> DataFrame:
     """An input table whose rows are costly to decode, laid out to keep every core busy."""
-    return _spread_if_small(read_table(tables, name), table_folder(tables, name))
+    return _spread_if_small(read_table(tables, name), tables, name)
 
 
 def read_stream(tables: Folder, name: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -40,19 +44,27 @@ def read_stream(tables: Folder, name: str, bytes_per_batch: int | None = None) -
     """
     spark = tables.spark
     limit = bytes_per_batch or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", limit)
-    # A stream takes a plain path to be a folder. As a glob, the path may be one file as well.
-    rows = reader.parquet(table_folder(tables, f"{{{name}}}").path)
-    return _spread_if_small(rows, table_folder(tables, name))
-
-
-def _spread_if_small(rows: DataFrame, source: Folder) -> DataFrame:
-    """A few megabytes of Parquet would be read by one task, however much work they unpack to, so
-    they are spread by their first column. A larger table is left as the scan splits it."""
-    cores = source.spark.sparkContext.defaultParallelism
-    n_files, n_bytes = source.usage()
-    if n_files < cores and n_bytes < cores * SMALL_TABLE_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
+    rows = spark.readStream.load(
+        # A stream takes a plain path to be a folder. As a glob, the path may be one file as well.
+        table_folder(tables, f"{{{name}}}").path,
+        format="parquet",
+        schema=INPUT_TABLES[name],
+        maxBytesPerTrigger=limit,
+        # Spark would pass over a file that was last modified a week before the newest one.
+        maxFileAge="36500d",
+    )
+    return _spread_if_small(rows, tables, name)
+
+
+def _spread_if_small(rows: DataFrame, tables: Folder, name: str) -> DataFrame:
+    """Share out a table that one task would read alone, however much work it unpacks to.
+
+    A larger table is left as the scan splits it, and is not shuffled before it is summed up.
+    """
+    cores = tables.spark.sparkContext.defaultParallelism
+    n_files, n_bytes = table_folder(tables, name).usage()
+    if n_files < cores and n_bytes < min(cores * SMALL_TABLE_BYTES_PER_CORE, _MAX_SPREAD_BYTES):
+        return rows.repartition(cores, *_SPREAD_KEYS.get(name, rows.columns[:1]))
     return rows
 
 

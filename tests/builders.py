@@ -43,11 +43,12 @@ def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, INPUT_TABLES.get(schema, schema)))
 
 
-def deliver(tables: Path, name: str, rows: Iterable) -> None:
+def deliver(tables: Path, name: str, rows: Iterable) -> Path:
     """Add one Parquet file to an input table."""
-    table = tables / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, INPUT_TABLES[name]), table / f"{uuid.uuid4().hex}.parquet")
+    file = tables / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, INPUT_TABLES[name]), file)
+    return file
 
 
 def cell(value) -> dict | None:

@@ -1,5 +1,7 @@
 """Streams fed in pieces, out of order, with copies and restarts, end where the batch queries do."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,7 +11,7 @@ from personmonth.sources.answers import FAILED_OUTCOMES
 from personmonth.streaming.answers import BenefitsMultiplierStream, KlemsRatioStream
 from personmonth.streaming.running import run
 from personmonth.streaming.survey import CostStream, PanelStream, ReleaseMonitor
-from tests.builders import day, deliver, industry_body, klems_records
+from tests.builders import day, deliver, industry_body, klems_records, survey_row
 from tests.comparing import assert_matches_definition, by_definition, rows_of
 
 
@@ -39,6 +41,14 @@ def test_panel_stream(feed, folder, odd_dir):
     assert_matches_definition(rejects, "survey_rejects", odd_dir)
 
 
+def test_a_file_counts_however_old_it_is(folder, tmp_path):
+    for row_id, modified in enumerate([1_900_000_000, 1_000_000_000]):
+        file = deliver(tmp_path, "survey_rows", [survey_row(row_id, tot_emp=row_id)] * 3)
+        os.utime(file, (modified, modified))
+        panel = run(PanelStream(folder / "out"), folder)
+    assert sorted(rows_of(panel.select("tot_emp"))) == [(0,), (1,)]
+
+
 def test_cost_stream(spark, feed, folder, odd_dir):
     stream = CostStream(folder / "out", CostModel(spark, odd_dir).factors.stored())
     result = feed(stream, stop="occupation_costs/versions")
