@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from personmonth.functions.sql import named
 from personmonth.operators.apply import map_rows
-from personmonth.operators.staging import materialize
+from personmonth.operators.staging import stage
 
 EDGES_PER_CHUNK = 500_000
 
@@ -28,7 +28,7 @@ def connected_components(
     links = edges.where("a != b").selectExpr(*by, "greatest(a, b) AS node", "least(a, b) AS parent")
     links = links.distinct()
     while True:
-        links = materialize(_merge_locally(links, edges_per_chunk))
+        links = stage(_merge_locally(links, edges_per_chunk))
         if _is_stars(links, by):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(_large_star(links, by), by)

@@ -5,7 +5,7 @@ only be compared if they share a piece at a fitting place (Li et al., "Pass-Join
 
 A common piece, such as a word that ends many labels, would still bring too many texts together.
 Without that piece, what is left of a close pair is still within two edits. A crowded bucket is
-therefore split by cutting up the rest in the same way, until it is small. No pair is ever lost.
+therefore trimmed and split again in the same way, until it is small. No pair is ever lost.
 """
 
 from functools import reduce
@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from personmonth.functions.sql import named
-from personmonth.operators.staging import materialize
+from personmonth.operators.staging import stage
 
 MAX_EDITS = 2
 MAX_PAIRS_PER_BUCKET = 4096
@@ -45,26 +45,43 @@ def near_matches(
     texts = unknown.toDF("text").selectExpr("text", "false AS known")
     texts = texts.union(known.toDF("text").selectExpr("text", "true AS known"))
     pending = texts.selectExpr("*", "0L AS bucket", "text AS rest", f"{_LENGTH_GAPS} AS gap")
+    # Known texts that differ in fewer characters than there are pieces are few, and stay together.
+    sizes = named(
+        n_pairs="double(count_if(known)) * count_if(NOT known)",
+        divisible=f"count_if(known) > 1 AND max(length(rest) - gap) >= {_PIECES}",
+    )
     settled = []
     while True:
         entries = _cut(pending)
-        # Known texts that differ in fewer characters than there are pieces are few, and stay.
-        sizes = named(
-            n_pairs="double(count_if(known)) * count_if(NOT known)",
-            divisible=f"max(length(rest) - gap) >= {_PIECES}",
-        )
         shared = (
             entries.groupBy("bucket")
             .agg(*sizes)
             .where("n_pairs > 0")
             .selectExpr("bucket", f"divisible AND n_pairs > {max_pairs_per_bucket} AS crowded")
         )
-        entries = materialize(entries.join(shared, "bucket"))
+        entries = stage(entries.join(shared, "bucket"))
         settled.append(entries.where("NOT crowded"))
-        pending = entries.where("crowded")
-        if pending.isEmpty():
+        crowded = entries.where("crowded")
+        if crowded.isEmpty():
             return _compare(reduce(DataFrame.union, settled))
-        pending = pending.distinct()
+        pending = _trim(crowded).distinct()
+
+
+def _trim(entries: DataFrame) -> DataFrame:
+    """Drop the ends on which all known texts of a bucket agree, as they tell nothing apart.
+
+    Taking equally many characters off the same end of two texts never widens their distance. One
+    character of each end stays, so that the shortest unknown text is long enough to lose as many.
+    """
+
+    def agreed(text: str) -> str:
+        same = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a = b)"
+        return f"int(greatest(array_position({same}, false) - 2, 0))"
+
+    ends = named(head=agreed("rest"), tail=agreed("reverse(rest)"))
+    middle = named(rest="substr(rest, head + 1, length(rest) - head - tail)")
+    trims = entries.where("known").groupBy("bucket").agg(*ends)
+    return entries.join(trims, "bucket").select("text", "known", "gap", "bucket", *middle)
 
 
 def _cut(entries: DataFrame) -> DataFrame:

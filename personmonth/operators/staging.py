@@ -42,6 +42,8 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch Parquet table.
 
     Better than :func:`materialize` for large tables, which later steps read by column or filter.
+    The planner also learns the true size. A checkpoint keeps the estimate, which in a loop that
+    joins a table to itself grows until it can no longer be computed.
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark) / "rows").path

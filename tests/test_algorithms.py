@@ -99,6 +99,21 @@ def test_no_close_pair_is_missed(spark, max_pairs_per_bucket):
     assert_same_rows(found, brute_force.close_pairs(unknown, known))
 
 
+def test_edits_inside_long_shared_ends_are_found(spark):
+    random = Random(9)
+
+    def edited(text: str) -> str:
+        at = random.randrange(len(text) + 1)
+        return text[:at] + random.choice(["", "e", "\U0001f600"]) + text[at + random.randrange(2) :]
+
+    known = [f"Other \U0001f600 makers {number} and their services" for number in range(70, 130)]
+    unknown = {edited(edited(text)) for text in known * 3} | {edited(edited(edited(known[0])))}
+    found = near_matches(
+        frame(spark, zip(unknown), "a string"), frame(spark, zip(known), "b string"), 20
+    )
+    assert_same_rows(found, brute_force.close_pairs(unknown, known))
+
+
 def test_effects_on_chains_islands_and_lone_units(spark, either_join):
     random = Random(5)
     links = {
