@@ -85,4 +85,6 @@ def apply_per_group(
         return rule(group.drop(columns=key_names)).assign(**dict(zip(key_names, key)))
 
     result = StructType([rows.schema[key] for key in keys] + StructType.fromDDL(schema).fields)
-    return rows.groupBy(*keys).applyInPandas(run, result)
+    # The work grows with the number of groups, so partitions must not be merged by their bytes.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(run, result)

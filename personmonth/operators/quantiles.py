@@ -69,6 +69,7 @@ def _values_at_ranks(
     picks = {name: f"min(if(reached >= {rank}, value, NULL))" for name, rank in ranks.items()}
     return (
         histogram.join(bands, [*keys, "band"])
+        .repartition(*keys)
         .select("*", *named(reached=reached))
         .groupBy(*keys)
         .agg(*named(total="max(total)", **picks))

@@ -65,7 +65,7 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The other rows as they are, with the first ``reason`` that applies. Copies stay."""
-    return raw.selectExpr("*", f"{computed_once(_REASON)} AS reason").where("reason IS NOT NULL")
+    return raw.selectExpr("*", f"{_REASON} AS reason").where("reason IS NOT NULL")
 
 
 def clean_rows(accepted: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:

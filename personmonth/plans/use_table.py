@@ -82,8 +82,8 @@ def supply_chain_labor_share(responses: DataFrame, tiers: int = 10) -> DataFrame
     """The share of each industry's output that is pay: its own, and with that of its suppliers.
 
     Each tier joins the purchases to the shares of the tier before. Purchases stay partitioned by
-    buyer, so while the shares can be broadcast a tier shuffles nothing and popular suppliers cause
-    no skew.
+    buyer, whose rows all come from one answer. So while the shares can be broadcast, a tier
+    shuffles nothing and popular suppliers cause no skew.
     """
     lines = stage(typed_lines(distinct_answers(responses)))
     industries = materialize(

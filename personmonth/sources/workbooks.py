@@ -99,7 +99,7 @@ def first_sheet_rows(
 
     Those of the columns that are ``optional`` may be absent, and are then blank.
     """
-    sheets = read_workbook(content)
+    sheets = read_workbook(content, {name.lower() for name in columns})
     cells = sheets[0].cells if sheets else {}
     header = [(str(value).lower(), col) for (row, col), value in cells.items() if row == 1]
     places = []

@@ -6,6 +6,7 @@ import posixpath
 import re
 import struct
 import zlib
+from collections.abc import Collection
 from typing import IO, NamedTuple
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
@@ -43,19 +44,23 @@ class UnreadableFile(Exception):
     """A file that gives no rows. Its message is the reason to record in quarantine."""
 
 
-def read_workbook(content: bytes) -> list[Sheet]:
-    """All sheets in tab order. A workbook with any damaged sheet is refused as a whole."""
+def read_workbook(content: bytes, headers: Collection[str] = ()) -> list[Sheet]:
+    """All sheets in tab order. A workbook with any damaged sheet is refused as a whole.
+
+    Given ``headers`` in lower case, only the columns that have one of them in row 1 are kept.
+    """
     if content.startswith(_LEGACY_XLS_SIGNATURE):
         raise UnreadableFile("legacy_xls")
     try:
         with ZipFile(io.BytesIO(content)) as package:
-            return _sheets(package)
+            return _sheets(package, headers)
     except (*ZIP_ERRORS, ParseError, LookupError) as error:
         raise UnreadableFile("unreadable_workbook") from error
 
 
-def _sheets(package: ZipFile) -> list[Sheet]:
-    book = _links(package, "")["officeDocument"]
+def _sheets(package: ZipFile, headers: Collection[str]) -> list[Sheet]:
+    has_index = "_rels/.rels" in package.namelist()
+    book = _links(package, "")["officeDocument"] if has_index else "xl/workbook.xml"
     parts = _links(package, book)
     texts = fromstring(package.read(parts["sharedStrings"])) if "sharedStrings" in parts else []
     shared = [_rich_text(item) for item in texts]
@@ -63,7 +68,7 @@ def _sheets(package: ZipFile) -> list[Sheet]:
     for tab in fromstring(package.read(book)).iterfind("{*}sheets/{*}sheet"):
         attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
         with package.open(parts[attributes["id"]]) as xml:
-            sheets.append(Sheet(_unescape(attributes["name"]), _cells(xml, shared)))
+            sheets.append(Sheet(_unescape(attributes["name"]), _cells(xml, shared, headers)))
     return sheets
 
 
@@ -77,7 +82,7 @@ def _links(package: ZipFile, part: str) -> dict[str, str]:
     return found
 
 
-def _cells(xml: IO[bytes], shared: list[str]) -> Cells:
+def _cells(xml: IO[bytes], shared: list[str], headers: Collection[str]) -> Cells:
     cells: Cells = {}
     columns: dict[str, int] = {}
     row_no = 0
@@ -94,6 +99,8 @@ def _cells(xml: IO[bytes], shared: list[str]) -> Cells:
             if letters and letters not in columns:
                 columns[letters] = column_number(letters)
             col_no = columns[letters] if letters else col_no + 1
+            if headers and row_no > 1 and str(cells.get((1, col_no))).lower() not in headers:
+                continue
             value = _value(cell, namespace, shared)
             if value is not None:
                 cells[row_no, col_no] = value
