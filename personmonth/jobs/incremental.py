@@ -140,10 +140,10 @@ class ArchiveStore:
         recent = archives.where(
             f"archive_id >= {first_id} AND fetched_at >= timestamp_micros({first_time})"
         )
-        as_lookup = lookup_strategy(unseen)
+        hinted = lookup_strategy(unseen)
 
         def with_content(chosen: DataFrame) -> DataFrame:
-            return recent.join(as_lookup(chosen.select("archive_id")), "archive_id", "left_semi")
+            return recent.join(hinted(chosen.select("archive_id")), "archive_id", "left_semi")
 
         hashed = with_content(unseen).select("*", *named(sha256="sha2(content, 256)"))
         arrivals = materialize(hashed.drop("content"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from personmonth.functions.sql import named
 from personmonth.operators.apply import map_rows
+from personmonth.operators.joins import as_lookup
 from personmonth.operators.staging import stage
 
 EDGES_PER_CHUNK = 500_000
@@ -61,7 +62,7 @@ def _stars(edges: Sequence[tuple]) -> Iterator[tuple]:
 
 
 def _smallest_parents(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    return links.groupBy(*by, "node").agg(*named(smallest="min(parent)"))
+    return as_lookup(links.groupBy(*by, "node").agg(*named(smallest="min(parent)")))
 
 
 def _large_star(links: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from personmonth.functions.sql import is_in, literal, named
 from personmonth.operators.components import connected_components
-from personmonth.operators.joins import lookup_strategy
+from personmonth.operators.joins import as_lookup, lookup_strategy
 from personmonth.operators.staging import cached, concurrently, materialize
 
 TOLERANCE = 1e-10
@@ -51,7 +51,7 @@ def unit_effects(rows: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
             .selectExpr(*_UNIT, "weight", "effect", "coalesce(component, node) AS component")
         )
     centre = named(centre="sum(weight * effect) / sum(weight)")
-    centres = units.groupBy("period", "component").agg(*centre)
+    centres = as_lookup(units.groupBy("period", "component").agg(*centre))
     return units.join(centres, ["period", "component"]).selectExpr(
         *_UNIT, "weight", "effect - centre AS effect"
     )
@@ -72,13 +72,13 @@ def _item_effects(cells: DataFrame, tolerance: float) -> DataFrame:
         response_size="sum(response * response / mass)",
     )
     state = materialize(_pull(cells, "value").groupBy(*_ITEM).agg(*start))
-    as_lookup = lookup_strategy(state)
+    hinted = lookup_strategy(state)
     unsettled = cells
     for _ in range(MAX_PASSES):
-        state = materialize(_with_response(state, unsettled, as_lookup))
+        state = materialize(_with_response(state, unsettled, hinted))
         moving = state.groupBy("period").agg(*measures).where(f"worst > {tolerance}").collect()
         if not moving:
-            return as_lookup(state.select(*_ITEM, "effect"))
+            return hinted(state.select(*_ITEM, "effect"))
         state = _advance(state, moving)
         unsettled = cells.where(is_in("period", [measured.period for measured in moving]))
     raise ArithmeticError(f"the effects did not settle in {MAX_PASSES} passes")
@@ -104,10 +104,10 @@ def _pull(cells: DataFrame, value: str) -> DataFrame:
 
 
 def _with_response(
-    state: DataFrame, cells: DataFrame, as_lookup: Callable[[DataFrame], DataFrame]
+    state: DataFrame, cells: DataFrame, hinted: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Add ``response``: how much each residual falls per unit of step along the direction."""
-    moved = cells.join(as_lookup(state.select(*_ITEM, "direction")), _ITEM)
+    moved = cells.join(hinted(state.select(*_ITEM, "direction")), _ITEM)
     kept = {name: f"max({name})" for name in ("mass", "effect", "residual", "direction")}
     return (
         state.unionByName(_pull(moved, "direction"), allowMissingColumns=True)

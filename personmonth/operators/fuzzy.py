@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from personmonth.functions.sql import named
+from personmonth.operators.joins import as_lookup
 from personmonth.operators.staging import stage
 
 MAX_EDITS = 2
@@ -59,7 +60,7 @@ def near_matches(
             .where("n_pairs > 0")
             .selectExpr("bucket", f"divisible AND n_pairs > {max_pairs_per_bucket} AS crowded")
         )
-        entries = stage(entries.join(shared, "bucket"))
+        entries = stage(entries.join(as_lookup(shared), "bucket"))
         settled.append(entries.where("NOT crowded"))
         crowded = entries.where("crowded")
         if crowded.isEmpty():
@@ -80,7 +81,7 @@ def _trim(entries: DataFrame) -> DataFrame:
 
     ends = named(head=agreed("rest"), tail=agreed("reverse(rest)"))
     middle = named(rest="substr(rest, head + 1, length(rest) - head - tail)")
-    trims = entries.where("known").groupBy("bucket").agg(*ends)
+    trims = as_lookup(entries.where("known").groupBy("bucket").agg(*ends))
     return entries.join(trims, "bucket").select("text", "known", "gap", "bucket", *middle)
 
 

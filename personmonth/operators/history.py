@@ -20,8 +20,8 @@ def versions(
     Nulls equal each other, in keys as in values. Of rows with the same ``time`` the one with the
     greatest ``tie_break`` counts.
 
-    No task sees the whole history of a key. Changes are found day by day; then one row per day
-    carries the numbering and the values across days.
+    A key with very many rows is split by day. Changes are found within each day; then one row per
+    day carries the numbering and the values across days.
     """
     observations = first_per_group(rows, [*keys, time], f"{tie_break} DESC").select(
         *named(

@@ -39,7 +39,11 @@ def lookup_strategy(like: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """The rows computed once, measured, and marked for broadcast if they are small enough."""
+    """The rows computed once, measured, and marked for broadcast if they are small enough.
+
+    Storing helps a large table too: Spark cannot split a hot key in a join whose other side comes
+    straight out of an aggregation on that key.
+    """
     stored = materialize(rows)
     return lookup_strategy(stored)(stored)
 

@@ -25,13 +25,13 @@ def rake(cells: DataFrame, by: str, row: str, column: str, value: str, passes: i
 
     with cached(cells.repartition(by, row).sortWithinPartitions(by, row)) as table:
         factors = materialize(table.groupBy(*columns).agg(*named(factor="1D")))
-        as_lookup = lookup_strategy(factors)
+        hinted = lookup_strategy(factors)
         for _ in range(passes):
             rows_fitted = (
-                table.join(as_lookup(factors), columns)
+                table.join(hinted(factors), columns)
                 .select("*", *named(row_factor=row_factor))
                 .drop("factor")
             )
             factors = materialize(rows_fitted.groupBy(*columns).agg(*column_factor))
-        fitted = rows_fitted.join(as_lookup(factors), columns)
+        fitted = rows_fitted.join(hinted(factors), columns)
         return materialize(fitted.select(*cells.columns, *named(raked=f"{scaled} * row_factor")))

@@ -103,11 +103,11 @@ def supply_chain_labor_share(responses: DataFrame, tiers: int = 10) -> DataFrame
         *KEY, "direct_share", "naics AS supplier", "0D AS coefficient"
     )
     shares = industries.selectExpr(*KEY, "direct_share", "direct_share AS total_share")
-    as_lookup = lookup_strategy(shares)
+    hinted = lookup_strategy(shares)
     total_share = named(total_share="direct_share + sum(coefficient * upstream)")
     with cached(purchases.unionByName(no_purchase).repartition(*KEY)) as inputs:
         for _ in range(tiers):
             suppliers = shares.selectExpr("year", "naics AS supplier", "total_share AS upstream")
-            paid = inputs.join(as_lookup(suppliers), ["year", "supplier"])
+            paid = inputs.join(hinted(suppliers), ["year", "supplier"])
             shares = materialize(paid.groupBy(*KEY, "direct_share").agg(*total_share))
     return shares

@@ -1,3 +1,5 @@
+"""The two costing methods and the code mappings that feed them, on cases worked out by hand."""
+
 from dataclasses import replace
 
 import pytest

@@ -1,3 +1,5 @@
+"""The scalar and aggregate expressions, on their edge cases."""
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 

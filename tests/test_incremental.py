@@ -1,3 +1,5 @@
+"""Stored tables end up the same however their deliveries are split, repeated or interrupted."""
+
 import pytest
 
 from personmonth.jobs import incremental

@@ -87,6 +87,6 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, con
         }
     )
     rows = spark.range(100_000).selectExpr("if(id % 4 = 0, id % 1000, 0) AS id", "id AS number")
-    joined = rows.join(as_lookup(spark.range(1000)), "id")
+    joined = rows.join(as_lookup(rows.groupBy("id").count()), "id")
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in physical_plan(joined)

@@ -1,3 +1,5 @@
+"""Balancing the three industry sources."""
+
 import pytest
 
 from personmonth.model import CostModel

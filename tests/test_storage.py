@@ -1,3 +1,5 @@
+"""CSV tables, landed files, updatable tables and scratch space."""
+
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace

@@ -1,3 +1,5 @@
+"""The small table operators: columns, pivots, ranking, user rules and joins."""
+
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
