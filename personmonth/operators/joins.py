@@ -6,7 +6,6 @@ Beyond the limits they become shuffle joins, whose hot keys adaptive execution s
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from personmonth.functions.sql import identifier, is_in
 from personmonth.operators.staging import materialize
@@ -27,15 +26,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *text])}), 0)").first()[0]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows measure no more than the session's limit for lookup tables."""
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return estimated_bytes(rows) <= int(limit)
+
+
 def lookup_strategy(like: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """The join hint for lookup tables of the size of ``like``.
 
     A loop whose lookup table keeps its size measures it once and applies the hint in every pass.
     """
-    limit = like.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if estimated_bytes(like) <= int(limit):
-        return F.broadcast
-    return lambda lookup: lookup.hint("merge")
+    hint = "broadcast" if fits_broadcast(like) else "merge"
+    return lambda lookup: lookup.hint(hint)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

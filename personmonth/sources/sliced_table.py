@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from personmonth.operators.ranking import first_per_group
 from personmonth.operators.staging import materialize
+from personmonth.operators.upsert import upsert
 from personmonth.sources.storage import Folder
 
 
@@ -80,11 +81,11 @@ class SlicedTable:
         Which row is newest depends on the rows alone, so changes may come in any order or twice.
         The keys must determine the slice. Returns the slices that were touched.
         """
-        candidates = changes.select(*self.columns)
-        if self.slices():
-            delivered = materialize(candidates)
-            candidates = self.read(self.slices_of(delivered)).unionByName(delivered)
-        return self.replace(first_per_group(candidates, keys, newest_first))
+        changes = changes.select(*self.columns)
+        if not self.slices():
+            return self.replace(first_per_group(changes, keys, newest_first))
+        changes = materialize(changes)
+        return self.replace(upsert(self.read(self.slices_of(changes)), changes, keys, newest_first))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for its owner to remove once no reader does."""

@@ -89,7 +89,7 @@ def table(spark, folder):
     return stored
 
 
-def test_a_merge_rewrites_only_the_slices_it_touches(spark, table):
+def test_a_merge_rewrites_only_the_slices_it_touches(spark, table, either_join):
     untouched, before = table.read([2]).inputFiles(), table.read()
     changes = frame(spark, [(1, None, 2), (1, "a", 0), (-3, "b", 1)], table.schema)
     for _ in range(2):
