@@ -12,6 +12,9 @@ from personmonth.operators.staging import materialize
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_NUMBER_BITS = 33
 
+# Spark pads the number in a file's name to five digits, so further files would sort out of order.
+MAX_SORTED_PARTITIONS = 100_000
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
     """The first ``k`` rows of each group in the SQL ``order``, numbered in ``position``.
@@ -51,7 +54,11 @@ def sort_rows(
 ) -> DataFrame:
     """Sort ascending with nulls last, by the given columns or else by all from left to right."""
     order = [F.asc_nulls_last(identifier(name)) for name in columns or rows.columns]
-    return rows.sortWithinPartitions(*order) if within_partitions else rows.orderBy(*order)
+    if within_partitions:
+        return rows.sortWithinPartitions(*order)
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SORTED_PARTITIONS:
+        return rows.repartitionByRange(MAX_SORTED_PARTITIONS, *order).sortWithinPartitions(*order)
+    return rows.orderBy(*order)
 
 
 def number_in_order(rows: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:

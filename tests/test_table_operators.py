@@ -99,6 +99,13 @@ def test_numbering_runs_through_all_partitions(spark, configure):
     assert rows_of(numbered.where("n = 321")) == [(322, 321)]
 
 
+def test_a_sort_keeps_to_the_partitions_that_file_names_can_order(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_SORTED_PARTITIONS", 3)
+    ordered = ranking.sort_rows(spark.range(99, -1, -1))
+    assert ordered.rdd.getNumPartitions() == 3
+    assert rows_of(ordered) == list(zip(range(100)))
+
+
 def test_rows_expand_with_their_keys(spark):
     rows = frame(spark, [("a", 3), ("b", 0)], "key string, n int")
     expanded = apply.expand_rows(rows, ["key"], ["n"], lambda n: zip(range(n)), "i int", 2)
