@@ -43,6 +43,11 @@ def computed_once(value: str) -> str:
     return f"explode(array({value}))"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once even inside a loop."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def each_year(years: range) -> str:
     """A generator that repeats its row for every year of the range."""
     return f"explode(sequence({years[0]}, {years[-1]}))"

@@ -5,7 +5,7 @@ and Beyond" (2014). They need few passes even on long chains, and as aggregation
 never gather the neighbours of a node in one task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -40,12 +40,13 @@ def _merge_locally(links: DataFrame, edges_per_chunk: int) -> DataFrame:
 
     def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
         for chunk in batched(rows, edges_per_chunk):
-            yield from _stars(chunk)
+            yield from union_find(chunk)
 
     return map_rows(links, merge, ", ".join(" ".join(column) for column in links.dtypes))
 
 
-def _stars(edges: Sequence[tuple]) -> Iterator[tuple]:
+def union_find(edges: Iterable[tuple]) -> Iterator[tuple]:
+    """From edges ``(*group, a, b)``, one edge from each node to the smallest it is connected to."""
     parents: dict[tuple, tuple] = {}
 
     def root(node: tuple) -> tuple:

@@ -6,6 +6,7 @@ Beyond the limits they become shuffle joins, whose hot keys adaptive execution s
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from personmonth.functions.sql import identifier, is_in
 from personmonth.operators.staging import materialize
@@ -16,14 +17,29 @@ MAX_LISTED_KEYS = 1000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size in memory of a table of numbers and text, measured with one pass over it."""
-    fixed = 8 * (len(rows.columns) + 1)
-    text = [
-        f"coalesce(octet_length({identifier(name)}), 0)"
-        for name, data_type in rows.dtypes
-        if data_type == "string"
-    ]
-    return rows.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *text])}), 0)").first()[0]
+    """The size of a table in memory, measured with one pass over it."""
+    return rows.selectExpr(f"coalesce(sum({_record_bytes('', rows.schema)}), 0)").first()[0]
+
+
+def _record_bytes(prefix: str, record: StructType) -> str:
+    beyond = (_bytes_beyond_slot(prefix + identifier(f.name), f.dataType) for f in record.fields)
+    return " + ".join([f"{8 * (len(record.fields) + 1)}L", *filter(None, beyond)])
+
+
+def _bytes_beyond_slot(value: str, data_type: DataType) -> str | None:
+    """The bytes that a value takes besides the eight that every field and array element gets."""
+    match data_type:
+        case StringType() | BinaryType():
+            return f"coalesce(octet_length({value}), 0)"
+        case StructType():
+            return _record_bytes(f"{value}.", data_type)
+        case ArrayType(elementType=element):
+            each = _bytes_beyond_slot("item", element) or "0"
+            return f"coalesce(aggregate({value}, 16L, (total, item) -> total + 8 + {each}), 0)"
+        case MapType(keyType=key, valueType=held):
+            entry = StructType().add("key", key).add("value", held)
+            return _bytes_beyond_slot(f"map_entries({value})", ArrayType(entry))
+    return None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -34,7 +34,7 @@ def read_table(tables: Folder, name: str) -> DataFrame:
 
 def read_for_decoding(tables: Folder, name: str) -> DataFrame:
     """An input table whose rows are costly to decode, laid out to keep every core busy."""
-    return _spread_if_small(read_table(tables, name), tables, name)
+    return spread_if_small(read_table(tables, name), tables, name)
 
 
 def read_stream(tables: Folder, name: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -53,10 +53,10 @@ def read_stream(tables: Folder, name: str, bytes_per_batch: int | None = None) -
         # Spark would pass over a file that was last modified a week before the newest one.
         maxFileAge="36500d",
     )
-    return _spread_if_small(rows, tables, name)
+    return spread_if_small(rows, tables, name)
 
 
-def _spread_if_small(rows: DataFrame, tables: Folder, name: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, tables: Folder, name: str) -> DataFrame:
     """Share out a table that one task would read alone, however much work it unpacks to.
 
     A larger table is left as the scan splits it, and is not shuffled before it is summed up.
