@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from personmonth.functions.sql import named
 from personmonth.llm.columns import set_aside, shuffle_partitions, take_back
-from personmonth.llm.text_arrays import slices_by_size, text_slices
+from personmonth.llm.text_arrays import offsets_of, slices_by_size, text_slices
 from personmonth.llm.token_tree import IDS, Codec, concatenate, halves
 from personmonth.operators.staging import stage
 from personmonth.sources.storage import Folder

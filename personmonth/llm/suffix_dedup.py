@@ -56,9 +56,9 @@ def find_repeats(
     and ``later_spans`` by those that also start earlier: in a document with a smaller id, or
     further left in the same one. Matches may overlap, but never cross documents.
 
-    A null or short text has no spans. Rows that are equal in id and text are one document, and all
-    get its result. A null id comes last. Whole pieces are taken as copies if two 64-bit hashes
-    agree; all else is compared byte by byte. ``max_bucket_pieces`` does not affect the result.
+    A null or short text has no spans. Rows that are equal in id and text repeat each other, and
+    neither is the later one. A null id comes last. Whole pieces are taken as copies if two 64-bit
+    hashes agree; all else is compared byte by byte. ``max_bucket_pieces`` does not affect the result.
     """
     joined = _with_spans(docs, min_length, max_bucket_pieces)
     spans = {name: f"coalesce({name}, {_NO_SPANS})" for name in ("repeated_spans", "later_spans")}
@@ -108,7 +108,8 @@ def _with_spans(docs: DataFrame, length: int, max_bucket_pieces: int) -> DataFra
 
 def _merged_spans(condition: str) -> str:
     """An aggregate that unites intervals. With both ends sorted apart, a gap shows as a crossing."""
-    starts, ends = (f"sort_array(collect_list(if({condition}, {e}, NULL)))" for e in ("start", "end"))
+    intervals = f"collect_set(if({condition}, struct(start, end), NULL))"
+    starts, ends = (f"sort_array({intervals}.{edge})" for edge in ("start", "end"))
     united = """zip_with(
         filter(starts, (at, n) -> n = 0 OR at > ends[n - 1]),
         filter(ends, (at, n) -> n = size(ends) - 1 OR at < starts[n + 1]),
@@ -187,7 +188,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     cut = f"substring(text, piece.start - origin + 1, piece.n_starts + {length - 1})"
     filled = f"inline(transform(wanted, piece -> struct(piece AS piece, {cut} AS bytes)))"
     pieces = joined.selectExpr("id", "variant", filled)
-    return pieces.selectExpr("id", "variant", "piece.*", "bytes AS text")
+    return pieces.selectExpr("id", "variant", "piece.*", "bytes AS text").distinct()
 
 
 def _match_in_blocks(pieces: DataFrame, n_suffixes: int, length: int) -> DataFrame:
