@@ -37,6 +37,19 @@ class GradeModel:
     thresholds: np.ndarray
 
 
+@dataclass(frozen=True)
+class Selection:
+    """A text is kept if it has ``min_probability`` of ``min_grade`` or more, by default the top one.
+
+    It is also kept if its own n-grams lower its score by no more than ``benefit_of_doubt``. So a
+    model that had too few ratings to be sure of any text keeps them.
+    """
+
+    min_grade: int | None = None
+    min_probability: float = 0.85
+    benefit_of_doubt: float = 1.0
+
+
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
     """The 0/1 labels ``quality`` and ``toxic`` as a ``grade``, a place in ``LABEL_GRADES``.
 
@@ -74,31 +87,31 @@ def train_grade_model(
 
 
 def grade_documents(
-    docs: DataFrame, model: GradeModel, min_grade: int | None = None, min_probability: float = 0.5
+    docs: DataFrame, model: GradeModel, selection: Selection = Selection()
 ) -> DataFrame:
     """Every row with the ``score`` and ``expected_grade`` of its whole text, and the verdict.
 
-    ``tail_probability`` is the probability of at least ``min_grade``, by default the top grade,
-    and ``kept`` says whether it reaches ``min_probability``. A text that is null or has no word
-    gets null for all three figures and is not kept. Rows are judged one by one, without a shuffle.
+    ``tail_probability`` is that of the selection's grade or a higher one, and ``kept`` says whether
+    the text is selected. A text that is null or has no word gets null for all three figures and is
+    not kept. Rows are judged one by one, without a shuffle.
     """
-    scored, results = _scored(docs, model, min_grade, min_probability)
+    scored, results = _scored(docs, model, selection)
     return take_back(scored, docs, **results)
 
 
 def select_by_grade(
-    docs: DataFrame, model: GradeModel, min_grade: int | None = None, min_probability: float = 0.5
+    docs: DataFrame, model: GradeModel, selection: Selection = Selection()
 ) -> DataFrame:
     """The rows that :func:`grade_documents` keeps, with their columns as they were."""
-    scored, results = _scored(docs, model, min_grade, min_probability)
+    scored, results = _scored(docs, model, selection)
     return take_back(scored.where(results["kept"]), docs)
 
 
 def _scored(
-    docs: DataFrame, model: GradeModel, min_grade: int | None, min_probability: float
+    docs: DataFrame, model: GradeModel, selection: Selection
 ) -> tuple[DataFrame, dict[str, str]]:
     top = len(model.thresholds)
-    wanted = top if min_grade is None else min_grade
+    wanted = top if selection.min_grade is None else selection.min_grade
     if not 1 <= wanted <= top:
         raise ValueError(f"min_grade must be from 1 to {top}")
 
@@ -111,9 +124,10 @@ def _scored(
                 yield pa.array(counts.scores(model.weights), pa.float64(), mask=counts.n_words == 0)
 
     tails = [f"1 / (1 + exp({literal(limit)} - score))" for limit in model.thresholds.tolist()]
+    likely = f"{tails[wanted - 1]} >= {literal(selection.min_probability)}"
     return set_aside(docs, text=VALID_TEXT).withColumn("score", score("text")), {
         "score": "score",
         "expected_grade": " + ".join(tails),
         "tail_probability": tails[wanted - 1],
-        "kept": f"coalesce({tails[wanted - 1]} >= {literal(min_probability)}, false)",
+        "kept": f"coalesce({likely} OR score >= {literal(-selection.benefit_of_doubt)}, false)",
     }

@@ -30,17 +30,22 @@ _CALIBRATION_EVERY = 5
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # What each probability is about. Toxicity is learnt from readable texts; junk goes in any case.
-_OUTCOMES = {"p_quality": "quality != 0", "p_toxic": "if(quality <=> 0, NULL, toxic != 0)"}
+_OUTCOMES = {"p_junk": "quality = 0", "p_toxic": "if(quality <=> 0, NULL, toxic != 0)"}
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """What a document must meet to be kept."""
+    """What a document must meet to be kept.
+
+    A probability counts only against a text whose own n-grams raise its log odds by more than
+    ``benefit_of_doubt``. So a model that had too few labels to be sure of any text keeps them.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_quality: float = 0.5
-    max_toxic: float = 0.5
+    max_junk: float = 0.5
+    max_toxic: float = 0.15
+    benefit_of_doubt: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -86,7 +91,7 @@ def apply_quality_rules(
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
     - ``n_repeat_words``: the words in windows of three that occur twice or more in the text.
     - ``base_failed``: too few words, or too many of them repeated.
-    - ``p_quality``, ``p_toxic``, and ``kept``: not ``base_failed``, and both within the limits.
+    - ``p_junk``, ``p_toxic``, and ``kept``: not ``base_failed``, and both within the limits.
 
     A null text is empty, and so fails. Rows are judged one by one, without a shuffle.
     """
@@ -106,10 +111,12 @@ def apply_quality_rules(
         f"found.n_words < {limits.min_words} "
         f"OR 100 * found.n_repeat_words > {limits.max_repeat_percent} * found.n_words"
     )
-    accepted = (
-        f"found.p_quality >= {literal(limits.min_quality)} "
-        f"AND found.p_toxic <= {literal(limits.max_toxic)}"
-    )
+
+    def within(name: str, limit: float) -> str:
+        unproven = float(sigmoid(model.log_odds[name][1] + limits.benefit_of_doubt))
+        return f"found.{name} <= {literal(max(limit, unproven))}"
+
+    accepted = f"{within('p_junk', limits.max_junk)} AND {within('p_toxic', limits.max_toxic)}"
     assessed = set_aside(docs, text=VALID_TEXT).withColumn("found", assess("text"))
     found = {name: f"found.{name}" for name in (*_MEASURES, *_OUTCOMES)}
     verdict = {"base_failed": failed, "kept": f"NOT ({failed}) AND {accepted}"}

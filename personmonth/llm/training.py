@@ -15,52 +15,71 @@ from pyspark.sql import functions as F
 
 from personmonth.functions.sql import named
 from personmonth.llm.ngram_features import DOUBLED_WORD, N_FEATURES, NgramCounter, NgramCounts
+from personmonth.llm.shingles import shingle_sets
 from personmonth.llm.text_arrays import text_batches, text_slices
+from personmonth.operators.ranking import first_per_group
 from personmonth.operators.staging import stage
 
 VALID_TEXT = "make_valid_utf8(string(text))"
 
+_SHINGLE_WORDS = 5
+
 
 @dataclass(frozen=True)
 class Training:
     """How a classifier is fitted.
 
     ``max_examples`` bounds the labelled rows that are used; they are drawn by a hash of their id
-    and ``seed``. For each pair of classes to tell apart, the model gets at most ``max_features``
-    n-grams. They must be ``min_ratio`` times as common in one class as in the other, with a
-    likelihood-ratio statistic of ``min_evidence`` or more. Without that screening, the small
-    weights of thousands of harmless n-grams would add up in long texts. ``l2`` is the ridge
-    penalty.
+    and ``seed``. For each fault to find, the model gets at most ``max_features`` n-grams. They must
+    be ``min_ratio`` times as common in faulty texts as in sound ones, with a likelihood-ratio
+    statistic of ``min_evidence`` or more. ``two_sided`` also admits those that mark sound texts,
+    whose weights add up in a long text and can outvote a few insults. ``l2`` is the ridge penalty.
     """
 
     max_examples: int = 20_000
     max_features: int = 1000
-    min_ratio: float = 8.0
+    min_ratio: float = 4.0
     min_evidence: float = 12.0
-    l2: float = 10.0
+    two_sided: bool = False
+    l2: float = 1.0
     seed: int = 0
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The ``text`` and labels of a bounded sample, with a random ``lot`` for each text.
 
-    Labels without a document or a text are passed over, and copies of a text count once.
+    Labels without a document or a text are passed over. Texts that agree in their smallest or their
+    largest shingle hash count once, or the words of one much copied page would be learnt as a fault.
     """
+
+    @F.arrow_udf("array<long>")
+    def extreme_shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in text_slices(texts):
+                sets = (found.view(np.int64) for found in shingle_sets(texts[rows], _SHINGLE_WORDS))
+                yield pa.array([[*found[:1], *found[-1:]] for found in sets], pa.list_(pa.int64()))
+
     names = [name for name in labels.columns if name != "doc_id"]
     usable = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
     drawn = usable.orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), *names)
     texts = docs.selectExpr("doc_id", "text").where("text IS NOT NULL")
     texts = texts.join(F.broadcast(drawn.limit(training.max_examples)), "doc_id")
-    sample = texts.groupBy("doc_id", *names).agg(*named(text=f"min({VALID_TEXT})")).drop("doc_id")
-    return stage(sample.distinct().selectExpr("*", f"xxhash64({training.seed}, text) AS lot"))
+    sample = texts.groupBy("doc_id", *names).agg(*named(text=f"min({VALID_TEXT})"))
+    sample = stage(sample.withColumn("extremes", extreme_shingles("text")))
+    distinct = sample.drop("text")
+    for end in range(2):
+        distinct = first_per_group(distinct, [f"get(extremes, {end})", *names], "doc_id")
+    chosen = distinct.select(F.struct("doc_id", *names).alias("chosen"))
+    sample = sample.join(F.broadcast(chosen), F.struct("doc_id", *names) == F.col("chosen"), "semi")
+    return sample.selectExpr(*names, "text", f"xxhash64({training.seed}, extremes) AS lot")
 
 
-def telling_features(sample: DataFrame, contrasts: Sequence[str], training: Training) -> np.ndarray:
-    """The sorted features that best tell, for any of these conditions, where it is true or false.
+def telling_features(sample: DataFrame, faults: Sequence[str], training: Training) -> np.ndarray:
+    """The sorted features that best tell where any of these conditions is true.
 
     A text for which a condition is null has no say in it.
     """
-    sides = [f"({test}) <=> {side}" for test in contrasts for side in ("true", "false")]
+    sides = [f"({test}) <=> {side}" for test in faults for side in ("true", "false")]
     names = [f"side_{number}" for number in range(len(sides))]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +115,9 @@ def _strongest(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int, training: Train
 
     apart = log_likelihood(a, n_a) + log_likelihood(b, n_b)
     evidence = 2 * (apart - log_likelihood(a + b, n_a + n_b))
-    lopsided = np.maximum(a * n_b, b * n_a) >= training.min_ratio * np.minimum(a * n_b, b * n_a)
+    lopsided = a * n_b >= training.min_ratio * b * n_a
+    if training.two_sided:
+        lopsided |= b * n_a >= training.min_ratio * a * n_b
     fit = np.flatnonzero(lopsided & (evidence >= training.min_evidence))
     return fit[np.argsort(-evidence[fit], kind="stable")[: training.max_features]]
 
