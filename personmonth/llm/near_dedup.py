@@ -19,13 +19,20 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from personmonth.functions.sql import named
 from personmonth.llm.columns import DOCUMENT_KEY, set_aside, shuffle_partitions, take_back
-from personmonth.llm.shingles import band_hashes, banding, overlaps, shingle_sets, super_minhash
+from personmonth.llm.shingles import (
+    band_hashes,
+    banding,
+    inverted_index,
+    overlaps,
+    shingle_sets,
+    super_minhash,
+)
 from personmonth.llm.text_arrays import offsets_of, text_slices
 from personmonth.operators.components import connected_components, union_find
 from personmonth.operators.joins import as_lookup
@@ -167,11 +174,12 @@ def _with_pivots(candidates: DataFrame) -> DataFrame:
     return cells.join(as_lookup(pivots), "bucket").drop("centrality")
 
 
-def _block_counts(members: DataFrame, similarity: Similarity, name: str) -> DataFrame:
+def _block_counts(members: DataFrame, similarity: Similarity, name: str, **more: str) -> DataFrame:
     """The number of blocks that the members of each ``pivot`` need."""
     by_count = f"count(*) / {similarity.block_documents}"
     by_size = f"least(sum(n_shingles) / {similarity.block_shingles}, count(*))"
-    return members.groupBy("pivot").agg(*named(**{name: f"ceil(greatest({by_count}, {by_size}))"}))
+    n_blocks = {name: f"ceil(greatest({by_count}, {by_size}))"}
+    return members.groupBy("pivot").agg(*named(**n_blocks, **more))
 
 
 def _block(n_blocks: str) -> str:
@@ -205,30 +213,46 @@ def _without_hopeless(members: DataFrame, texts: DataFrame, similarity: Similari
     A node's intersection with a node of another group is at most ``n_shared``, the number of its
     shingles that any other group has. The rest of the other's shingles adds to their union.
     """
-    many = f"count(*) > {similarity.block_documents} OR sum(n_shingles) > {similarity.block_shingles}"
-    crowds = members.groupBy("pivot").agg(*named(smallest="min(n_shingles)", crowded=many))
-    crowds = as_lookup(crowds.where("crowded"))
+    crowds = _block_counts(members, similarity, "n_blocks", smallest="min(n_shingles)")
+    crowds = as_lookup(crowds.where("n_blocks > 1"))
     if crowds.isEmpty():
         return members
-
-    @F.arrow_udf("array<long>")
-    def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for some in text_slices(batch):
-                yield _lists(shingle_sets(batch[some], similarity.shingle_words))
-
-    crowded = as_lookup(members.join(crowds, "pivot").select("node", "label").distinct())
-    sets = stage(texts.join(crowded, "node").select("node", "label", shingles_of("text").alias("set")))
-    shingles = sets.selectExpr("node", "label", "explode(set) AS shingle")
-    spans = shingles.groupBy("shingle").agg(*named(mixed="min(label) != max(label)"))
-    shared = shingles.join(as_lookup(spans.where("mixed")), "shingle")
-    counts = as_lookup(shared.groupBy("node").agg(*named(n_shared="count(*)")))
-    least_union = F.expr("n_shingles + greatest(smallest - n_shared, 0)")
-    hopeful = F.col("crowded").isNull() | similarity.is_reached(F.col("n_shared"), least_union)
+    tile = f"max_by(xxhash64(pivot, {_block('n_blocks')}), struct(n_blocks, pivot))"
+    tiles = members.join(crowds, "pivot").groupBy("node", "label").agg(*named(tile=tile))
+    counts = as_lookup(_private_shingle_counts(tiles, texts, similarity))
+    n_shared = F.expr("n_shingles - coalesce(n_private, 0)")
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - n_shared, F.lit(0))
+    hopeful = F.col("smallest").isNull() | similarity.is_reached(n_shared, least_union)
     judged = members.join(crowds, "pivot", "left").join(counts, "node", "left")
     return stage(judged.where(hopeful).select(*members.columns))
 
 
+def _private_shingle_counts(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each node, ``n_private``: its shingles that no node of another label has.
+
+    The texts of a tile are much alike, so it lists each of its shingles once, with their holders.
+    """
+
+    def invert(tile: pa.Table) -> pa.Table:
+        sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
+        shingles, firsts, owners = inverted_index(sets)
+        labels, nodes = (tile[name].to_numpy()[owners] for name in ("label", "node"))
+        found = {
+            "shingle": shingles.view(np.int64),
+            "low": np.minimum.reduceat(labels, firsts),
+            "high": np.maximum.reduceat(labels, firsts),
+            "holders": pa.ListArray.from_arrays(np.append(firsts, len(nodes)), nodes),
+        }
+        return pa.table(found)
+
+    schema = "shingle long, low long, high long, holders array<long>"
+    index = stage(_by_tile(tiles, texts).applyInArrow(invert, schema))
+    spans = index.groupBy("shingle").agg(*named(mixed="min(low) != max(high)"))
+    private = index.where("low = high").join(as_lookup(spans.where("mixed")), "shingle", "left_anti")
+    holders = private.selectExpr("explode(holders) AS node")
+    return holders.groupBy("node").agg(*named(n_private="count(*)"))
+
+
 def _tiles_of_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Around each pivot, a tile for every block of strays with every block of all members."""
     counts = _block_counts(members, similarity, "n_blocks").join(
@@ -252,6 +276,10 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         stars = np.array(list(union_find(links)), np.int64).reshape(-1, 2)
         return pa.table({"a": stars[:, 0], "b": stars[:, 1]})
 
-    filled = texts.join(as_lookup(tiles), "node").repartition(shuffle_partitions(texts), "tile")
-    components = connected_components(filled.groupBy("tile").applyInArrow(link, "a long, b long"))
+    components = connected_components(_by_tile(tiles, texts).applyInArrow(link, "a long, b long"))
     return as_lookup(components.withColumnRenamed("node", "label"))
+
+
+def _by_tile(tiles: DataFrame, texts: DataFrame) -> GroupedData:
+    filled = texts.join(as_lookup(tiles), "node")
+    return filled.repartition(shuffle_partitions(texts), "tile").groupBy("tile")

@@ -88,14 +88,21 @@ def band_hashes(signatures: np.ndarray, n_bands: int) -> np.ndarray:
     return buckets.view(np.int64)
 
 
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """The size of the intersection of each two different sets, from their incidence matrix."""
+def inverted_index(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct elements, where the run of each begins, and the runs: the sets that hold it."""
     owner = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
     order = np.argsort(elements := np.concatenate(sets))
-    as_before = np.diff(elements[order]) == 0
-    shared = np.append(as_before, False) | np.append(False, as_before)
-    owner, column = owner[order[shared]], np.cumsum(np.append(True, ~as_before)[shared]) - 1
-    n_columns, width = column.max(initial=-1) + 1, max(_MATRIX_CELLS // len(sets), 1)
+    firsts = np.flatnonzero(np.append(True, np.diff(elements[order]) != 0))
+    return elements[order[firsts]], firsts, owner[order]
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of each two different sets, from their incidence matrix."""
+    _, firsts, owner = inverted_index(sets)
+    n_holders = np.diff(firsts, append=len(owner))
+    shared = n_holders > 1
+    n_columns, width = np.count_nonzero(shared), max(_MATRIX_CELLS // len(sets), 1)
+    owner, column = owner[shared.repeat(n_holders)], np.arange(n_columns).repeat(n_holders[shared])
     sizes = np.zeros((len(sets), len(sets)), np.int64)
     for first in range(0, n_columns, width):
         cells = slice(*np.searchsorted(column, [first, first + width]))
