@@ -132,7 +132,7 @@ def _repeated_starts(texts: DataFrame, length: int, max_pieces: int) -> Iterator
         yield copied.selectExpr("id", "variant", "start", "n_starts", f"{_PLACE} != first AS later")
         if not slack:
             return
-        rivals = stage(_with_bytes(_rivals(distinct, max_pieces), texts, length))
+        rivals = stage(_with_bytes(stage(_rivals(distinct, max_pieces)), texts, length))
         n_suffixes = dict(rivals.groupBy("crowded").sum("n_starts").collect())
         if False in n_suffixes:
             yield _match_in_blocks(rivals.where("NOT crowded"), n_suffixes[False], length)
@@ -182,9 +182,11 @@ def _rivals(distinct: DataFrame, max_pieces: int) -> DataFrame:
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """The pieces with their ``text``. Only the texts that have any of them are shuffled."""
     keys = ["id", "variant", "origin"]
     listed = named(wanted="collect_list(struct(anchor, crowded, start, n_starts))")
-    joined = texts.join(as_lookup(pieces.groupBy(*keys).agg(*listed)), keys)
+    needed = texts.join(as_lookup(pieces.select(*keys).distinct()), keys, "left_semi")
+    joined = needed.join(pieces.groupBy(*keys).agg(*listed).hint("merge"), keys)
     cut = f"substring(text, piece.start - origin + 1, piece.n_starts + {length - 1})"
     filled = f"inline(transform(wanted, piece -> struct(piece AS piece, {cut} AS bytes)))"
     pieces = joined.selectExpr("id", "variant", filled)
