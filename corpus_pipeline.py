@@ -44,9 +44,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id`` and ``source`` its token ``ids`` and a digest of their decoding."""
-    vocabulary = load_vocabulary(spark)
-    encoded = bpe.encode(docs.select("doc_id", "source", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    tokenized = bpe.round_trip(docs.select("doc_id", "source", "text"), load_vocabulary(spark))
+    return tokenized.selectExpr(
         "doc_id",
         "source",
         "bigint(size(ids)) AS n_tokens",

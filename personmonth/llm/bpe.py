@@ -28,13 +28,14 @@ MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
 _TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
 _IDS_AT_ONCE = 500_000
+_FOUND = "ids array<int>, decoded string"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file of the ``tokenizers`` library, shared with the executors."""
 
-    definition: Broadcast
+    shared: Broadcast
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
@@ -43,7 +44,11 @@ class Vocabulary:
         home = Folder(spark, folder if "://" in path else Path(path).resolve().parent.as_uri())
         if (home / name).usage()[1] > MAX_VOCABULARY_BYTES:
             raise ValueError(f"{path} is larger than {MAX_VOCABULARY_BYTES} bytes")
-        return cls(spark.sparkContext.broadcast(home.read_text(name)))
+        return cls(spark.sparkContext.broadcast({"definition": home.read_text(name)}))
+
+    def codec(self) -> Codec:
+        """This worker's codec, which keeps the words that it has seen from one task to the next."""
+        return self.shared.value.setdefault("codec", Codec(self.shared.value["definition"]))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS) -> DataFrame:
@@ -52,25 +57,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS
     No special tokens are added, and nothing is truncated or padded. A null text has no ids.
     Repeated rows stay repeated, and no id column is needed.
     """
-    if leaf_chars < 1:
-        raise ValueError("leaf_chars must be positive")
-    rows = set_aside(docs)
-    own_text = rows.columns[[name.lower() for name in docs.columns].index("text")]
-    text = F.make_valid_utf8(F.coalesce(F.col(own_text).cast("string"), F.lit("")))
-    is_long = F.coalesce(F.octet_length(own_text), F.lit(0)) > leaf_chars
-    short = rows.where(~is_long).withColumn("ids", _encode_leaves(text, vocabulary))
+    return take_back(_tokenized(docs, vocabulary, leaf_chars, False), docs, ids="found.ids")
 
-    # The numbers are stored before anything refers to them, so a retried task cannot change them.
-    long = stage(rows.where(is_long).withColumn("row_no", F.monotonically_increasing_id()))
-    tasks = shuffle_partitions(docs)
-    leaves = long.select("row_no", F.posexplode(_halve(text, leaf_chars)).alias("place", "leaf"))
-    leaves = leaves.repartition(tasks, "row_no", "place")
-    leaves = leaves.withColumn("ids", _encode_leaves(F.col("leaf"), vocabulary))
-    in_order = "sort_array(collect_list(struct(place, char_length(leaf) AS n_chars, ids)))"
-    trees = leaves.repartition(tasks, "row_no").groupBy("row_no").agg(*named(leaves=in_order))
-    joined = long.join(trees.hint("merge"), "row_no")
-    joined = joined.select(*rows.columns, _join_leaves(text, vocabulary).alias("ids"))
-    return take_back(short.union(joined), docs, ids="ids")
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+    """The result of :func:`decode` after :func:`encode`, with both done by the same worker."""
+    tokenized = _tokenized(docs, vocabulary, leaf_chars, True)
+    return take_back(tokenized, docs, ids="found.ids", decoded="found.decoded")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -81,7 +74,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary.definition.value)
+        codec = vocabulary.codec()
         for ids in batches:
             sizes = pc.list_value_length(ids).fill_null(0).to_numpy() + 1
             yield from (codec.decode_all(ids[some]) for some in slices_by_size(sizes, _IDS_AT_ONCE))
@@ -90,6 +83,30 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return take_back(with_text, rows, decoded="decoded")
 
 
+def _tokenized(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int, decoding: bool
+) -> DataFrame:
+    if leaf_chars < 1:
+        raise ValueError("leaf_chars must be positive")
+    rows = set_aside(docs)
+    own_text = rows.columns[[name.lower() for name in docs.columns].index("text")]
+    text = F.make_valid_utf8(F.coalesce(F.col(own_text).cast("string"), F.lit("")))
+    is_long = F.coalesce(F.octet_length(own_text), F.lit(0)) > leaf_chars
+    short = rows.where(~is_long).withColumn("found", _encode_leaves(text, vocabulary, decoding))
+
+    # The numbers are stored before anything refers to them, so a retried task cannot change them.
+    long = stage(rows.where(is_long).withColumn("row_no", F.monotonically_increasing_id()))
+    tasks = shuffle_partitions(docs)
+    leaves = long.select("row_no", F.posexplode(_halve(text, leaf_chars)).alias("place", "leaf"))
+    leaves = leaves.repartition(tasks, "row_no", "place")
+    leaves = leaves.withColumn("ids", _encode_leaves(F.col("leaf"), vocabulary, False)["ids"])
+    in_order = "sort_array(collect_list(struct(place, char_length(leaf) AS n_chars, ids)))"
+    trees = leaves.repartition(tasks, "row_no").groupBy("row_no").agg(*named(leaves=in_order))
+    joined = long.join(trees.hint("merge"), "row_no")
+    found = _join_leaves(text, vocabulary, decoding).alias("found")
+    return short.union(joined.select(*rows.columns, found))
+
+
 def _halve(text: Column, leaf_chars: int) -> Column:
     @F.arrow_udf("array<string>")
     def halve(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -100,27 +117,32 @@ def _halve(text: Column, leaf_chars: int) -> Column:
     return halve(text)
 
 
-def _encode_leaves(text: Column, vocabulary: Vocabulary) -> Column:
-    @F.arrow_udf("array<int>")
+def _encode_leaves(text: Column, vocabulary: Vocabulary, decoding: bool) -> Column:
+    @F.arrow_udf(_FOUND)
     def encode_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary.definition.value)
+        codec = vocabulary.codec()
         for texts in batches:
             for some in text_slices(texts, _TEXT_BYTES_AT_ONCE):
-                yield codec.encode_all(texts[some])
+                yield _found(codec.encode_all(texts[some]), codec, decoding)
 
     return encode_leaves(text)
 
 
-def _join_leaves(text: Column, vocabulary: Vocabulary) -> Column:
-    @F.arrow_udf("array<int>")
+def _join_leaves(text: Column, vocabulary: Vocabulary, decoding: bool) -> Column:
+    @F.arrow_udf(_FOUND)
     def join_leaves(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary.definition.value)
+        codec = vocabulary.codec()
         for texts, trees in batches:
             for whole, leaves in zip(texts, trees):
                 _, n_chars, ids = leaves.values.flatten()
                 characters, cuts = whole.as_py(), offsets_of(n_chars.to_numpy())
                 parts = [characters[start:end] for start, end in pairwise(cuts)]
-                _, joined = concatenate(parts, [some.values.to_numpy() for some in ids], codec.encode)
-                yield pa.array([joined], IDS)
+                _, joined = concatenate(parts, ids.to_numpy(zero_copy_only=False), codec.encode)
+                yield _found(pa.array([joined], IDS), codec, decoding)
 
     return join_leaves(text, "leaves")
+
+
+def _found(ids: pa.ListArray, codec: Codec, decoding: bool) -> pa.StructArray:
+    decoded = codec.decode_all(ids) if decoding else pa.nulls(len(ids), pa.string())
+    return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])

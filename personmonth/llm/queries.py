@@ -72,9 +72,8 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the decoded text."""
-    vocabulary = load_vocabulary(spark)
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(docs, load_vocabulary(spark)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(' ', cast(ids AS array<string>)), 256) AS ids_sha256",

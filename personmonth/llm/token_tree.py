@@ -3,6 +3,7 @@
 import unicodedata
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ FIRST_RADIUS = 256
 AGREED_TOKENS = 24
 MAX_REMEMBERED_WORDS = 1_000_000
 
+_WORDS_AT_ONCE = 1024
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -64,18 +66,25 @@ class Codec:
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
+        # Common words turn up early, so it is the later half that is forgotten.
         if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._words, self._word_ids = self._words[:0], self._word_ids[:0]
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+            earlier = slice(MAX_REMEMBERED_WORDS // 2)
+            self._words, self._word_ids = self._words[earlier], self._word_ids[earlier]
+        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        found = self._tokenizer.encode(new.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(found.word_ids, np.arange(len(new) + 1))
-        new_ids = pa.ListArray.from_arrays(offsets, pa.array(found.ids, pa.int32()))
+        new_ids = map(self._encode_apart, batched(new.to_pylist(), _WORDS_AT_ONCE))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
         return self._word_ids.take(places)
 
+    def _encode_apart(self, words: Sequence[str]) -> pa.ListArray:
+        found = self._tokenizer.encode(list(words), is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(offsets, pa.array(found.ids, pa.int32()))
+
     def decode_all(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list, special tokens included. Null and unknown ids are passed over."""
         flat = ids.flatten().fill_null(-1).to_numpy()
