@@ -1,23 +1,29 @@
-"""Resampling intervals whose cost does not grow with the size of a group.
+"""Resampling intervals for groups of any size.
 
-Two shortcuts from Chamandy et al., "Estimating Uncertainty for Massive Data Streams" (2012), leave
-the interval all but unchanged. Rows are summed into a fixed number of random buckets, which are
-resampled in their place; in a small group nearly every row has a bucket to itself. And instead of
-drawing n of n with replacement, each bucket is taken a Poisson(1) number of times.
+Instead of drawing n of n rows with replacement, each row is taken a Poisson(1) number of times,
+which it can decide alone (Chamandy et al., "Estimating Uncertainty for Massive Data Streams",
+2012). Bounded chunks of a group sum their rows into all replicates, and the sums are then added up.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import functions as F
 
 from personmonth.functions.sql import named
+from personmonth.operators.joins import as_lookup
+from personmonth.operators.staging import stage
 
-BUCKETS = 1024
 REPLICATES = 600
 
+# So many rows are resampled together, and so many of their sums are added up at a time.
+CHUNK_SIZE = 4096
+
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+
 
 def weighted_mean_intervals(
     rows: DataFrame,
@@ -26,43 +32,60 @@ def weighted_mean_intervals(
     weight: str,
     identity: Sequence[str],
     confidence: float = 0.95,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Each group's ``n_rows`` and the ``low`` and ``high`` percentiles of its resampled mean.
 
-    No value or weight may be null. ``identity`` are the columns that tell rows apart. Their hash
-    picks the bucket and the draws are seeded, so the same rows always give the same interval.
+    No key, value or weight may be null. ``identity`` are the columns that tell rows apart. Their
+    hash picks the chunk and seeds the draws, so the same rows always give the same interval.
     """
     tail = (1 - confidence) / 2
 
-    @pandas_udf("low double, high double")
-    def interval(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        draws = np.random.default_rng(0).poisson(size=(BUCKETS, REPLICATES)).astype(float)
-        for batch in batches:
-            ends = [_ends(np.stack(group), draws, tail) for group in zip(*batch)]
-            yield pd.DataFrame(ends, columns=["low", "high"])
+    @F.arrow_udf("binary")
+    def resampled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        quantiles = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(float)
+        for chunks in batches:
+            yield pa.array([_replicate_sums(chunk.values, quantiles).tobytes() for chunk in chunks])
 
-    bucket = named(bucket=f"pmod(xxhash64({', '.join(identity)}), {BUCKETS})")
-    sums = named(
-        n_rows="count(*)", weight=f"sum(double({weight}))", total=f"sum(double({weight}) * {value})"
-    )
-    gathered = named(
-        n_rows="sum(n_rows)", buckets="sort_array(collect_list(struct(bucket, weight, total)))"
-    )
-    return (
-        rows.groupBy(*keys, *bucket)
-        .agg(*sums)
-        .groupBy(*keys)
-        .agg(*gathered)
-        .withColumn("ends", interval("buckets.weight", "buckets.total"))
-        .select(*keys, "n_rows", "ends.*")
+    @F.arrow_udf("binary")
+    def added(lists: pa.Array) -> pa.Array:
+        return pa.array([sum(map(np.frombuffer, parts)).tobytes() for parts in lists.to_pylist()])
+
+    @F.arrow_udf("array<double>")
+    def ends(sums: pa.Array) -> pa.Array:
+        return pa.array([_ends(both, tail) for both in sums.to_pylist()], pa.list_(pa.float64()))
+
+    lot = f"xxhash64({', '.join(identity)})"
+    terms = f"struct({lot} AS lot, double({weight}) AS weight, double({value}) AS value)"
+    rows = stage(rows.selectExpr(*keys, f"{terms} AS term"))
+    sizes = as_lookup(rows.groupBy(*keys).agg(*named(n_rows="count(*)")))
+    group = [*keys, "n_rows"]
+    dealt = rows.join(sizes, list(keys)).selectExpr(
+        "*", f"pmod(term.lot, ceil(n_rows / {chunk_size})) AS chunk"
     )
+    # Resampling is far more work than the bytes suggest, so partitions must not be merged by them.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = dealt.repartition(tasks, *group, "chunk").groupBy(*group, "chunk")
+    sums = chunks.agg(resampled(F.sort_array(F.collect_list("term"))).alias("sums"))
+    n_chunks = (sizes.selectExpr("max(n_rows)").first()[0] or 0) / chunk_size
+    while n_chunks > 1:
+        merged = sums.groupBy(*group, *named(chunk=f"chunk div {chunk_size}"))
+        sums = merged.agg(added(F.sort_array(F.collect_list("sums"))).alias("sums"))
+        n_chunks /= chunk_size
+    intervals = sums.withColumn("ends", ends("sums"))
+    return intervals.selectExpr(*group, "ends[0] AS low", "ends[1] AS high")
+
+
+def _replicate_sums(terms: pa.StructArray, poisson_quantiles: np.ndarray) -> np.ndarray:
+    """For each replicate, the sum of the drawn weights above that of the weighted values."""
+    lots, weights, values = (field.to_numpy() for field in terms.flatten())
+    random = np.random.default_rng(lots[:1].view(np.uint64))
+    levels = random.integers(len(poisson_quantiles), size=(len(lots), REPLICATES), dtype=np.uint16)
+    return np.stack([weights, weights * values]) @ poisson_quantiles.take(levels)
 
 
-def _ends(buckets: np.ndarray, draws: np.ndarray, tail: float) -> tuple[float, float]:
-    """The interval of one group, whose buckets are a row of weights above a row of totals."""
-    weights, totals = buckets @ draws[: buckets.shape[1]]
+def _ends(sums: bytes, tail: float) -> list[float] | None:
+    weights, totals = np.frombuffer(sums).reshape(2, REPLICATES)
     means = np.sort(totals[weights != 0] / weights[weights != 0])
-    if not len(means):
-        return np.nan, np.nan
     cut = int(tail * len(means))
-    return means[cut], means[-1 - cut]
+    return [means[cut], means[-1 - cut]] if len(means) else None

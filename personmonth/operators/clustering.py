@@ -1,27 +1,24 @@
 """K-means that does not depend on a lucky start.
 
-One run of k-means can end far from the best split, and many runs over all points are costly. So
-the points are first summed on the finest grid that leaves a bounded number of cells. Many starts
-are tried on that summary, and only the best is refined on the points themselves.
+One run of k-means can end far from the best split. So many runs are made side by side: each pass
+over the points advances all of them, and only their centres come back from the cluster.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from personmonth.functions.sql import literal, named
 
-MAX_CELLS = 1024
-STARTS = 64
-MAX_PASSES = 100
+STARTS = 32
 
-# The refinement ends when no more than this share of the points would still change clusters.
-SETTLED_SHARE = 0.002
+# A run has settled when no more than this share of the points would still change clusters.
+SETTLED_SHARE = 0.01
 
-# Grids as cells per unit of a coordinate. Each halves the cells of the one before, so the finest
-# that fits the limit is never far below it.
-_GRIDS = tuple(2.0**power for power in range(-16, 41))
+# ``centres`` are the means of the points nearest to the ``earlier`` centres, if there are those.
+_RUN = "struct<start: int, centres: array<array<double>>, earlier: array<array<double>>>"
 
 
 def standardize(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
@@ -39,108 +36,93 @@ def standardize(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
 
 
 def k_means(
-    points: DataFrame, coordinates: Sequence[str], k: int, max_cells: int = MAX_CELLS
+    points: DataFrame, coordinates: Sequence[str], k: int, starts: int = STARTS
 ) -> DataFrame:
     """Add each standardised point's ``cluster``, from 0, and ``distance`` to that cluster's mean.
 
-    There are fewer than ``k`` clusters only if there are fewer distinct points. The same points
-    always give the same clusters. They are read several times and should be stored.
+    There are fewer than ``k`` clusters only if there are fewer distinct points. Passes go on until
+    the run with the least squared distance has settled. The same points always give the same
+    clusters. They are read several times and should be stored.
     """
-    cells, weights = _grid_summary(points, coordinates, max_cells)
-    if not len(cells):
+    runs = _seeded_runs(points, coordinates, k, starts)
+    if not (k := len(runs[0]["centres"])):
         return points.select("*", *named(cluster="int(NULL)", distance="double(NULL)"))
-    centres = _best_start(cells, weights, min(k, len(cells)))
-    assignment = _nearest(coordinates, centres)
-    means, _ = _cluster_means(points, coordinates, assignment, assignment)
-    for _ in range(MAX_PASSES):
-        proposal = _nearest(coordinates, means)
-        proposed_means, moved_share = _cluster_means(points, coordinates, proposal, assignment)
-        if moved_share <= SETTLED_SHARE or len(proposed_means) < len(means):
+    while True:
+        found = _clusters(points, coordinates, runs, k)
+        # Sums differ in their last digits from run to run, which must not decide between equals.
+        best = min(found, key=lambda start: float(f"{_total(found[start], 'error'):.9e}"))
+        moved = _total(found[best], "n_moved") / _total(found[best], "n_points")
+        if "earlier" in runs[best] and moved <= SETTLED_SHARE:
             break
-        assignment, means = proposal, proposed_means
-    to_own_mean = " ".join(
-        f"WHEN {cluster} THEN {_squared_distance(coordinates, mean)}"
-        for cluster, mean in means.items()
+        runs = [_advanced(run, found[run["start"]]) for run in runs]
+    placed = _beside(points, [runs[best]]).selectExpr(
+        "*", f"{_nearest(coordinates, 'earlier', k)}.cluster AS cluster"
     )
-    return points.selectExpr("*", f"{assignment} AS cluster").selectExpr(
-        "*", f"sqrt(CASE cluster {to_own_mean} END) AS distance"
+    distance = f"sqrt({_squared_distance(coordinates, 'centres[cluster]')}) AS distance"
+    return placed.selectExpr(*points.columns, "cluster", distance)
+
+
+def _seeded_runs(points: DataFrame, coordinates: Sequence[str], k: int, starts: int) -> list[dict]:
+    """K-means++ on all points: a centre is drawn with odds by its squared distance to the rest."""
+    runs = [{"start": start, "centres": []} for start in range(starts)]
+    for n_drawn in range(k):
+        odds = f"{_nearest(coordinates, 'centres', n_drawn)}.gap" if n_drawn else "1D"
+        lot = f"xxhash64(start, {n_drawn}, {', '.join(points.columns)})"
+        wait = f"-ln((shiftrightunsigned({lot}, 12) + 0.5D) / {2**52}) / odds"
+        hopeful = _beside(points, runs).selectExpr("*", f"{odds} AS odds").where("odds > 0")
+        winner = named(point=f"min_by(array({', '.join(coordinates)}), {wait})")
+        if not (drawn := hopeful.groupBy("start").agg(*winner).collect()):
+            break
+        for start, point in drawn:
+            runs[start]["centres"].append(point)
+    return runs
+
+
+def _clusters(
+    points: DataFrame, coordinates: Sequence[str], runs: list[dict], k: int
+) -> dict[int, list[Row]]:
+    """For each run, a summary of the points that are nearest to each of its centres."""
+    nearest = named(
+        now=_nearest(coordinates, "centres", k), was=_nearest(coordinates, "earlier", k)
     )
+    summary = named(
+        mean=f"array({', '.join(f'avg({name})' for name in coordinates)})",
+        n_points="count(*)",
+        n_moved="count_if(now.cluster != was.cluster)",
+        error="sum(now.gap)",
+        farthest=f"max(struct(now.gap, array({', '.join(coordinates)}) AS point))",
+    )
+    clusters = _beside(points, runs).select("*", *nearest).groupBy("start", "now.cluster")
+    found = defaultdict(list)
+    for cluster in sorted(clusters.agg(*summary).collect()):
+        found[cluster.start].append(cluster)
+    return found
 
 
-def _grid_summary(
-    points: DataFrame, coordinates: Sequence[str], max_cells: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and number of points of each occupied cell; about ``max_cells`` of them at most."""
+def _total(clusters: list[Row], name: str) -> float:
+    return sum(cluster[name] for cluster in clusters)
 
-    def cell(grid: str) -> str:
-        return f"xxhash64({', '.join(f'floor({name} * {grid})' for name in coordinates)})"
 
-    grids = ", ".join(map(literal, _GRIDS))
-    occupied = (
-        points.selectExpr(*coordinates, f"explode(array({grids})) AS grid")
-        .groupBy("grid")
-        .agg(*named(n_cells=f"approx_count_distinct({cell('grid')})"))
-    )
-    finest = max((grid for grid, n in occupied.collect() if n <= max_cells), default=_GRIDS[0])
-    summary = points.groupBy(*named(cell=cell(literal(finest)))).agg(*_mean_and_count(coordinates))
-    found = sorted(summary.collect())
-    return np.array([row.mean for row in found]), np.array([row.n_points for row in found], float)
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> dict[int, Sequence[float]]:
-    """The best of many weighted k-means++ runs on the summary."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres, odds = np.empty((0, cells.shape[1])), weights
-        while len(centres) < k:
-            centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        nearest = distances(centres).argmin(axis=1)
-        for _ in range(MAX_PASSES):
-            shares = (nearest == np.arange(k)[:, None]) * weights
-            means = shares @ cells / shares.sum(axis=1, keepdims=True)
-            regrouped = distances(means).argmin(axis=1)
-            if len(np.unique(regrouped)) < k:
-                break
-            if (regrouped == nearest).all():
-                return means
-            centres, nearest = means, regrouped
-        return centres
-
-    runs = (run() for _ in range(STARTS))
-    return dict(enumerate(min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))))
-
-
-def _cluster_means(
-    points: DataFrame, coordinates: Sequence[str], assignment: str, earlier: str
-) -> tuple[dict[int, Sequence[float]], float]:
-    """The mean of each cluster, and the share of points that ``earlier`` put in another."""
-    clusters = (
-        points.select(*coordinates, *named(cluster=assignment, earlier=earlier))
-        .groupBy("cluster")
-        .agg(*_mean_and_count(coordinates), *named(n_moved="count_if(cluster != earlier)"))
-        .collect()
-    )
-    moved_share = sum(row.n_moved for row in clusters) / sum(row.n_points for row in clusters)
-    return {row.cluster: row.mean for row in sorted(clusters)}, moved_share
+def _advanced(run: dict, clusters: list[Row]) -> dict:
+    """Move each centre to its mean. One that lost all its points restarts at the farthest point."""
+    means = [cluster.mean for cluster in clusters]
+    if n_empty := len(run["centres"]) - len(means):
+        farthest = max(cluster.farthest for cluster in clusters).point
+        return {"start": run["start"], "centres": means + [farthest] * n_empty}
+    return {"start": run["start"], "centres": means, "earlier": run["centres"]}
 
 
-def _mean_and_count(coordinates: Sequence[str]) -> list:
-    means = ", ".join(f"avg({name})" for name in coordinates)
-    return named(mean=f"array({means})", n_points="count(*)")
+def _beside(points: DataFrame, runs: list[dict]) -> DataFrame:
+    return points.selectExpr("*", f"inline(from_json('{json.dumps(runs)}', 'array<{_RUN}>'))")
 
 
-def _squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> str:
-    return " + ".join(f"pow({name} - {literal(at)}, 2)" for name, at in zip(coordinates, centre))
+def _squared_distance(coordinates: Sequence[str], centre: str) -> str:
+    return " + ".join(f"pow({name} - {centre}[{n}], 2)" for n, name in enumerate(coordinates))
 
 
-def _nearest(coordinates: Sequence[str], centres: dict[int, Sequence[float]]) -> str:
+def _nearest(coordinates: Sequence[str], centres: str, k: int) -> str:
     choices = ", ".join(
-        f"struct({_squared_distance(coordinates, centre)} AS gap, {cluster} AS cluster)"
-        for cluster, centre in centres.items()
+        f"struct({_squared_distance(coordinates, f'{centres}[{n}]')} AS gap, {n} AS cluster)"
+        for n in range(k)
     )
-    return f"array_min(array({choices})).cluster"
+    return f"array_min(array({choices}))"

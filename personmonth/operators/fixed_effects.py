@@ -3,26 +3,36 @@
 Given the item effects, a unit's effect is just a mean. What remains is a linear system in the item
 effects alone, which conjugate gradients solve in a few passes, also where alternating between the
 two sets would crawl. Cells stay partitioned by unit, and a pass shuffles only sums per item.
+
+A period whose units hang together only through long chains would take passes in proportion to
+their length. If it has not settled early, the chains are eliminated exactly before it goes on.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Row
 
 from personmonth.functions.sql import is_in, literal, named
 from personmonth.operators.components import connected_components
+from personmonth.operators.elimination import solve_by_elimination
 from personmonth.operators.joins import as_lookup, lookup_strategy
 from personmonth.operators.staging import cached, concurrently, materialize
 
 TOLERANCE = 1e-10
-MAX_PASSES = 1000
+PASSES_BEFORE_ELIMINATION = 25
+
+# A step that moves no effect by more than this is lost in rounding.
+_STAGNANT_STEP = 1e-16
 
 _UNIT = ["period", "unit"]
 _ITEM = ["period", "item"]
 _OVER_UNIT = "OVER (PARTITION BY period, unit)"
 
 
-def unit_effects(rows: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def unit_effects(
+    rows: DataFrame, tolerance: float = TOLERANCE, patience: int = PASSES_BEFORE_ELIMINATION
+) -> DataFrame:
     """The ``weight`` and ``effect`` of each ``unit``, fitted for each ``period`` by itself.
 
     Rows have ``period`` (an integer with few values), ``unit``, ``item``, ``value`` and a positive
@@ -30,12 +40,11 @@ def unit_effects(rows: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     within each such set they are centred on a weighted mean of 0.
     """
     pooled = named(weight="sum(weight)", value="sum(weight * value) / sum(weight)")
-    by_unit = rows.groupBy(*_UNIT, "item").agg(*pooled).repartition(*_UNIT)
-    with cached(by_unit.sortWithinPartitions(*_UNIT)) as cells:
+    with cached(_by_unit(rows.groupBy(*_UNIT, "item").agg(*pooled))) as cells:
         links = cells.selectExpr("period", "item AS a", f"min(item) {_OVER_UNIT} AS b")
         items, components = concurrently(
             rows.sparkSession,
-            lambda: _item_effects(cells, tolerance),
+            lambda: _item_effects(cells, tolerance, patience),
             lambda: connected_components(links, by=["period"]),
         )
         fitted = named(
@@ -57,8 +66,46 @@ def unit_effects(rows: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     )
 
 
-def _item_effects(cells: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by each item's weight. Settled periods drop out."""
+def _by_unit(cells: DataFrame) -> DataFrame:
+    return cells.repartition(*_UNIT).sortWithinPartitions(*_UNIT)
+
+
+def _item_effects(cells: DataFrame, tolerance: float, patience: int) -> DataFrame:
+    effects, unsettled = _conjugate_gradients(cells, tolerance, patience)
+    if unsettled:
+        slow = is_in("period", unsettled)
+        effects = effects.where(f"NOT {slow}").union(_by_elimination(cells.where(slow), tolerance))
+    return as_lookup(effects)
+
+
+def _by_elimination(cells: DataFrame, tolerance: float) -> DataFrame:
+    """Solve the cells as links between nodes: an item's effect, and the negative of a unit's."""
+
+    def solve_rest(links: DataFrame) -> DataFrame:
+        # A link pulls at its two nodes just as a unit with a cell on each would.
+        pair = "struct(least(node, other) AS low, greatest(node, other) AS high)"
+        cell = named(unit=pair, item="node", value="gap / 2", weight="2 * weight")
+        ends = links.select("period", *cell)
+        with cached(_by_unit(ends)) as rest:
+            return _conjugate_gradients(rest, tolerance)[0].toDF("period", "node", "value")
+
+    item = "struct(true AS is_item, if(false, unit, NULL) AS unit, item)"
+    unit = "struct(false AS is_item, unit, if(false, item, NULL) AS item)"
+    both_ways = f"stack(2, {item}, {unit}, value, {unit}, {item}, -value) AS (node, other, gap)"
+    links = cells.selectExpr("period", "double(weight) AS weight", both_ways)
+    values = solve_by_elimination(links, ["period"], solve_rest)
+    solved = values.where("node.is_item").select("period", "node.item", "value")
+    items = cells.select(*_ITEM).distinct().join(solved, _ITEM, "left")
+    return items.selectExpr(*_ITEM, "coalesce(value, 0) AS effect")
+
+
+def _conjugate_gradients(
+    cells: DataFrame, tolerance: float, patience: int | None = None
+) -> tuple[DataFrame, list[int]]:
+    """The item effects, and the periods that had not settled when the patience ran out.
+
+    Each item's weight is the preconditioner. Periods drop out once they converge or stagnate.
+    """
     start = named(
         mass="double(sum(weight))",
         effect="0D",
@@ -70,18 +117,19 @@ def _item_effects(cells: DataFrame, tolerance: float) -> DataFrame:
         size="sum(residual * residual / mass)",
         curvature="sum(direction * response)",
         response_size="sum(response * response / mass)",
+        reach="max(abs(direction))",
     )
+    going_on = f"worst > {tolerance} AND try_divide(size * reach, curvature) > {_STAGNANT_STEP}"
     state = materialize(_pull(cells, "value").groupBy(*_ITEM).agg(*start))
     hinted = lookup_strategy(state)
     unsettled = cells
-    for _ in range(MAX_PASSES):
+    for n_passes in count():
         state = materialize(_with_response(state, unsettled, hinted))
-        moving = state.groupBy("period").agg(*measures).where(f"worst > {tolerance}").collect()
-        if not moving:
-            return hinted(state.select(*_ITEM, "effect"))
-        state = _advance(state, moving)
-        unsettled = cells.where(is_in("period", [measured.period for measured in moving]))
-    raise ArithmeticError(f"the effects did not settle in {MAX_PASSES} passes")
+        moving = state.groupBy("period").agg(*measures).where(going_on).collect()
+        periods = [measured.period for measured in moving]
+        if not moving or n_passes == patience:
+            return state.select(*_ITEM, "effect"), periods
+        state, unsettled = _advance(state, moving), cells.where(is_in("period", periods))
 
 
 def _advance(state: DataFrame, moving: Sequence[Row]) -> DataFrame:

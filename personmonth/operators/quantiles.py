@@ -2,18 +2,26 @@
 
 Spark's exact ``percentile`` gathers all values of a group in one buffer. Here equal values are
 summed first and then summed again in narrow bands. A running total over the few bands of a group
-finds the band in which a quantile lies, and only the values of that band are ever put in order.
+finds the band in which a quantile lies, and only the values of that band are ever put in order. A
+band can hold any number of distinct fractions, so those are narrowed down again until few are left.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from personmonth.functions.sql import named
 from personmonth.operators.columns import drop_missing
+from personmonth.operators.joins import as_lookup
+from personmonth.operators.staging import stage
+
+MAX_SORTED_VALUES = 100_000
 
 # Bands keep the order of their values and are about 3 percent wide.
-_BAND = "coalesce(if(value < 0, -1, 1) * floor(32 * log1p(abs(double(value)))), 0)"
+_SIZE = "nanvl(abs(double(value)), double('inf'))"
+_BAND = f"coalesce(if(value < 0, -1, 1) * floor(32 * log1p({_SIZE})), 0)"
+_FINER_BAND = "coalesce(floor(1024 * try_divide(value - low, high - low)), 0)"
 
 _MIDDLE_RANKS = {"below": "(total + 1) div 2", "above": "total div 2 + 1"}
 _MEDIAN = "(double(below) + above) / 2"
@@ -47,30 +55,47 @@ def _values_at_ranks(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str, ranks: Mapping[str, str]
 ) -> DataFrame:
     """The value at which each group's running weight reaches each rank, a formula of ``total``."""
-    group = ", ".join(keys)
-    histogram = (
+    values = (
         drop_missing(rows.select(*keys, *named(value=value, weight=weight)))
         .groupBy(*keys, "value")
         .agg(*named(weight="sum(weight)"))
-        .select("*", *named(band=_BAND))
+        .select("*", *named(band=_BAND, outer_passed="0L", outer_total="bigint(NULL)"))
+    )
+    place = [*keys, "outer_passed", "band"]
+    if isinstance(values.schema["value"].dataType, IntegralType):
+        inside = values.join(_bands_with_ranks(values, keys, ranks), place)
+    else:
+        while True:
+            values = stage(values)
+            bands = as_lookup(_bands_with_ranks(values, keys, ranks))
+            inside = values.join(bands, place)
+            if bands.where(f"n_values > {MAX_SORTED_VALUES}").isEmpty():
+                break
+            finer = named(band=_FINER_BAND, outer_passed="passed", outer_total="total")
+            values = inside.select(*keys, "value", "weight", *finer)
+    reached = f"passed + sum(weight) OVER (PARTITION BY {', '.join(keys)}, passed ORDER BY value)"
+    picks = {name: f"min(if(reached >= {rank}, value, NULL))" for name, rank in ranks.items()}
+    ordered = inside.select("*", *named(reached=reached))
+    return ordered.groupBy(*keys).agg(*named(total="max(total)", **picks))
+
+
+def _bands_with_ranks(
+    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]
+) -> DataFrame:
+    """The bands in which a rank lies, with the weight that is ``passed`` on the way to each."""
+    group = ", ".join(keys)
+    running = f"sum(band_weight) OVER (PARTITION BY {group}, outer_passed ORDER BY band)"
+    summary = named(
+        band_weight="sum(weight)",
+        known_total="max(outer_total)",
+        n_values="count(*)",
+        low="min(value)",
+        high="max(value)",
     )
     position = named(
-        total=f"sum(band_weight) OVER (PARTITION BY {group})",
-        passed=f"sum(band_weight) OVER (PARTITION BY {group} ORDER BY band) - band_weight",
+        total=f"coalesce(known_total, sum(band_weight) OVER (PARTITION BY {group}))",
+        passed=f"outer_passed + {running} - band_weight",
     )
     holds_rank = [f"{rank} BETWEEN passed AND passed + band_weight" for rank in ranks.values()]
-    bands = (
-        histogram.groupBy(*keys, "band")
-        .agg(*named(band_weight="sum(weight)"))
-        .select("*", *position)
-        .where(" OR ".join(holds_rank))
-    )
-    reached = f"passed + sum(weight) OVER (PARTITION BY {group}, band ORDER BY value)"
-    picks = {name: f"min(if(reached >= {rank}, value, NULL))" for name, rank in ranks.items()}
-    return (
-        histogram.join(bands, [*keys, "band"])
-        .repartition(*keys)
-        .select("*", *named(reached=reached))
-        .groupBy(*keys)
-        .agg(*named(total="max(total)", **picks))
-    )
+    bands = values.groupBy(*keys, "outer_passed", "band").agg(*summary)
+    return bands.select("*", *position).where(" OR ".join(holds_rank))

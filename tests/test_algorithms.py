@@ -44,6 +44,16 @@ def test_quantiles_are_exact_for_any_spread_of_values(spark, either_join):
     assert_same_rows(quantiles.exact_median(rows, ["key"], "n", "middle"), medians, tolerance=0)
 
 
+def test_a_crowded_band_is_narrowed_until_few_values_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 10)
+    values = [1.99, *(2 + n * 1e-11 for n in range(3000)), 2.01, -5.0, 0.0, math.inf, 7.0]
+    rows = frame(spark, [(1, value) for value in values], "g int, x double")
+    found = quantiles.range_and_median(rows, ["g"], "x")
+    assert rows_of(found) == [(1, 3006, -5.0, statistics.median(values), math.inf)]
+    bands = spark.read.parquet(*found.inputFiles()).groupBy("outer_passed", "band").count()
+    assert bands.where("count > 10").isEmpty()
+
+
 def test_versions_carry_over_days(spark, either_join):
     random = Random(2)
     given = [
@@ -139,6 +149,17 @@ def test_effects_on_chains_islands_and_lone_units(spark, either_join):
     assert_same_rows(found, expected, tolerance=1e-7)
 
 
+def test_a_long_chain_on_a_dense_core_is_solved_by_elimination(spark):
+    random = Random(6)
+    chain = [(unit, unit + step) for unit in range(400) for step in (0, 1)]
+    links = [*chain, *product(range(400, 406), repeat=2), (500, 500)]
+    given = [(*link, random.gauss(11, 0.1), random.choice([1, 30, 5000])) for link in links]
+    rows = frame(spark, given, "unit int, item int, value double, weight bigint")
+    found = unit_effects(rows.selectExpr("1 AS period", "*"), patience=2)
+    expected = [(*unit, math.exp(effect)) for *unit, effect in brute_force.unit_effects(given)]
+    assert_same_rows(found.selectExpr("unit", "weight", "exp(effect)"), expected, tolerance=1e-7)
+
+
 def test_additive_effects_are_learnt_and_unseen_levels_get_the_mean(spark):
     effects = {"x": 0.0, "y": 4.0, None: 8.0}
     known = [(a, b, effects[a] + b) for a, b in product(effects, range(3))] * 100
@@ -148,9 +169,9 @@ def test_additive_effects_are_learnt_and_unseen_levels_get_the_mean(spark):
     assert_same_rows(gaps, [("y", 6.0, None), ("new", 5.0, None)], tolerance=0.01)
 
 
-def cluster(spark, points: np.ndarray, **options) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cluster(spark, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = clustering.standardize(frame(spark, points.tolist(), "x double, y double"), ["x", "y"])
-    found = np.array(rows_of(clustering.k_means(rows, ["x", "y"], 5, **options)))
+    found = np.array(rows_of(clustering.k_means(rows, ["x", "y"], 5)))
     return found[:, :2], found[:, 2].astype(int), found[:, 3]
 
 
@@ -162,7 +183,7 @@ def test_clusters_are_near_the_best_split(spark, shape):
         "heavy_tails": random.standard_cauchy((600, 2)),
         "one_far_point": np.vstack([random.normal(size=(600, 2)), [1e7, 1e7]]),
     }[shape]
-    points, clusters, distances = cluster(spark, given, max_cells=128)
+    points, clusters, distances = cluster(spark, given)
     means = np.array([points[clusters == number].mean(0) for number in range(5)])
     gaps = np.linalg.norm(points[:, None] - means, axis=2)
     assert distances == pytest.approx(gaps[np.arange(len(points)), clusters], abs=1e-9)
@@ -178,7 +199,14 @@ def test_few_distinct_points_give_as_many_clusters(spark):
     assert distances == pytest.approx(0, abs=1e-12)
 
 
-def test_resampled_intervals_are_accurate_and_repeatable(spark, configure):
+def test_every_row_of_a_small_group_is_resampled_by_itself(spark):
+    pairs = spark.range(6000).selectExpr("id div 2 AS key", "id", "id % 2 AS v")
+    found = bootstrap.weighted_mean_intervals(pairs, ["key"], "v", "1", ["id"])
+    assert rows_of(found.groupBy("low", "high").count()) == [(0, 1, 3000)]
+
+
+@pytest.mark.parametrize("chunk_size", [30, 4096])
+def test_resampled_intervals_are_accurate_and_repeatable(spark, configure, chunk_size):
     random = np.random.default_rng(8)
     groups = {
         key: (random.integers(1, 500, size), random.integers(20_000, 90_000, size))
@@ -188,7 +216,8 @@ def test_resampled_intervals_are_accurate_and_repeatable(spark, configure):
     rows = frame(spark, [*given, ("weightless", 0, 0, 5)], "key string, n int, w bigint, v bigint")
 
     def intervals(table):
-        return rows_of(bootstrap.weighted_mean_intervals(table, ["key"], "v", "w", ["key", "n"]))
+        columns = ["key"], "v", "w", ["key", "n"]
+        return rows_of(bootstrap.weighted_mean_intervals(table, *columns, chunk_size=chunk_size))
 
     found = intervals(rows)
     assert ("weightless", 1, None, None) in found
