@@ -7,14 +7,16 @@ only a gap between their inputs. Two steps remove it:
    anything else.
 2. Each accounting identity is made to hold with the smallest weighted squared change (Stone,
    Champernowne and Meade, 1942). Large items move more than small ones, and items that several
-   sources confirm move less. An item that nobody reports is derived if it is the only such one.
+   sources confirm move less. An item that nobody reports is derived if it is the only such one;
+   an input that would come out negative is 0 instead, and the other items share the difference.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from personmonth.functions.numbers import floor_at_zero
 from personmonth.functions.sql import named
 from personmonth.functions.text import recode
 from personmonth.operators.columns import drop_missing
@@ -25,6 +27,9 @@ from personmonth.settings import DEFAULTS, SECTOR_RANGE_KEYS, CostSettings
 
 ITEMS = tuple(LABELS)
 
+# Inputs are bought, whereas losses and subsidies can make value added and its parts negative.
+NEVER_NEGATIVE = ("energy", "materials", "services", "intermediate")
+
 # What each source reports. The use table's taxes leave out taxes on products and subsidies, so they
 # are no reading of the same item.
 SOURCE_ITEMS = {
@@ -60,11 +65,14 @@ def reconcile(
     telling = named(**{f"{item}_readings": _telling(item) for item in ITEMS})
     consensus = named(**{f"{item}_agreed": _consensus(item) for item in ITEMS})
     agreed = side_by_side.select("*", *telling).select("*", *consensus)
-    balanced = {}
+    filled, balanced = {}, {}
     for total, parts in IDENTITIES.items():
-        balanced |= _balance(total, parts)
+        signs = {total: -1} | dict.fromkeys(parts, 1)
+        filled |= {f"{item}_filled": _filled(item, signs) for item in signs}
+        balanced |= {item: _balanced(item, signs) for item in signs}
+    complete = agreed.select("*", *named(**filled))
     moves = ", ".join(f"abs({item} - {column})" for item in ITEMS for column in _columns(item))
-    return agreed.select("*", *named(**balanced)).select(
+    return complete.select("*", *named(**balanced)).select(
         *KEY,
         "sources",
         *named(wages="compensation * wage_share"),
@@ -114,17 +122,17 @@ def _consensus(item: str) -> str:
     return f"coalesce(({below} + {above}) / 2, {', '.join(_columns(item))})"
 
 
-def _balance(total: str, parts: Sequence[str]) -> dict[str, str]:
-    """The items of one identity, adjusted so that the parts less the total come to 0."""
-    signs = {total: -1} | dict.fromkeys(parts, 1)
-    doubt = {item: f"abs({item}_agreed) / greatest(size({item}_readings), 1)" for item in signs}
-
-    def excess(without: str = "") -> str:
-        return " + ".join(f"{sign} * {i}_agreed" for i, sign in signs.items() if i != without)
+def _filled(item: str, signs: Mapping[str, int]) -> str:
+    """An item's consensus, or else what the other items of its identity leave for it."""
+    others = " + ".join(f"{sign} * {name}_agreed" for name, sign in signs.items() if name != item)
+    value = f"coalesce({item}_agreed, {-signs[item]} * ({others}))"
+    return floor_at_zero(value) if item in NEVER_NEGATIVE else value
 
-    def adjusted(item: str) -> str:
-        share = f"try_divide({doubt[item]}, {' + '.join(doubt.values())})"
-        corrected = f"{item}_agreed + coalesce({-signs[item]} * ({excess()}) * {share}, 0)"
-        return f"coalesce({corrected}, {-signs[item]} * ({excess(without=item)}))"
 
-    return {item: adjusted(item) for item in signs}
+def _balanced(item: str, signs: Mapping[str, int]) -> str:
+    """An item after its share of the change that brings the parts less the total to 0."""
+    doubt = {name: f"abs({name}_filled) / greatest(size({name}_readings), 1)" for name in signs}
+    excess = " + ".join(f"{sign} * {name}_filled" for name, sign in signs.items())
+    share = f"try_divide({doubt[item]}, {' + '.join(doubt.values())})"
+    value = f"{item}_filled + coalesce({-signs[item]} * ({excess}) * {share}, 0)"
+    return floor_at_zero(value) if item in NEVER_NEGATIVE else value

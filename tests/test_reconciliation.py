@@ -4,11 +4,11 @@ import pytest
 
 from personmonth.model import CostModel
 from personmonth.plans import klems
-from personmonth.plans.reconciliation import ITEMS, reconcile
+from personmonth.plans.reconciliation import ITEMS, NEVER_NEGATIVE, reconcile, reconciled_costs
 from personmonth.queries import costs
 from personmonth.settings import SECTOR_RANGE_KEYS
 from tests.builders import frame
-from tests.comparing import by_definition
+from tests.comparing import by_definition, rows_of
 
 SOURCE = "year int, naics string, wages double, " + ", ".join(f"{item} double" for item in ITEMS)
 CONSISTENT = {
@@ -61,10 +61,35 @@ def test_a_single_unreported_item_is_derived_and_several_stay_unknown(spark):
     assert known == {"compensation", "surplus", "intermediate"}
 
 
+def test_an_input_that_would_be_negative_is_zero_and_the_others_share_the_rest(spark):
+    row = balance(spark, None, CONSISTENT | {"energy": None, "intermediate": 30.0}, None)
+    moved = {"energy": 0.0, "materials": 12.0, "services": 24.0, "intermediate": 36.0}
+    assert items(row) == pytest.approx(CONSISTENT | moved)
+
+
+def test_both_reconciled_costs_match_a_case_worked_by_hand(spark):
+    accounts = [
+        CONSISTENT | {"naics": "5415", "wages": 50.0},
+        CONSISTENT | {"naics": "54", "wages": 48.0},
+        CONSISTENT | {"naics": "51", "wages": 40.0, "taxes": -6.0, "surplus": 25.0},
+        CONSISTENT | {"naics": "52"},
+    ]
+    wages = [(2010, "54", 30, 96_000.0), (2010, "51", 10, 48_000.0), (2010, "52", 40, 60_000.0)]
+    found = reconciled_costs(
+        frame(spark, wages, "year int, naics string, tot_emp bigint, a_mean double"),
+        frame(spark, [(2010, 1.5)], "year int, salary_to_total_compensation double"),
+        frame(spark, [row | {"year": 2010} for row in accounts], SOURCE),
+    )
+    aggregate = 6000 * 1.5 * (1 + 90 / 60)
+    by_industry = (30 * 8000 * 1.25 * (1 + 75 / 60) + 10 * 4000 * 1.5 * (1 + 60 / 60)) / 40
+    assert rows_of(found) == [(2010, aggregate, by_industry)] == [(2010, 22_500, 19_875)]
+
+
 def test_the_sample_accounts_balance_and_stay_near_their_sources(spark, sample_dir):
     balanced = CostModel(spark, sample_dir).reconciled_accounts.toPandas()
     balanced = balanced.set_index(list(klems.KEY))
     assert balanced.index.is_unique
+    assert balanced[list(NEVER_NEGATIVE)].min(axis=None) >= 0
     for total, parts in klems.IDENTITIES.items():
         excess = balanced[list(parts)].sum(axis=1, skipna=False) - balanced[total]
         assert excess.abs().max() < 1e-8
