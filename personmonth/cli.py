@@ -3,19 +3,19 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from personmonth.cli_settings import add_settings, read_settings
 from personmonth.jobs import exports, full_run, handoff
+from personmonth.jobs.audit import audit_files
 from personmonth.jobs.decode import decode_deliveries
 from personmonth.jobs.incremental import ArchiveStore, CostStore, EstimateStore
 from personmonth.jobs.landing import Landing
 from personmonth.model import CostModel
 from personmonth.queries.catalog import QUERIES
 from personmonth.session import build_session
-from personmonth.settings import DEFAULTS, FULL_COVERAGE, CostSettings
 from personmonth.sources.csv_tables import write_csv
 from personmonth.sources.storage import Folder
 from personmonth.sources.tables import write_table
@@ -43,30 +43,40 @@ _STREAMS: dict[str, Callable[[Folder, CostModel], running.TableStream]] = {
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all six jobs on raw files, skipping those that are already complete."""
-    return full_run.from_raw_files(spark, args.landing, args.output, _settings(args), not args.redo)
+    settings = read_settings(args)
+    return full_run.from_raw_files(spark, args.landing, args.output, settings, not args.redo)
+
+
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the landed files that are empty, unreadable or incomplete, and the missing sheets."""
+    read = Landing(Folder(spark, args.landing)).read
+    files = map(read, ["survey_archives", "account_books", "crosswalk_books"])
+    audited = audit_files(*files, Folder(spark, args.output), read_settings(args))
+    return audited.where("status != 'ok'")
 
 
 def job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the five jobs that write a hand-off table."""
     landing, (write, inputs) = Landing(Folder(spark, args.landing)), full_run.STAGES[args.name]
-    return write(*map(landing.read, inputs), Folder(spark, args.output), _settings(args))
+    return write(*map(landing.read, inputs), Folder(spark, args.output), read_settings(args))
 
 
 def combine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Combine the five hand-off tables into the monthly costs."""
     inputs, output = Folder(spark, args.inputs), Folder(spark, args.output)
-    return handoff.monthly_costs(inputs, output, _settings(args))
+    return handoff.monthly_costs(inputs, output, read_settings(args))
 
 
 def cost(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cost one occupation from the decoded input tables."""
-    return full_run.from_tables(spark, args.tables, args.output, _settings(args))
+    return full_run.from_tables(spark, args.tables, args.output, read_settings(args))
 
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cost every occupation and write the table as currency text."""
     output = Folder(spark, args.output) / "published_costs"
-    exports.publish_costs(CostModel(spark, args.tables, _settings(args)).occupation_costs, output)
+    model = CostModel(spark, args.tables, read_settings(args))
+    exports.publish_costs(model.occupation_costs, output)
     return exports.read_published_costs(output)
 
 
@@ -77,7 +87,8 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 def decode(spark: SparkSession, args: Namespace) -> None:
     """Decode raw files into new input tables, on which every query can then be run."""
-    decode_deliveries(Landing(Folder(spark, args.landing)).read, Folder(spark, args.tables))
+    landing = Landing(Folder(spark, args.landing))
+    decode_deliveries(landing.read, Folder(spark, args.tables), read_settings(args))
 
 
 def ingest_archives(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -89,17 +100,19 @@ def ingest_archives(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def upsert_estimates(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a delivery of survey rows into the table of current estimates."""
-    store = EstimateStore(Folder(spark, args.output), args.area_buckets)
+    store = EstimateStore(Folder(spark, args.output))
     store.upsert(CostModel(spark, args.tables).accepted_rows)
     return store.read()
 
 
 def refresh_costs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the stored cost table, or recompute the years that have new releases."""
-    model = CostModel(spark, args.tables, _settings(args))
+    model = CostModel(spark, args.tables, read_settings(args))
     store, rows = CostStore(Folder(spark, args.output), model.factors), model.accepted_rows
     if args.since:
-        store.refresh(rows, arrived=rows.where(rows.released_at >= args.since))
+        if not store.is_built():
+            store.build(rows.where(rows.released_at < args.since))
+        store.refresh(rows.where(rows.released_at >= args.since))
     else:
         store.build(rows)
     return store.read()
@@ -107,7 +120,7 @@ def refresh_costs(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current as files are added to its input table."""
-    model = CostModel(spark, args.tables, _settings(args))
+    model = CostModel(spark, args.tables, read_settings(args))
     chosen = _STREAMS[args.name](Folder(spark, args.output), model)
     return running.run(chosen, model.tables, args.every)
 
@@ -133,34 +146,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=40)
 
 
-def _settings(args: Namespace) -> CostSettings:
-    return replace(
-        FULL_COVERAGE if args.full_coverage else DEFAULTS,
-        target=args.target,
-        excluded_sectors=tuple(args.exclude_sectors),
-        benchmark=args.benchmark,
-        wage_series=args.wage_series,
-        benefit_series=args.benefit_series,
-        periods_per_year=args.periods_per_year,
-    )
-
-
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _add_settings(parser: ArgumentParser) -> None:
-    option = parser.add_argument_group("settings").add_argument
-    option("--target", default=DEFAULTS.target, help="occupation code (%(default)s)")
-    option("--exclude-sectors", nargs="*", default=DEFAULTS.excluded_sectors, metavar="NAICS")
-    option("--benchmark", default=DEFAULTS.benchmark, help="industry key (%(default)s)")
-    option("--wage-series", default=DEFAULTS.wage_series, metavar="ID")
-    option("--benefit-series", default=DEFAULTS.benefit_series, metavar="ID")
-    option("--periods-per-year", type=int, default=DEFAULTS.periods_per_year, metavar="N")
-    option("--full-coverage", action="store_true", help="close the by-industry method's gaps")
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="personmonth", description="The full cost of a person-month.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
@@ -175,7 +165,7 @@ def _parser() -> ArgumentParser:
         for folder in folders:
             subparser.add_argument(f"--{folder}", required=True, help=_FOLDER_HELP[folder])
         if settings:
-            _add_settings(subparser)
+            add_settings(subparser)
         return subparser.add_argument
 
     option = add(query, "tables", settings=False)
@@ -185,7 +175,8 @@ def _parser() -> ArgumentParser:
 
     add(cost, "tables", "output")
     add(publish, "tables", "output")
-    add(decode, "landing", "tables", settings=False)
+    add(audit, "landing", "output")
+    add(decode, "landing", "tables")
     add(restore, "tables", "landing", settings=False)
 
     option = add(run, "landing", "output")
@@ -196,9 +187,7 @@ def _parser() -> ArgumentParser:
 
     add(combine, "inputs", "output")
     add(ingest_archives, "landing", "output", settings=False)
-
-    option = add(upsert_estimates, "tables", "output", settings=False)
-    option("--area-buckets", type=int, default=1, help="slices per year; fixed once chosen")
+    add(upsert_estimates, "tables", "output", settings=False)
 
     option = add(refresh_costs, "tables", "output")
     option("--since", type=_instant, help="ISO time of the first new release, UTC by default")

@@ -53,10 +53,15 @@ def _parse(text: str, pattern: str, data_type: str) -> str:
 
 def strict_cast(value: str, data_type: str) -> str:
     """A cast that fails the job on a value it cannot convert, with ANSI mode on or off."""
-    complaint = f"raise_error(concat('cannot read as {data_type}: ', string({value})))"
+    complaint = f"raise_error({cast_complaint(value, data_type)})"
     return f"if({value} IS NULL, NULL, coalesce(try_cast({value} AS {data_type}), {complaint}))"
 
 
+def cast_complaint(value: str, data_type: str) -> str:
+    """The message for a value that cannot be converted; null for a null."""
+    return f"concat('cannot read as {data_type}: ', string({value}))"
+
+
 def floor_at_zero(value: str) -> str:
     """Negative values become 0. Null stays null, which ``greatest`` would turn into 0."""
     return f"if({value} < 0, 0, {value})"

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from personmonth.functions.sql import named
-from personmonth.jobs.ingest import BOOK_KEYS, MEMBER_KEYS, crosswalk_rows, keep_readable
+from personmonth.jobs.ingest import (
+    BOOK_KEYS,
+    MEMBER_KEYS,
+    crosswalk_rows,
+    keep_readable,
+    missing_crosswalks,
+)
 from personmonth.jobs.landing import ANSWER_INPUTS
+from personmonth.jobs.outputs import quarantine
 from personmonth.operators.ranking import number_in_order
 from personmonth.operators.staging import concurrently
 from personmonth.schemas import INPUT_TABLES
@@ -45,6 +52,7 @@ def decode_deliveries(
     def crosswalks() -> None:
         ranges = workbooks.read_ranges(read("crosswalk_books"), ["path"], settings.crosswalks)
         readable = keep_readable(ranges, ["path"], tables, "crosswalk_books")
+        quarantine(tables, crosswalk_sheets=missing_crosswalks(readable, settings.crosswalks))
         links = crosswalk_rows(readable, settings.crosswalks)
         for name in ("new", "old"):
             store(f"crosswalk_{name}", links.where(f"crosswalk = '{name}'"))

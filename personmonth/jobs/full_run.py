@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from personmonth.jobs import handoff
+from personmonth.jobs.ingest import quarantine_survey_rows
 from personmonth.jobs.landing import Landing
 from personmonth.jobs.outputs import read_handoff, write_handoff
 from personmonth.model import CostModel
@@ -35,8 +36,9 @@ def from_raw_files(
     """Run all six jobs on a :class:`Landing` folder and return the costs by year.
 
     With ``resume``, a job is skipped if its table carries a completion mark for the same settings
-    and the same number and size of input files. The mark is written after all of a job's output
-    and goes away when the table is rewritten, so a half-written table never has one.
+    and the same path, length and modification time of every input file. The mark is written after
+    all of a job's output and goes away when the table is rewritten, so a half-written table never
+    has one.
     """
     landing, output = Landing(Folder(spark, landing_dir)), Folder(spark, output_dir)
 
@@ -48,8 +50,7 @@ def from_raw_files(
 
     def run_stage(table: str) -> None:
         job, names = STAGES[table]
-        sources = [landing.folder / name for name in names]
-        inputs = [(source.uri, source.usage()) for source in sources]
+        inputs = [landing.fingerprints(name) for name in names]
         run_once(table, inputs, lambda: job(*map(landing.read, names), output, settings))
 
     concurrently(spark, *(partial(run_stage, table) for table in STAGES))
@@ -60,16 +61,34 @@ def from_raw_files(
 
 
 def from_tables(
-    spark: SparkSession, tables_dir: str, output_dir: str, settings: CostSettings = DEFAULTS
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str,
+    settings: CostSettings = DEFAULTS,
+    with_quarantine: bool = True,
 ) -> DataFrame:
-    """Write the five hand-off tables from already decoded inputs, and combine them."""
+    """Write the five hand-off tables from already decoded inputs, and combine them.
+
+    The quarantine takes a look at every survey row and answer. Without it, only those that bear on
+    the target, the benchmark and the two series are cleaned and parsed.
+    """
     model, output = CostModel(spark, tables_dir, settings), Folder(spark, output_dir)
-    concurrently(
-        spark,
+    jobs = [
         lambda: write_handoff(output, "occupation_wages", model.target_wages, sort=True),
         lambda: write_handoff(output, "compensation_factors", model.compensation_factors),
-        lambda: write_handoff(output, "benefits_multiplier", model.benefits_multiplier),
-        lambda: write_handoff(output, "use_table_ratios", model.benchmark_ratios),
-        lambda: write_handoff(output, "klems_ratios", model.klems_ratios),
-    )
+    ]
+    if with_quarantine:
+        jobs += [
+            lambda: quarantine_survey_rows(model.selected_rows, output),
+            lambda: handoff.benefits_multiplier(model.raw("series_responses"), output, settings),
+            lambda: handoff.use_table_ratios(model.raw("use_responses"), output, settings),
+            lambda: handoff.klems_ratios(model.raw("klems_responses"), output, settings),
+        ]
+    else:
+        jobs += [
+            lambda: write_handoff(output, "benefits_multiplier", model.benefits_multiplier),
+            lambda: write_handoff(output, "use_table_ratios", model.benchmark_ratios),
+            lambda: write_handoff(output, "klems_ratios", model.klems_ratios),
+        ]
+    concurrently(spark, *jobs)
     return handoff.monthly_costs(output, output, settings)

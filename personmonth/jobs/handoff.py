@@ -7,7 +7,7 @@ read back from the files.
 from pyspark.sql import DataFrame
 
 from personmonth.functions.sql import is_in, literal
-from personmonth.jobs.ingest import BOOK_KEYS, MEMBER_KEYS, crosswalk_rows
+from personmonth.jobs.ingest import BOOK_KEYS, MEMBER_KEYS, crosswalk_rows, missing_crosswalks
 from personmonth.jobs.outputs import read_handoff, write_handoff
 from personmonth.operators.joins import keep_matching
 from personmonth.operators.staging import concurrently, materialize, stage
@@ -35,28 +35,45 @@ def occupation_wages(
     output: Folder,
     settings: CostSettings = DEFAULTS,
 ) -> DataFrame:
-    """The target's employment and mean wage by year and sector, from zipped survey workbooks."""
+    """The target's employment and mean wage by year and sector, from the survey's workbooks."""
+    panel, sets, rejects = _decode_survey(survey_archives, crosswalk_books, settings)
+    codes = sets.where(f"target = {literal(settings.target)}")
+    wages = occupations.pooled_wages(keep_matching(panel, codes, "occ_code"))
+    return write_handoff(output, "occupation_wages", wages, sort=True, **rejects)
+
+
+def all_occupation_wages(
+    survey_archives: DataFrame,
+    crosswalk_books: DataFrame,
+    output: Folder,
+    settings: CostSettings = DEFAULTS,
+) -> DataFrame:
+    """As :func:`occupation_wages`, for every target."""
+    panel, sets, rejects = _decode_survey(survey_archives, crosswalk_books, settings)
+    return write_handoff(output, "all_occupation_wages", occupations.wages(panel, sets), **rejects)
+
+
+def _decode_survey(
+    survey_archives: DataFrame, crosswalk_books: DataFrame, settings: CostSettings
+) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """The survey panel, the code sets, and the tables of rejects by name."""
     sheets, ranges = concurrently(
-        output.spark,
+        survey_archives.sparkSession,
         lambda: stage(read_survey_sheets(survey_archives)),
         lambda: materialize(workbooks.read_ranges(crosswalk_books, ["path"], settings.crosswalks)),
     )
     crosswalks = crosswalk_rows(ranges, settings.crosswalks)
-    links = occupations.code_links(
-        crosswalks.where(f"crosswalk = 'new' AND oes19 = {literal(settings.target)}"),
-        crosswalks.where("crosswalk = 'old'"),
-    )
+    new, old = (crosswalks.where(f"crosswalk = '{name}'") for name in ("new", "old"))
+    links = occupations.code_links(new, old)
     raw = workbooks.readable(sheets)
+    rejects = {
+        "survey_files": workbooks.unreadable(sheets, MEMBER_KEYS),
+        "survey_sheet_rows": survey.rejected_rows(raw),
+        "crosswalk_books": workbooks.unreadable(ranges, ["path"]),
+        "crosswalk_sheets": missing_crosswalks(ranges, settings.crosswalks),
+    }
     panel = survey.panel(survey.accepted_rows(raw), settings.excluded_sectors)
-    return write_handoff(
-        output,
-        "occupation_wages",
-        occupations.pooled_wages(keep_matching(panel, occupations.code_sets(links), "occ_code")),
-        sort=True,
-        survey_files=workbooks.unreadable(sheets, MEMBER_KEYS),
-        survey_sheet_rows=survey.rejected_rows(raw),
-        crosswalk_books=workbooks.unreadable(ranges, ["path"]),
-    )
+    return panel, occupations.code_sets(links), rejects
 
 
 def compensation_factors(

@@ -1,10 +1,11 @@
 """Stored tables that take in new deliveries without being rebuilt. Every job can be run twice."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from personmonth.functions.sql import is_in, named
+from personmonth.functions.sql import named
 from personmonth.jobs.ingest import MEMBER_KEYS, flatten_measures
 from personmonth.jobs.outputs import QUARANTINE
 from personmonth.model import CostFactors
@@ -14,6 +15,7 @@ from personmonth.operators.staging import concurrently, materialize, stage
 from personmonth.plans import estimates, occupations, survey
 from personmonth.sources import workbooks
 from personmonth.sources.archives import UNREADABLE_ARCHIVE, read_survey_sheets
+from personmonth.sources.keyed_table import KeyedTable
 from personmonth.sources.sliced_table import SlicedTable
 from personmonth.sources.storage import Folder
 
@@ -24,24 +26,17 @@ _EARLIEST = ("min(archive_id)", "unix_micros(min(fetched_at))")
 
 @dataclass(frozen=True)
 class EstimateStore:
-    """The latest release of every survey estimate.
-
-    A survey file covers one area and year. With ``area_buckets`` above 1, which must then stay the
-    same for the life of the store, a revision rewrites only that share of its year.
-    """
+    """The latest release of every survey estimate. A revision writes little more than its rows."""
 
     folder: Folder
-    area_buckets: int = 1
 
-    @property
-    def _table(self) -> SlicedTable:
-        slice_by = f"year * {self.area_buckets} + pmod(xxhash64(area_id), {self.area_buckets})"
-        return SlicedTable(self.folder, estimates.SCHEMA, slice_by)
+    @cached_property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.folder, estimates.SCHEMA, estimates.KEY, estimates.NEWEST_FIRST)
 
     def upsert(self, accepted_rows: DataFrame) -> None:
         """Merge a delivery of accepted survey rows. An older release never replaces a newer."""
-        rows = estimates.candidates(accepted_rows)
-        self._table.merge(rows, estimates.KEY, estimates.NEWEST_FIRST)
+        self._table.merge(estimates.candidates(accepted_rows))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -49,33 +44,47 @@ class EstimateStore:
 
 @dataclass(frozen=True)
 class CostStore:
-    """Both costs of every occupation, stored by year. ``refreshed`` marks recomputed years."""
+    """Both costs of every occupation, stored by year. ``refreshed`` marks recomputed years.
+
+    The survey panel is stored by year beside them, so a refresh reads only the years it touches.
+    """
 
     folder: Folder
     factors: CostFactors
 
-    @property
-    def _table(self) -> SlicedTable:
-        return SlicedTable(self.folder, f"{COST_SCHEMA}, refreshed boolean")
+    @cached_property
+    def _costs(self) -> SlicedTable:
+        return SlicedTable(self.folder / "costs", f"{COST_SCHEMA}, refreshed boolean")
+
+    @cached_property
+    def _panel(self) -> SlicedTable:
+        return SlicedTable(self.folder / "survey_panel", survey.PANEL_SCHEMA)
+
+    def is_built(self) -> bool:
+        return self._costs.exists()
 
     def build(self, accepted_rows: DataFrame) -> None:
         """Cost all years from scratch."""
-        self._write(accepted_rows, self._table.slices(), refreshed=False)
-
-    def refresh(self, accepted_rows: DataFrame, arrived: DataFrame) -> list[int]:
-        """Recompute the years that ``arrived`` rows touch from all accepted rows, and list them."""
-        years = self._table.slices_of(arrived)
-        if years:
-            self._write(accepted_rows.where(is_in("year", years)), years, refreshed=True)
+        self._panel.replace(self._panel_of(accepted_rows), self._panel.slices())
+        self._cost(self._panel.read(), self._costs.slices(), refreshed=False)
+
+    def refresh(self, arrived: DataFrame) -> list[int]:
+        """Take in further accepted rows, recompute the years that they touch, and list those."""
+        arrived = stage(arrived.select(*survey.PANEL_COLUMNS))
+        if years := self._panel.slices_of(arrived):
+            self._panel.replace(self._panel_of(self._panel.read(years).union(arrived)), years)
+            self._cost(self._panel.read(years), years, refreshed=True)
         return years
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._costs.read()
+
+    def _panel_of(self, rows: DataFrame) -> DataFrame:
+        return survey.panel(rows, self.factors.settings.excluded_sectors)
 
-    def _write(self, accepted_rows: DataFrame, years: list[int], refreshed: bool) -> None:
-        panel = survey.panel(accepted_rows, self.factors.settings.excluded_sectors)
+    def _cost(self, panel: DataFrame, years: list[int], refreshed: bool) -> None:
         costs = self.factors.apply(occupations.code_totals(panel))
-        self._table.replace(costs.selectExpr("*", f"{refreshed} AS refreshed"), years)
+        self._costs.replace(costs.selectExpr("*", f"{refreshed} AS refreshed"), years)
 
 
 @dataclass(frozen=True)
@@ -151,7 +160,7 @@ class ArchiveStore:
         sheets = stage(read_survey_sheets(with_content(originals)))
 
         def store(table: SlicedTable, rows: DataFrame) -> None:
-            table.replace(rows.selectExpr("*", f"{run_no} AS run_no"), [run_no])
+            table.put(run_no, rows.selectExpr("*", f"{run_no} AS run_no"))
 
         concurrently(
             self.folder.spark,

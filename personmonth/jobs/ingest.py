@@ -1,11 +1,12 @@
 """Jobs that decode raw deliveries once, keep their rows and quarantine what is unreadable."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from personmonth.functions.sql import is_in
 from personmonth.jobs.outputs import QUARANTINE, quarantine
+from personmonth.operators.columns import conform, misfit
 from personmonth.operators.staging import materialize, stage
 from personmonth.plans import quality, survey
 from personmonth.settings import CROSSWALK_RANGES, SheetRange
@@ -43,10 +44,15 @@ def archive_sheet_rows(survey_archives: DataFrame, output: Folder) -> DataFrame:
 
 def flatten_measures(sheet_rows: DataFrame) -> DataFrame:
     """Sheet rows with each measure's cell as a ``_number`` and a ``_text`` column."""
-    halves = [f"{m}.{kind} AS {m}_{kind}" for m in survey.MEASURES for kind in ("number", "text")]
+    halves = cell_halves(survey.MEASURES)
     return sheet_rows.selectExpr("*", *halves).drop("path", "fetched_at", *survey.MEASURES)
 
 
+def cell_halves(cells: Iterable[str]) -> list[str]:
+    """SQL for a ``_number`` and a ``_text`` column of each of these columns of cells."""
+    return [f"{cell}.{kind} AS {cell}_{kind}" for cell in cells for kind in ("number", "text")]
+
+
 def workbook_cells(books: DataFrame, output: Folder) -> DataFrame:
     """Every cell with a value in every readable workbook."""
     cells = workbooks.read_cells(books, BOOK_KEYS)
@@ -63,6 +69,29 @@ def crosswalk_rows(
     return rows.where(f"coalesce({', '.join(columns)}) IS NOT NULL")
 
 
+def missing_crosswalks(
+    decoded_ranges: DataFrame, ranges: Mapping[str, SheetRange] = CROSSWALK_RANGES
+) -> DataFrame:
+    """The ``sheet`` of each crosswalk that no workbook has a row of, with a ``reason``."""
+    links = crosswalk_rows(decoded_ranges, ranges).withColumnRenamed("crosswalk", "range_name")
+    return workbooks.absent_sheets(links, ranges)
+
+
+def range_cells(books: DataFrame, ranges: Mapping[str, SheetRange], output: Folder) -> DataFrame:
+    """The cells of ranges under their headers. Unreadable books and absent sheets are reported."""
+    decoded = workbooks.read_range_cells(books, ["path"], ranges)
+    cells = keep_readable(decoded, ["path"], output, "workbooks")
+    quarantine(output, sheets=workbooks.absent_sheets(cells, ranges))
+    return cells
+
+
+def keep_conforming(rows: DataFrame, schema: str, output: Folder, name: str) -> DataFrame:
+    """The rows that fit a schema, in its types. The others are quarantined as they are."""
+    checked = rows.selectExpr("*", f"{misfit(rows, schema)} AS reason")
+    quarantine(output, **{name: checked.where("reason IS NOT NULL")})
+    return conform(checked.where("reason IS NULL"), schema)
+
+
 def quarantine_survey_rows(selected: DataFrame, output: Folder) -> DataFrame:
     """Store each survey row that breaks the schema, with its raw cells, and return the table."""
     rejects = survey.rejected_rows(selected).dropDuplicates(["row_id"])

@@ -11,7 +11,12 @@ from personmonth.operators.staging import concurrently
 from personmonth.schemas import CODE_LISTING, INDUSTRY_LIST
 from personmonth.sources.answers import read_answer_documents, read_answer_log, write_answer_log
 from personmonth.sources.csv_tables import read_csv, write_csv
-from personmonth.sources.files import read_deliveries, write_deliveries
+from personmonth.sources.files import (
+    fingerprint,
+    read_deliveries,
+    read_survey_files,
+    write_deliveries,
+)
 from personmonth.sources.storage import Folder
 from personmonth.sources.tables import read_table
 
@@ -24,6 +29,9 @@ FILE_INPUTS = {
 ANSWER_INPUTS = ("series_responses", "use_responses", "klems_responses")
 RAW_INPUTS = (*FILE_INPUTS, "industry_list", *ANSWER_INPUTS)
 
+# Survey files that are already unpacked lie here, beside the archives or in place of them.
+SURVEY_FOLDERS = "survey_folders"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -39,10 +47,18 @@ class Landing:
     def read(self, name: str) -> DataFrame:
         """One input, with the columns of the input table of the same name."""
         source = self.folder / name
+        if name == "survey_archives" and (self.folder / SURVEY_FOLDERS).exists():
+            return _with_unpacked(source, self.folder / SURVEY_FOLDERS)
         if name in FILE_INPUTS:
             return read_deliveries(source, FILE_INPUTS[name])
         return _read_answers(source) if name in ANSWER_INPUTS else _read_industry_list(source)
 
+    def fingerprints(self, name: str) -> dict[str, tuple]:
+        """A value that changes whenever a file of one input does."""
+        names = (name, SURVEY_FOLDERS) if name == "survey_archives" else (name,)
+        sources = [self.folder / part for part in names]
+        return {source.uri: fingerprint(source) for source in sources if source.exists()}
+
     def restore(self, tables: Folder, names: Iterable[str] = RAW_INPUTS) -> "Landing":
         """Fill the folder from the tables in which deliveries are archived, byte for byte."""
         concurrently(tables.spark, *(partial(self._restore, tables, name) for name in names))
@@ -59,6 +75,13 @@ class Landing:
             write_csv(rows, target / "lines")
 
 
+def _with_unpacked(archives: Folder, folders: Folder) -> DataFrame:
+    loose = read_survey_files(folders)
+    if not archives.exists():
+        return loose
+    return read_deliveries(archives, "archive_id").unionByName(loose, allowMissingColumns=True)
+
+
 def _read_answers(source: Folder) -> DataFrame:
     log, documents = source / "log", source / "documents"
     if not documents.exists():

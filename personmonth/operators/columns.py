@@ -5,9 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
-from personmonth.functions.numbers import is_whole, strict_cast
+from personmonth.functions.numbers import cast_complaint, is_whole
 from personmonth.functions.sql import identifier, literal, named
 
 
@@ -44,19 +44,29 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     """
     columns = {}
     for field in StructType.fromDDL(schema):
-        source = identifier(field.name)
-        value = strict_cast(source, field.dataType.simpleString())
-        from_fraction = isinstance(rows.schema[field.name].dataType, FractionalType)
-        if from_fraction and isinstance(field.dataType, IntegralType):
-            value = _fail_if(f"NOT {is_whole(source)}", f"{field.name} is not whole", value)
-        if not field.nullable:
-            value = _fail_if(f"{source} IS NULL", f"{field.name} is null", value)
-        columns[field.name] = value
+        fault, value = _fault(rows, field), _converted(field)
+        columns[field.name] = f"if({fault} IS NULL, {value}, raise_error({fault}))"
     return rows.select(*named(**columns))
 
 
-def _fail_if(condition: str, message: str, otherwise: str) -> str:
-    return f"if({condition}, raise_error({literal(message)}), {otherwise})"
+def misfit(rows: DataFrame, schema: str) -> str:
+    """SQL for why :func:`conform` would fail on a row; null for a row that fits."""
+    return f"coalesce({', '.join(_fault(rows, field) for field in StructType.fromDDL(schema))})"
+
+
+def _converted(field: StructField) -> str:
+    return f"try_cast({identifier(field.name)} AS {field.dataType.simpleString()})"
+
+
+def _fault(rows: DataFrame, field: StructField) -> str:
+    source, faults = identifier(field.name), {}
+    if not field.nullable:
+        faults[f"{source} IS NULL"] = literal(f"{field.name} is null")
+    from_fraction = isinstance(rows.schema[field.name].dataType, FractionalType)
+    if from_fraction and isinstance(field.dataType, IntegralType):
+        faults[f"NOT {is_whole(source)}"] = literal(f"{field.name} is not whole")
+    faults[f"{_converted(field)} IS NULL"] = cast_complaint(source, field.dataType.simpleString())
+    return f"CASE {' '.join(f'WHEN {test} THEN {text}' for test, text in faults.items())} END"
 
 
 def drop_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from personmonth.functions.sql import identifier
+from personmonth.functions.sql import identifier, named
 from personmonth.operators.staging import materialize
 
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
@@ -38,9 +38,10 @@ def _ranked(rows: DataFrame, ranking: str, keys: Sequence[str], order: str) -> D
     return rows.selectExpr("*", f"{ranking} OVER ({window}) AS position")
 
 
-def most_frequent(rows: DataFrame, column: str, k: int) -> DataFrame:
+def most_frequent(rows: DataFrame, column: str, k: int, weight: str = "1") -> DataFrame:
     """The ``k`` commonest non-null values with ``position`` and ``count``; ties go by value."""
-    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
+    known = rows.where(f"{column} IS NOT NULL")
+    counts = known.groupBy(column).agg(*named(count=f"sum({weight})"))
     top = counts.orderBy(F.desc("count"), column).limit(k)
     return (
         top.selectExpr(f"sort_array(collect_list(struct(-count, {column}, count))) AS entries")

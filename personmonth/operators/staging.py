@@ -1,6 +1,5 @@
 """Keeping intermediate results where the loss of an executor cannot take them away."""
 
-import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,25 +7,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from personmonth.session import shared_folder
 from personmonth.sources.storage import Folder
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="personmonth-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
-
-
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder inside the shared one, which lasts until the application ends."""
     return Folder(spark, shared_folder(spark)).temporary_child()

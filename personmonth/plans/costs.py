@@ -19,6 +19,15 @@ from personmonth.settings import DEFAULTS, CostSettings
 BENCHMARK_MARKUP = "(1 + ti_coe + gos_coe + top_coe)"
 SECTOR_MARKUP = f"(1 + gos_coe + enepsi_coe + {floor_at_zero('top_coe')})"
 
+# From the aggregate method's cost per dollar of wages to a sector's own, one factor at a time.
+BRIDGE_STEPS = {
+    "after_coverage": "salary_to_total_compensation * (1 + ti_coe + shared_gos + shared_top)",
+    "after_benefits": "l_w * (1 + ti_coe + shared_gos + shared_top)",
+    "after_surplus": "l_w * (1 + ti_coe + gos_coe + shared_top)",
+    "after_taxes": f"l_w * (1 + ti_coe + gos_coe + {floor_at_zero('top_coe')})",
+    "after_inputs": f"l_w * {SECTOR_MARKUP}",
+}
+
 _SECTOR = ["year", "naics"]
 _MEAN_WAGE = {"mean_wage": weighted_mean("a_mean", "tot_emp")}
 
@@ -51,6 +60,11 @@ def aggregate_cost(settings: CostSettings, wage: str = "mean_wage", markup: str
     return f"{wage} * multiplier * {markup} / {settings.periods_per_year}"
 
 
+def counted_employment(settings: CostSettings) -> str:
+    """The by-industry method's denominator, over wages that carry their sector's factors."""
+    return f"sum(tot_emp * {'n_costed' if settings.denominator == 'costed' else 'n_matches'})"
+
+
 def aggregate_costs(
     wages: DataFrame, yearly: DataFrame, settings: CostSettings = DEFAULTS
 ) -> DataFrame:
@@ -110,6 +124,40 @@ def sector_breakdown(
     )
 
 
+def method_bridge(
+    wages: DataFrame,
+    multipliers: DataFrame,
+    benchmark_ratios: DataFrame,
+    compensation_factors: DataFrame,
+    klems_ratios: DataFrame,
+    settings: CostSettings = DEFAULTS,
+) -> DataFrame:
+    """Both unrounded costs, where known, with the :data:`BRIDGE_STEPS` from one to the other.
+
+    Each step is a mean over the workers of the costed sectors, so the first shows the effect of
+    leaving out the rest. All come from one pass over the wages.
+    """
+    shared = benchmark_ratios.withColumnsRenamed({"gos_coe": "shared_gos", "top_coe": "shared_top"})
+    yearly = multipliers.join(shared, "year")
+    matches = compensation_factors.join(klems_ratios, _SECTOR).join(yearly, "year")
+    per_wage = {step: f"sum({factor})" for step, factor in BRIDGE_STEPS.items()}
+    steps = matches.groupBy(*_SECTOR).agg(*named(**per_wage))
+    sectors = sector_factors(compensation_factors, klems_ratios).join(steps, _SECTOR, "left")
+    workers = f"sum(tot_emp * n_costed) * {settings.periods_per_year}D"
+    means = {step: f"try_divide(sum(tot_emp * a_mean * {step}), {workers})" for step in per_wage}
+    return (
+        _sum_over_sectors(wages, sectors, settings, **means)
+        .join(yearly_factors(multipliers, benchmark_ratios), "year")
+        .select(
+            *_keys(wages),
+            *named(cost_aggregate=aggregate_cost(settings)),
+            *BRIDGE_STEPS,
+            "cost_by_industry",
+        )
+        .where("cost_aggregate IS NOT NULL AND cost_by_industry IS NOT NULL")
+    )
+
+
 def coverage(wages: DataFrame, sectors: DataFrame) -> DataFrame:
     """How many workers the by-industry method drops, counts at no cost, or costs."""
     shares = named(
@@ -133,8 +181,7 @@ def _keys(wages: DataFrame) -> list[str]:
 def _sum_over_sectors(
     wages: DataFrame, sectors: DataFrame, settings: CostSettings, **more: str
 ) -> DataFrame:
-    counted = "n_costed" if settings.denominator == "costed" else "n_matches"
-    employment = f"sum(tot_emp * {counted})"
+    employment = counted_employment(settings)
     yearly_cost = strict_sum("tot_emp * a_mean * cost_per_wage", where="n_costed > 0")
     totals = named(
         employment=employment,

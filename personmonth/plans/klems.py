@@ -17,6 +17,7 @@ from personmonth.plans.deliveries import ANSWER, accepted, newest
 from personmonth.sources.answers import (
     KLEMS_RECORDS,
     answer_records,
+    counted_once,
     distinct_answers,
     only_records,
 )
@@ -68,6 +69,12 @@ def records(responses: DataFrame) -> DataFrame:
     return only_records(typed_lines(distinct_answers(responses)))
 
 
+def label_counts(responses: DataFrame) -> DataFrame:
+    """The ``count`` of records under each ``label`` in each sound answer."""
+    counts = only_records(typed_lines(responses)).groupBy("response_id", "label").count()
+    return counted_once(counts, "count", responses)
+
+
 def deliveries(responses: DataFrame) -> DataFrame:
     """A row per answer, year and industry with a column per component; an absent one is null."""
     lines = typed_lines(responses).withColumnRenamed("industry", "naics")

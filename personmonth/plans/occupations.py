@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from personmonth.functions.sql import named
 from personmonth.operators.columns import drop_missing
 from personmonth.operators.components import connected_components
+from personmonth.operators.joins import as_lookup
 from personmonth.operators.reshape import unpivot, values_across
 from personmonth.operators.staging import materialize
 from personmonth.plans.survey import MEASURES
@@ -31,13 +32,13 @@ def code_sets(links: DataFrame) -> DataFrame:
     return values_across(links, VINTAGES, "occ_code", keys=["target"])
 
 
-def code_totals(panel: DataFrame) -> DataFrame:
+def code_totals(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Employment and wage bill by code, year and sector, over the rows that have both measures.
 
     Summing before codes are matched to targets keeps a dominant occupation out of that join.
     """
     totals = named(tot_emp="sum(tot_emp)", wage_bill="sum(wage_bill)")
-    return _with_wage_bill(panel).groupBy("occ_code", "year", "naics").agg(*totals)
+    return _with_wage_bill(panel).groupBy(*by, "occ_code", "year", "naics").agg(*totals)
 
 
 def wages_from_totals(totals: DataFrame, sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -106,4 +107,5 @@ def families(sets: DataFrame) -> DataFrame:
         .selectExpr("occ_code", "is_target", "coalesce(component, occ_code) AS family")
     )
     sizes = codes.groupBy("family").agg(*named(n_codes="count(*)", n_targets="count_if(is_target)"))
-    return codes.join(sizes, "family").select("occ_code", "family", "n_codes", "n_targets")
+    sized = codes.join(as_lookup(sizes), "family")
+    return sized.select("occ_code", "family", "n_codes", "n_targets")

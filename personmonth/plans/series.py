@@ -9,20 +9,21 @@ from personmonth.operators.columns import drop_missing
 from personmonth.operators.reshape import unpivot
 from personmonth.plans.deliveries import ANSWER, newest
 from personmonth.settings import DEFAULTS
-from personmonth.sources.answers import SERIES, answer_records, distinct_answers
+from personmonth.sources.answers import SERIES, answer_records, counted_once, distinct_answers
 
 KEY = ("series_id", "year")
 
 # A series id is one of these prefixes followed by the id of a group of workers.
 WAGE_PREFIX = "CMU202"
 BENEFIT_PREFIX = "CMU203"
+WORKER_GROUP = f"substr(series_id, {len(WAGE_PREFIX) + 1})"
 
 _QUARTERS = {f"quarter_{number}": number for number in range(1, 5)}
 
 
 def _typed(responses: DataFrame) -> DataFrame:
     return (
-        answer_records(distinct_answers(responses), SERIES)
+        answer_records(responses, SERIES)
         .selectExpr(
             *ANSWER,
             "record_no AS series_no",
@@ -46,13 +47,14 @@ def _typed(responses: DataFrame) -> DataFrame:
 
 def observations(responses: DataFrame) -> DataFrame:
     """The typed observations of all sound answers, restated ones included."""
-    return _typed(responses).where("observation_no IS NOT NULL").drop("outcome")
+    return _typed(distinct_answers(responses)).where("observation_no IS NOT NULL").drop("outcome")
 
 
 def deliveries(responses: DataFrame) -> DataFrame:
     """A row per answer, series and year, with the mean of the year and of each quarter.
 
-    The year's mean takes in every period, the service's own annual average too.
+    The year's mean takes in every period, the service's own annual average too. Copies of an answer
+    change no mean, so each is reduced where it is read.
     """
     quarters = {name: f"avg(if(period = 'Q0{n}', value, NULL))" for name, n in _QUARTERS.items()}
     summary = named(
@@ -61,7 +63,8 @@ def deliveries(responses: DataFrame) -> DataFrame:
         problem="if(bool_or(value IS NULL), 'missing_value', NULL)",
         **quarters,
     )
-    return _typed(responses).groupBy(*ANSWER, *KEY).agg(*summary)
+    summed = _typed(responses).groupBy(*ANSWER, *KEY).agg(*summary)
+    return counted_once(summed, "n_observations", responses)
 
 
 def current(responses: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def benefits_multiplier(
 def all_benefits_multipliers(means: DataFrame) -> DataFrame:
     """As :func:`benefits_multiplier`, for every ``worker_group`` that has a pair of series."""
     return _multipliers(
-        means.select("*", *named(worker_group=f"substr(series_id, {len(WAGE_PREFIX) + 1})")),
+        means.select("*", *named(worker_group=WORKER_GROUP)),
         ["worker_group", "year"],
         is_wage=f"startswith(series_id, '{WAGE_PREFIX}')",
         is_benefit=f"startswith(series_id, '{BENEFIT_PREFIX}')",

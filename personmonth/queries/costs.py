@@ -6,8 +6,8 @@ from personmonth.jobs import exports, full_run
 from personmonth.jobs.decode import decode_deliveries
 from personmonth.jobs.landing import Landing
 from personmonth.model import CostModel
-from personmonth.operators.staging import scratch_folder
-from personmonth.plans import cost_analysis, costs, quality, reconciliation
+from personmonth.operators.staging import concurrently, scratch_folder, stage
+from personmonth.plans import cost_analysis, cost_history, costs, quality, reconciliation
 from personmonth.settings import FULL_COVERAGE
 from personmonth.sources.storage import Folder
 from personmonth.sources.tables import write_table
@@ -15,7 +15,8 @@ from personmonth.sources.tables import write_table
 
 def monthly_cost_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main result: the default occupation's monthly cost in each year, by both methods."""
-    return full_run.from_tables(spark, tables_dir, scratch_folder(spark).path)
+    output_dir = scratch_folder(spark).path
+    return full_run.from_tables(spark, tables_dir, output_dir, with_quarantine=False)
 
 
 def monthly_cost_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,6 +105,28 @@ def method_gap_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cost_analysis.method_gaps(CostModel(spark, tables_dir).occupation_costs)
 
 
+def method_gap_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the methods disagree: from one cost to the other by coverage, benefits and overhead."""
+    model = CostModel(spark, tables_dir)
+    factors = concurrently(
+        spark,
+        lambda: stage(model.benefits_multiplier),
+        lambda: stage(model.benchmark_ratios),
+        lambda: stage(model.compensation_factors),
+        lambda: stage(model.klems_ratios),
+    )
+    return costs.method_bridge(model.occupation_wages, *factors)
+
+
+def cost_release_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each occupation's costs as first computable, and after every release that moved them."""
+    model = CostModel(spark, tables_dir)
+    factors = model.factors.stored()
+    return cost_history.release_history(
+        model.accepted_rows, factors.code_sets, factors.yearly, factors.sectors
+    )
+
+
 def cost_growth_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each occupation's costs as an index over time and as year-on-year ratios."""
     return cost_analysis.growth_index(CostModel(spark, tables_dir).occupation_costs)

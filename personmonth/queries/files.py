@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from personmonth.jobs import ingest
+from personmonth.jobs.audit import audit_files
 from personmonth.jobs.landing import Landing
 from personmonth.model import CostModel
 from personmonth.operators.staging import scratch_folder
-from personmonth.settings import CROSSWALK_RANGES
+from personmonth.settings import CROSSWALK_RANGES, HEADED_CROSSWALK_RANGES
 from personmonth.sources.storage import Folder
 from personmonth.sources.workbooks import read_ranges
 
@@ -30,6 +31,20 @@ def crosswalk_sheet_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.crosswalk_rows(read_ranges(books, ["path"], CROSSWALK_RANGES))
 
 
+def headed_sheet_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell of both crosswalks, under the name that its own workbook gives to its column."""
+    books = CostModel(spark, tables_dir).table("crosswalk_books")
+    cells = ingest.range_cells(books, HEADED_CROSSWALK_RANGES, scratch_folder(spark))
+    return cells.withColumnRenamed("range_name", "crosswalk")
+
+
+def landed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which landed files are sound, empty, unreadable or incomplete, and what is missing."""
+    work, inputs = scratch_folder(spark), ["survey_archives", "account_books", "crosswalk_books"]
+    landing = Landing(work / "landing").restore(Folder(spark, tables_dir), inputs)
+    return audit_files(*map(landing.read, inputs), work)
+
+
 def workbook_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cell of every readable accounts workbook."""
     books = CostModel(spark, tables_dir).raw("account_books")

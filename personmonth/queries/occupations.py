@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from personmonth.jobs import handoff
+from personmonth.jobs import handoff, ingest
 from personmonth.jobs.landing import Landing
 from personmonth.model import CostModel
 from personmonth.operators.staging import scratch_folder
 from personmonth.plans import occupations, quality
+from personmonth.sources.files import read_survey_files
 from personmonth.sources.storage import Folder
 
 
@@ -42,3 +43,10 @@ def occupation_wages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work, inputs = scratch_folder(spark), ["survey_archives", "crosswalk_books"]
     landing = Landing(work / "landing").restore(Folder(spark, tables_dir), inputs)
     return handoff.occupation_wages(*map(landing.read, inputs), work)
+
+
+def unpacked_survey_wages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occupation's wages from the loose workbooks of unpacked folders, as a CSV table."""
+    model, work = CostModel(spark, tables_dir), scratch_folder(spark)
+    files = read_survey_files(ingest.unpack_archives(model.raw("survey_archives"), work))
+    return handoff.all_occupation_wages(files, model.table("crosswalk_books"), work)

@@ -33,8 +33,8 @@ def klems_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_klems_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight commonest record labels, which sets cost labels apart from industry names."""
-    records = klems.records(CostModel(spark, tables_dir).raw("klems_responses"))
-    top = most_frequent(records, "label", len(klems.LABELS))
+    counts = klems.label_counts(CostModel(spark, tables_dir).raw("klems_responses"))
+    top = most_frequent(counts, "label", len(klems.LABELS), weight="count")
     return top.withColumnRenamed("count", "n_records")
 
 

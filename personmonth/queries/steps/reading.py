@@ -56,15 +56,17 @@ def unpacked_survey_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bytes of every workbook inside the survey archives."""
     members = extract_members(CostModel(spark, tables_dir).raw("survey_archives"), _WORKBOOK_NAME)
-    return workbooks.readable(members).select("archive_id", "member", "content")
+    sound = ingest.keep_readable(members, ingest.ARCHIVE_KEYS, scratch_folder(spark), "archives")
+    return sound.select("archive_id", "member", "content")
 
 
 def archived_wage_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occupation and wage from the first sheet of every archived workbook that has both."""
     keys = ["archive_id", "member"]
     books = archived_workbooks(spark, tables_dir)
-    rows = workbooks.readable(workbooks.read_first_sheets(books, keys, ["occ_code", "a_mean"]))
-    return rows.select(*keys, "row_no", *named(occ_code="occ_code.text", a_mean="a_mean.number"))
+    sheets = workbooks.read_first_sheets(books, keys, ["occ_code", "a_mean"])
+    rows = ingest.keep_readable(sheets, keys, scratch_folder(spark), "workbooks")
+    return rows.selectExpr(*keys, "row_no", *ingest.cell_halves(["occ_code", "a_mean"]))
 
 
 def first_measure_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,9 +74,9 @@ def first_measure_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = {"label": 1, "y2008": 13, "y2019": 24}
     table = SheetRange(accounts.FIRST_DATA_SHEET, CellRange.parse("B11:Y96"), columns)
     books = CostModel(spark, tables_dir).raw("account_books")
-    rows = workbooks.readable(workbooks.read_ranges(books, ["book_id"], {"measure": table}))
-    values = named(label="label.text", y2008="y2008.number", y2019="y2019.number")
-    return rows.select("book_id", "row_no", *values)
+    ranges = workbooks.read_ranges(books, ["book_id"], {"measure": table})
+    rows = ingest.keep_readable(ranges, ["book_id"], scratch_folder(spark), "account_books")
+    return rows.selectExpr("book_id", "row_no", *ingest.cell_halves(columns))
 
 
 def workbook_sheet_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,4 +94,5 @@ def workbook_sheet_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     books = CostModel(spark, tables_dir).raw("account_books")
     schema = "sheet_index int, sheet string, n_cells bigint"
-    return workbooks.readable(workbooks.decode_files(books, ["book_id"], sizes, schema))
+    decoded = workbooks.decode_files(books, ["book_id"], sizes, schema)
+    return ingest.keep_readable(decoded, ["book_id"], scratch_folder(spark), "account_books")

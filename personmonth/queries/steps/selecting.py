@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from personmonth.functions.numbers import is_whole
 from personmonth.functions.paths import file_year
 from personmonth.functions.sql import is_in, named
+from personmonth.jobs.ingest import keep_conforming
 from personmonth.model import CostModel
 from personmonth.operators import columns
+from personmonth.operators.staging import scratch_folder
 from personmonth.plans import klems, use_table
 from personmonth.sources import answers
 
@@ -56,13 +57,11 @@ def survey_row_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_median_wages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The median wages that are stored as whole numbers, checked against a declared schema."""
+    """Every row's numeric median wage in a declared schema. Rows that break it are quarantined."""
     rows = CostModel(spark, tables_dir).table("survey_rows")
-    medians = rows.where(f"occ_code IS NOT NULL AND {is_whole('a_median.number')}")
-    return columns.conform(
-        medians.withColumn("a_median", F.col("a_median.number")),
-        "row_id bigint NOT NULL, occ_code string NOT NULL, a_median bigint",
-    )
+    medians = rows.selectExpr("row_id", "occ_code", "a_median.number AS a_median")
+    schema = "row_id bigint NOT NULL, occ_code string NOT NULL, a_median bigint"
+    return keep_conforming(medians, schema, scratch_folder(spark), "median_wages")
 
 
 def rows_with_target_code(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT book_id, sheet_index, row_no, col_no, text::DOUBLE AS amount
+SELECT book_id, sheet_index, row_no, col_no, number, TRY_CAST(text AS DOUBLE) AS text_as_number
 FROM account_cells
-WHERE text SIMILAR TO '[0-9]+'
+WHERE text IS NULL OR text_as_number IS NOT NULL

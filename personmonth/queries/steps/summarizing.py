@@ -54,8 +54,16 @@ def sector_mean_wages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def survey_mean_wage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employment and employment-weighted mean wage over all usable estimates."""
-    return CostModel(spark, tables_dir).usable_estimates.agg(*named(**_MEAN_WAGE))
+    """Employment and mean wage of the whole panel, null after any gap, and of its known rows."""
+    bill = "double(tot_emp) * a_mean"
+    known = f"sum(tot_emp) FILTER (WHERE {bill} IS NOT NULL)"
+    sums = named(
+        tot_emp=strict_sum("tot_emp"),
+        a_mean=weighted_mean("a_mean", "tot_emp"),
+        known_emp=known,
+        known_mean=f"try_divide(sum({bill}), {known})",
+    )
+    return CostModel(spark, tables_dir).survey_panel.agg(*sums)
 
 
 def use_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql.functions import pandas_udf
 
 from personmonth.functions import numbers, paths, text
 from personmonth.functions.sql import named
+from personmonth.jobs.ingest import keep_conforming
 from personmonth.model import CostModel
 from personmonth.operators.columns import apply_formula
+from personmonth.operators.staging import scratch_folder
 from personmonth.plans import accounts, klems, survey, use_table
 
 
@@ -24,12 +26,16 @@ def matrix_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.value_cells(CostModel(spark, tables_dir).table("account_cells"))
 
 
-def digits_stored_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The accounts cells that are ignored only because their digits are text, as numbers."""
+def numbers_stored_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accounts cell with its text cast to a number. Text that is none is quarantined."""
     cells = CostModel(spark, tables_dir).table("account_cells")
-    digits = cells.where(text.matches("text", "[0-9]+"))
-    amount = named(amount=numbers.strict_cast("text", "double"))
-    return digits.select("book_id", "sheet_index", "row_no", "col_no", *amount)
+    place = "book_id bigint, sheet_index int, row_no int, col_no int"
+    return keep_conforming(
+        cells.withColumnRenamed("text", "text_as_number"),
+        f"{place}, number double, text_as_number double",
+        scratch_folder(spark),
+        "text_cells",
+    )
 
 
 def industry_key_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def cost_year_refresh(
     rows = model.accepted_rows
     store = CostStore(scratch_folder(spark), model.factors.stored())
     store.build(rows.where(rows.released_at < cutover))
-    store.refresh(rows, arrived=rows.where(rows.released_at >= cutover))
+    store.refresh(rows.where(rows.released_at >= cutover))
     return store.read()
 
 

@@ -38,6 +38,7 @@ INPUT_TABLES = {
 # The CSV tables that the jobs hand to one another.
 HANDOFF_TABLES = {
     "occupation_wages": "year int, naics string, tot_emp bigint, a_mean double",
+    "all_occupation_wages": "target string, year int, naics string, tot_emp bigint, a_mean double",
     "compensation_factors": "year int, naics string, l_w double",
     "benefits_multiplier": "year int, salary_to_total_compensation double",
     "use_table_ratios": "year int, ti_coe double, gos_coe double, top_coe double",

@@ -1,5 +1,8 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Setting up a Spark session. The library works with any session that has a shared folder."""
 
+import atexit
+import tempfile
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,6 +19,8 @@ DEFAULT_CONFIG = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SETTING_UP = threading.Lock()
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -25,3 +30,26 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_CONFIG, **(config or {})}).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave the setting out. It then gets a temporary folder, which
+    is removed when the program ends.
+    """
+    context = spark.sparkContext
+    with _SETTING_UP:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not context.getCheckpointDir():
+            folder = folder or _single_machine_folder(context.master)
+            context.setCheckpointDir(folder)
+    return folder
+
+
+def _single_machine_folder(master: str) -> str:
+    if master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    folder = tempfile.TemporaryDirectory(prefix="personmonth-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal, Self
 
 SURVEY_YEARS = range(2008, 2020)
@@ -12,6 +12,9 @@ SURVEY_YEARS = range(2008, 2020)
 SECTOR_RANGES = {"31": "31-33", "44": "44-45", "48": "48-49"}
 SECTOR_RANGE_KEYS = {"31MF": "31-33", "44RS": "44-45", "48TX": "48-49"}
 
+# The keys of the same sectors in the published industry accounts of the United States.
+PUBLISHED_RANGE_KEYS = {"31G": "31-33", "44RT": "44-45", "48TW": "48-49"}
+
 
 def column_number(letters: str) -> int:
     """Position of a spreadsheet column: ``A`` is 1 and ``AA`` is 27."""
@@ -60,21 +63,40 @@ class CellRange:
 class SheetRange:
     """A table inside a sheet.
 
-    ``sheet`` is a tab name or a tab position, and ``columns`` names the columns to take by their
-    position inside ``cells``. Positions count from 1.
+    Attributes:
+        sheet: A tab name or a tab position. Positions count from 1.
+        cells: Where the table lies.
+        columns: The columns to take, each by its position inside ``cells`` or by its header.
+        header: Where the headers stand, if anywhere: in the first row of ``cells``, which is then
+            no data, or in a range of their own.
+        strip_headers: Whether the headers lose the white space around them.
     """
 
     sheet: str | int
     cells: CellRange
-    columns: Mapping[str, int]
+    columns: Mapping[str, int | str] = field(default_factory=dict)
+    header: CellRange | Literal["first_row"] | None = None
+    strip_headers: bool = False
 
     def __post_init__(self) -> None:
-        if not all(1 <= position <= self.cells.width for position in self.columns.values()):
-            raise ValueError(f"column positions must lie between 1 and {self.cells.width}")
+        for place in self.columns.values():
+            if not (self.header if isinstance(place, str) else 1 <= place <= self.cells.width):
+                raise ValueError(f"{place!r} is no header, nor a position up to {self.cells.width}")
+        if isinstance(self.header, CellRange):
+            if (self.header.height, self.header.width) != (1, self.cells.width):
+                raise ValueError("the headers must be one row as wide as the table")
+        elif self.header not in ("first_row", None):
+            raise ValueError(f"not a source of headers: {self.header!r}")
 
-    def sheet_column(self, name: str) -> int | None:
-        """Where a column lies in the sheet, if the table has it."""
-        return self.cells.first_col + self.columns[name] - 1 if name in self.columns else None
+    @property
+    def data(self) -> CellRange:
+        """The cells without their header row."""
+        return replace(self.cells, first_row=self.cells.first_row + (self.header == "first_row"))
+
+    def header_cell(self, col_no: int) -> tuple[int, int] | None:
+        """The row and column of the cell that names a column of the sheet."""
+        names = self.cells if self.header == "first_row" else self.header
+        return names and (names.first_row, names.first_col + col_no - self.cells.first_col)
 
 
 CROSSWALK_RANGES = {
@@ -90,6 +112,12 @@ CROSSWALK_RANGES = {
     ),
 }
 
+# The same two tables under the names that their workbooks give to the columns.
+HEADED_CROSSWALK_RANGES = {
+    "new": replace(CROSSWALK_RANGES["new"], header=CellRange.parse("A6:I6"), strip_headers=True),
+    "old": replace(CROSSWALK_RANGES["old"], cells=CellRange.parse("A11:F838"), header="first_row"),
+}
+
 
 @dataclass(frozen=True)
 class AccountsLayout:
@@ -155,11 +183,18 @@ class CostSettings:
         if self.periods_per_year <= 0:
             raise ValueError("periods_per_year must be positive")
 
+    def covering(self, range_keys: Mapping[str, str]) -> Self:
+        """These settings with the sectors that the survey gives as ranges matched by their keys.
 
-DEFAULTS = CostSettings()
+        Otherwise the by-industry method loses those sectors or counts their workers at no cost.
+        """
+        return replace(
+            self,
+            preferred_keys=(*self.preferred_keys, *range_keys),
+            klems_recodes={**range_keys, **self.klems_recodes},
+            denominator="costed",
+        )
 
-# By default the by-industry method loses the range sectors to code mismatches or counts their
-# workers at no cost. These settings close both gaps.
-FULL_COVERAGE = CostSettings(
-    preferred_keys=tuple(SECTOR_RANGE_KEYS), klems_recodes=SECTOR_RANGE_KEYS, denominator="costed"
-)
+
+DEFAULTS = CostSettings()
+FULL_COVERAGE = DEFAULTS.covering(SECTOR_RANGE_KEYS)

@@ -1,15 +1,17 @@
 """Stored JSON answers of the statistics services, parsed in the JVM with declared schemas.
 
 Nearly every answer has one of two known shapes and is parsed once, straight into its records. Only
-the rest are parsed again as a free-form variant, which tells a damaged body from a refusal and
-recovers records that stand beside members of an unexpected type.
+the rest are parsed again without a schema, which tells a damaged body from a refusal and recovers
+records that stand beside members of an unexpected type.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from personmonth.functions.sql import is_in, literal, named
+from personmonth.functions.sql import is_in, let, literal, named
+from personmonth.operators.joins import as_lookup
 from personmonth.schemas import RESPONSES
 from personmonth.sources.files import read_deliveries
 from personmonth.sources.storage import Folder
@@ -23,14 +25,17 @@ FAILED_OUTCOMES = ("failed_call", "bad_json", "no_data")
 _ANSWER = ("response_id", "fetched_at")
 
 # Spark's parsers stop after the first value and overlook whatever follows it. Inside this wrapper
-# the end mark comes second in the list only if the body is exactly one value.
-_WRAPPED_BODY = """concat('{"documents":[', body, ',{"end_mark":true}]}')"""
+# the marks come first and third in the list only if the body is exactly one value. A body cannot
+# forge a mark, which is its own hash.
+_MARK = """concat('{"mark":', xxhash64(body), '}')"""
+_WRAPPED_BODY = f"""concat('{{"documents":[', {_MARK}, ',', body, ',', {_MARK}, ']}}')"""
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'misfit'
 )"""
-_RESULTS_LOOK_LISTED = r"""substr(body, instr(body, '"Results"') + 9, 64) RLIKE r'\A\s*:\s*\['"""
+# This only decides which of the two shapes is tried first.
+_RESULTS_LOOK_LISTED = r"""regexp_extract(body, r'"Results"\s*:\s*(.)', 1) = '['"""
 _ESCAPES_LETTER_OR_DIGIT = r"(contains(body, r'\u00') AND body RLIKE r'\\u00[3-7]')"
 
 _LOG_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -72,8 +77,21 @@ SERIES = RecordArray(
 
 
 def distinct_answers(responses: DataFrame) -> DataFrame:
-    """Each answer once; rows that share a ``response_id`` are copies."""
-    return responses.dropDuplicates(["response_id"])
+    """Each answer once. Rows that share a ``response_id`` are copies; only they are shuffled."""
+    repeated = as_lookup(copy_counts(responses).where("n_copies > 1").select("response_id"))
+    copies = responses.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
+    return responses.join(repeated, "response_id", "left_anti").union(copies)
+
+
+def copy_counts(responses: DataFrame) -> DataFrame:
+    """How often each ``response_id`` is stored, as ``n_copies``. No body is read for this."""
+    return responses.groupBy("response_id").agg(*named(n_copies="count(*)"))
+
+
+def counted_once(counts: DataFrame, column: str, responses: DataFrame) -> DataFrame:
+    """Correct a count by ``response_id`` that was taken over all copies of each answer."""
+    with_copies = counts.join(copy_counts(responses), "response_id", "left")
+    return with_copies.withColumn(column, F.expr(f"{column} div n_copies")).drop("n_copies")
 
 
 def decode_answers(responses: DataFrame, array: RecordArray) -> DataFrame:
@@ -82,55 +100,60 @@ def decode_answers(responses: DataFrame, array: RecordArray) -> DataFrame:
     Only a well-formed body with status 200 has records. Store the result before filtering on it:
     Catalyst would repeat the parsing inside the filter.
     """
-    free_form = f"if(status = 200 AND regular IS NULL, try_parse_json({_WRAPPED_BODY}), NULL)"
-    document = """CASE
-        WHEN try_variant_get(wrapper, '$.documents[1].end_mark', 'boolean')
-        THEN try_variant_get(wrapper, '$.documents[0]')
-    END"""
+    is_one_value = _between_marks("string", f"{{}} = {_MARK}", "true")
+    irregular = f"if(status = 200 AND regular IS NULL, {is_one_value}, NULL)"
     n_records = f"bigint(coalesce({array.count.format('records')}, 0))"
     outcome = f"""CASE
         WHEN NOT status <=> 200 THEN 'failed_call'
         WHEN {n_records} > 0 THEN 'ok'
-        WHEN document IS NULL THEN 'bad_json'
-        WHEN {_records_in_variant(CODE_LIST)} IS NOT NULL THEN 'code_list'
+        WHEN irregular IS NULL THEN 'bad_json'
+        WHEN {_irregular_records(CODE_LIST)} IS NOT NULL THEN 'code_list'
         ELSE 'no_data'
     END"""
     return (
         responses.selectExpr("*", f"if(status = 200, {_regular_records(array)}, NULL) AS regular")
-        .selectExpr("*", f"{free_form} AS wrapper")
-        .selectExpr("*", f"{document} AS document")
-        .selectExpr("*", f"coalesce(regular, {_records_in_variant(array)}) AS records")
+        .selectExpr("*", f"{irregular} AS irregular")
+        .selectExpr("*", "if(irregular, try_parse_json(body), NULL) AS document")
+        .selectExpr("*", f"if(irregular, {_irregular_records(array)}, regular) AS records")
         .select(*_ANSWER, "records", *named(n_records=n_records, outcome=outcome))
     )
 
 
+def _between_marks(data_type: str, is_mark: str, result: str) -> str:
+    """A ``result`` of the parsed ``value``, if the body is exactly one value of the type."""
+    schema = f"documents array<{data_type}>, misfit string"
+    first, value, last = (f"get(parsed.documents, {place})" for place in range(3))
+    marks = " AND ".join(is_mark.replace("{}", end, 1) for end in (first, last))
+    checked = f"if(parsed.misfit IS NULL AND {marks}, {let('value', value, result)}, NULL)"
+    return let("parsed", f"from_json({_WRAPPED_BODY}, {literal(schema)}, {_STRICT_JSON})", checked)
+
+
 def _regular_records(array: RecordArray) -> str:
     """The records of a body that fits the declared schema throughout and has some; else null."""
     results = f"struct<{array.member}: array<{array.element}>>"
 
-    def parse(member: str, results_in: str) -> str:
-        schema = f"documents array<struct<{member}, end_mark: boolean>>, misfit string"
-        records = results_in.format("get(parsed.documents, 0)") + f".{array.member}"
-        sound = f"""parsed.misfit IS NULL AND get(parsed.documents, 1).end_mark
-            AND {array.count.format(records)} > 0"""
-        parsed = f"from_json({_WRAPPED_BODY}, {literal(schema)}, {_STRICT_JSON})"
-        # The one-element array only gives the parsed value a name, so it is computed once.
-        return f"transform(array({parsed}), parsed -> if({sound}, {records}, NULL))[0]"
+    def parse(member: str, holder: str) -> str:
+        records = f"{holder}.{array.member}"
+        some = f"if({array.count.format(records)} > 0, {records}, NULL)"
+        return _between_marks(f"struct<{member}, mark: bigint>", "{}.mark = xxhash64(body)", some)
 
     if not array.enveloped:
-        return parse(f"Results: {results}", "{}.Results")
-    listed = parse(f"BEAAPI: struct<Results: array<{results}>>", "get({}.BEAAPI.Results, 0)")
-    single = parse(f"BEAAPI: struct<Results: {results}>", "{}.BEAAPI.Results")
-    return f"if({_RESULTS_LOOK_LISTED}, {listed}, {single})"
+        return parse(f"Results: {results}", "value.Results")
+    listed = parse(f"BEAAPI: struct<Results: array<{results}>>", "get(value.BEAAPI.Results, 0)")
+    single = parse(f"BEAAPI: struct<Results: {results}>", "value.BEAAPI.Results")
+    shapes = f"if({_RESULTS_LOOK_LISTED}, array(true, false), array(false, true))"
+    attempt = f"(found, is_listed) -> coalesce(found, if(is_listed, {listed}, {single}))"
+    return f"aggregate({shapes}, cast(NULL AS array<{array.element}>), {attempt})"
 
 
-def _records_in_variant(array: RecordArray) -> str:
+def _irregular_records(array: RecordArray) -> str:
+    """The records of any other well-formed body. One that repeats a member name is no variant."""
     holders = ["BEAAPI.Results[0]", "BEAAPI.Results"] if array.enveloped else ["Results"]
-    attempts = [
-        f"try_variant_get(document, '$.{holder}.{array.member}', 'array<{array.element}>')"
-        for holder in holders
-    ]
-    return f"coalesce({', '.join(attempts)})"
+    paths = [f"'$.{holder}.{array.member}'" for holder in holders]
+    typed = ", ".join(f"try_variant_get(document, {p}, 'array<{array.element}>')" for p in paths)
+    text = f"coalesce({', '.join(f'get_json_object(body, {path})' for path in paths)})"
+    each = f"transform(from_json({text}, 'array<string>'), e -> from_json(e, '{array.element}'))"
+    return f"if(document IS NULL, {each}, coalesce({typed}))"
 
 
 def answer_records(responses: DataFrame, array: RecordArray) -> DataFrame:
@@ -164,7 +187,7 @@ def mentioning(responses: DataFrame, *codes: str) -> DataFrame:
     """
     if not all(code.isascii() and code.isalnum() for code in codes):
         return responses
-    spelled_out = [f"""contains(body, '{code}"')""" for code in codes]
+    spelled_out = [f"contains(body, '{code}')" for code in codes]
     return responses.where(" OR ".join([*spelled_out, _ESCAPES_LETTER_OR_DIGIT]))
 
 

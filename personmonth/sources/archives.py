@@ -5,19 +5,17 @@ readers do. An archive with any damaged member is refused whole.
 """
 
 import hashlib
-import io
 import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import IO
-from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
 
-from personmonth.functions.paths import ARCHIVE_NAME, FILE_STEM, FOLDER_NAME, file_year
+from personmonth.functions.paths import ARCHIVE_NAME, FILE_STEM, FOLDER_NAME, base_name, file_year
 from personmonth.functions.sql import is_in, literal, named
 from personmonth.operators.apply import expand_rows
 from personmonth.sources.workbooks import decode_files, first_sheet_rows, table_schema
-from personmonth.sources.xlsx import ZIP_ERRORS, UnreadableFile
+from personmonth.sources.xlsx import ZIP_ERRORS, UnreadableFile, open_zip
 
 SURVEY_COLUMNS = ("occ_code", "occ_title", "naics", "tot_emp", "a_mean")
 UNREADABLE_ARCHIVE = "unreadable_archive"
@@ -73,18 +71,19 @@ def extract_members(archives: DataFrame, pattern: str = "") -> DataFrame:
 def read_survey_sheets(archives: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     """The rows of the sector workbooks of each archive's own year.
 
-    The measures, and any ``optional`` columns that a workbook may lack, come as raw cells.
+    The measures, and any ``optional`` columns that a workbook may lack, come as raw cells. A file
+    that is marked as ``unpacked`` is itself such a workbook, and is its own only member.
     """
     columns = [*SURVEY_COLUMNS, *optional]
     blank = (None,) * (1 + len(columns))
 
-    def decode(year: str, content: bytes) -> Iterator[tuple]:
+    def decode(year: str, own_name: str | None, content: bytes) -> Iterator[tuple]:
         def take(name: str, member: IO[bytes]) -> bytes | None:
             base = name.rpartition("/")[2]
             return member.read() if year and FILE_STEM % year in base and "$" not in base else None
 
         try:
-            workbooks = _visit(content, take)
+            workbooks = {own_name: content} if own_name else _visit(content, take)
         except UnreadableFile as reason:
             yield None, *blank, str(reason)
             return
@@ -96,7 +95,9 @@ def read_survey_sheets(archives: DataFrame, optional: Sequence[str] = ()) -> Dat
                 yield name, *blank, str(reason)
 
     schema = f"member string, {table_schema(columns)}, problem string"
-    return expand_rows(archives, _KEYS, [_ARCHIVE_YEAR, "content"], decode, schema).selectExpr(
+    unpacked = "unpacked" if "unpacked" in archives.columns else "false"
+    inputs = [_ARCHIVE_YEAR, f"if({unpacked}, {base_name('path')}, NULL)", "content"]
+    return expand_rows(archives, _KEYS, inputs, decode, schema).selectExpr(
         *_KEYS,
         "member",
         "row_no",
@@ -115,7 +116,7 @@ def _visit(content: bytes, look: Callable[[str, IO[bytes]], object]) -> dict:
     """What ``look`` makes of each file, unless that is ``None``. Of equal names the last counts."""
     found = {}
     try:
-        with ZipFile(io.BytesIO(content)) as archive:
+        with open_zip(content) as archive:
             for entry in archive.infolist():
                 if entry.is_dir():
                     continue

@@ -9,82 +9,138 @@ from urllib.parse import quote
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from personmonth.functions.paths import FILE_STEM, base_name, is_survey_file
-from personmonth.operators.apply import map_rows
-from personmonth.sources.storage import Folder
+from personmonth.functions.paths import base_name, is_survey_file
+from personmonth.functions.sql import literal
+from personmonth.operators.apply import expand_rows
+from personmonth.operators.joins import as_lookup
+from personmonth.sources.storage import Folder, input_paths
 
 DELIVERIES_PER_FOLDER = 10_000
 
-# File systems limit names to 255 bytes.
-_MAX_NAME_LENGTH = 250
-_KEPT_PATH_LENGTH = 200
+# Written files have a table beside them with the path and time that each was given.
+_MANIFEST = "_manifest"
+_MANIFEST_SCHEMA = "place string, given_path string, given_time timestamp"
+_DRAFTS = "_temporary"
+_BOOKKEEPING = re.compile(rf".*/({_MANIFEST}|{_DRAFTS}|_SUCCESS|[^/]*\.crc)", re.DOTALL)
 
+# A name that every file system takes and Spark does not hide. Others are stored under a digest.
+_PLAIN_NAME = r"\A(?![._])[A-Za-z0-9 ._~$()-]{1,255}\z"
+_DIGEST_MARK = "@"
 
-def read_files(folder: Folder, pattern: str = "*") -> DataFrame:
-    """The ``path``, ``fetched_at`` and ``content`` of the files at any depth that fit a glob.
 
-    Spark passes over empty files and names that start with a dot or an underscore.
+def read_files(folder: Folder, pattern: str = "*", wanted: str = "true") -> DataFrame:
+    """The ``path``, ``fetched_at`` and ``content`` of every file at any depth that fits a glob.
+
+    Spark's reader passes over empty files, and hides names that start with a dot or an underscore.
+    Here an empty file has empty content and a hidden entry has null, so that both can be reported.
+
+    A file from :func:`write_files` has the path and time that it was given; ``location`` is where
+    it lies. Files whose ``location`` fails the condition ``wanted`` are never opened.
     """
-    files = folder.spark.read.load(
+    scan = _scan(folder, pattern)
+    location = _location("_metadata.file_path")
+    read = scan.selectExpr(f"{location} AS location", "modificationTime AS fetched_at", "content")
+    listed = input_paths(scan).selectExpr(f"{_location('path')} AS location")
+    empty = listed.join(read, "location", "left_anti").selectExpr("*", "X'' AS content")
+    if hidden := _hidden_entries(folder):
+        unread = folder.spark.createDataFrame(zip(hidden), "location string")
+        empty = empty.unionByName(unread, allowMissingColumns=True)
+    undated = empty.selectExpr("*", "timestamp_seconds(0) AS fetched_at")
+    files = read.unionByName(undated).where(wanted)
+    if not (folder / _MANIFEST).exists():
+        return files.selectExpr("location AS path", "fetched_at", "content", "location")
+    manifest = folder.spark.read.schema(_MANIFEST_SCHEMA).parquet((folder / _MANIFEST).path)
+    manifest = manifest.selectExpr(f"concat({literal(folder.uri)}, '/', place) AS location", "*")
+    return files.join(as_lookup(manifest.drop("place")), "location", "left").selectExpr(
+        "coalesce(given_path, location) AS path",
+        "coalesce(given_time, fetched_at) AS fetched_at",
+        "content",
+        "location",
+    )
+
+
+def _scan(folder: Folder, pattern: str = "*") -> DataFrame:
+    return folder.spark.read.load(
         folder.path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
     )
-    return files.selectExpr("path", "modificationTime AS fetched_at", "content")
 
 
-def read_survey_files(folder: Folder) -> DataFrame:
-    """The sector workbooks in unpacked survey folders. Other files are never opened."""
-    files = read_files(folder, f"*{FILE_STEM % '[0-9][0-9]'}*")
-    return files.where(is_survey_file("_metadata.file_path"))
+def _location(uri: str) -> str:
+    """An encoded URI in the plain form of :attr:`Folder.uri`."""
+    return f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([^/]*:)///', '$1/')"
+
+
+def _hidden_entries(folder: Folder) -> list[str]:
+    """They are searched for only if the folder has more files than can be seen."""
+    own = [folder / name for name in (_MANIFEST, _DRAFTS) if (folder / name).exists()]
+    n_files = folder.usage()[0] - sum(part.usage()[0] for part in own)
+    if n_files == input_paths(_scan(folder)).count():
+        return []
+    return [path for path in folder.hidden_entries() if not _BOOKKEEPING.fullmatch(path)]
 
 
-def read_deliveries(folder: Folder, id_column: str, pattern: str = "*") -> DataFrame:
+def read_deliveries(
+    folder: Folder, id_column: str, pattern: str = "*", wanted: str = "true"
+) -> DataFrame:
     """As :func:`read_files`, with a number for each file that is greater for a later delivery.
 
     A name such as ``17--accounts.xlsx`` gives the number. Any other file is numbered by the second
     in which it was modified, followed by a hash of its path.
     """
-    given = f"try_cast(regexp_extract({base_name('path')}, '^(-?[0-9]+)--', 1) AS bigint)"
+    given = f"try_cast(regexp_extract({base_name('location')}, '^(-?[0-9]+)--', 1) AS bigint)"
     derived = f"shiftleft(unix_seconds(fetched_at), 31) + pmod(xxhash64(path), {2**31})"
-    return read_files(folder, pattern).selectExpr(
-        f"coalesce({given}, {derived}) AS {id_column}", "*"
+    return read_files(folder, pattern, wanted).selectExpr(
+        f"coalesce({given}, {derived}) AS {id_column}", "path", "fetched_at", "content"
     )
 
 
+def read_survey_files(folder: Folder) -> DataFrame:
+    """The sector workbooks in unpacked survey folders, as rows that can stand in for archives.
+
+    A file whose name shows that it is no such workbook is never opened.
+    """
+    possible = f"{is_survey_file('location')} OR contains(location, '/{_DIGEST_MARK}')"
+    files = read_deliveries(folder, "archive_id", wanted=possible)
+    return files.where(is_survey_file("path")).selectExpr("*", "true AS unpacked")
+
+
+def fingerprint(folder: Folder) -> tuple[int, ...]:
+    """Numbers that change when any file is added, removed, renamed or saved again."""
+    entries = _scan(folder).selectExpr("bit_xor(xxhash64(path, length, modificationTime))")
+    return *folder.usage(), entries.first()[0] or 0
+
+
 def write_deliveries(files: DataFrame, folder: Folder, number: str) -> None:
     """Store a table of files under names from which :func:`read_deliveries` recovers ``number``."""
-    tail = f"right(path, {_KEPT_PATH_LENGTH})"
-    numbered = f"regexp_extract({tail}, '(?s).*/', 0), {number}, '--', {base_name(tail)}"
-    place = f"concat(({number}) div {DELIVERIES_PER_FOLDER}, '/', {numbered})"
-    write_files(files.selectExpr(f"{place} AS path", "content"), folder)
+    place = f"concat(({number}) div {DELIVERIES_PER_FOLDER}, '/', {number}, '--delivery')"
+    write_files(files, folder, place)
 
 
-def write_files(files: DataFrame, folder: Folder) -> None:
-    """Have the executors store each row's ``content`` at its relative ``path`` in a new folder.
+def write_files(files: DataFrame, folder: Folder, place: str = "path") -> None:
+    """Have the executors store each row's ``content`` at a relative ``place`` in a new folder.
 
-    A file is written under a hidden name and then renamed, so a lost or repeated task never leaves
-    half a file where a reader would find it.
+    The whole ``path``, and ``fetched_at`` if there is one, go into a manifest. No name can lead
+    out of the folder or collide with another. A file is written under a hidden name and then
+    renamed, so a lost or repeated task never leaves half a file where a reader would find it.
     """
     folder.create()
     # Arrow reaches the same object stores as Hadoop, under their plain scheme.
     uri = re.sub("^s3[an]:", "s3:", quote(folder.uri, safe="/:@"))
-
-    def store(rows: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str]]:
-        file_system, root = fs.FileSystem.from_uri(uri)
-        for path, content in rows:
-            target = posixpath.join(root, *map(portable_name, path.split("/")))
-            parent = posixpath.dirname(target)
-            draft = posixpath.join(parent, f".{uuid.uuid4().hex}")
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
-            file_system.move(draft, target)
-            yield (target,)
-
-    stored = map_rows(files.select("path", "content"), store, "path string")
-    stored.write.save(format="noop", mode="append")
-
-
-def portable_name(name: str) -> str:
-    """A file or folder name that Spark can read back and that cannot lead out of its folder."""
-    plain = re.sub(r"[^A-Za-z0-9 ._~$()-]", "-", name)[-_MAX_NAME_LENGTH:]
-    return f"-{plain}" if plain[:1] in ("", ".", "_") else plain
+    file_system, root = fs.FileSystem.from_uri(uri)
+    file_system.create_dir(posixpath.join(root, _DRAFTS))
+
+    def store(relative: str, content: bytes) -> Iterator[tuple[str]]:
+        target, draft = f"{root}/{relative}", f"{root}/{_DRAFTS}/{uuid.uuid4().hex}"
+        file_system.create_dir(posixpath.dirname(target))
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        file_system.move(draft, target)
+        yield (relative,)
+
+    name = f"if(name RLIKE {literal(_PLAIN_NAME)}, name, concat('{_DIGEST_MARK}', sha2(name, 256)))"
+    portable = f"array_join(transform(split({place}, '/'), name -> {name}), '/')"
+    time = "fetched_at" if "fetched_at" in files.columns else "timestamp(NULL)"
+    given = files.selectExpr("*", "path AS given_path", f"{time} AS given_time")
+    keys, inputs = ["given_path", "given_time"], [portable, "content"]
+    stored = expand_rows(given, keys, inputs, store, "place string")
+    stored.write.parquet((folder / _MANIFEST).path)

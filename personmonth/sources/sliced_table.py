@@ -6,9 +6,8 @@ adds one small file that lists the folder of every slice. Readers follow the las
 """
 
 import json
-import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -16,7 +15,10 @@ from pyspark.sql.types import StructType
 from personmonth.operators.ranking import first_per_group
 from personmonth.operators.staging import materialize
 from personmonth.operators.upsert import upsert
-from personmonth.sources.storage import Folder
+from personmonth.sources.storage import Folder, OwnFolder
+
+# Files that an update supersedes outlast this many updates, for readers that are still at work.
+GRACE_UPDATES = 3
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,16 @@ class SlicedTable:
     folder: Folder
     schema: str
     slice_by: str = "year"
+    _last_used: dict[OwnFolder, int] = field(default_factory=dict, init=False, compare=False)
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def exists(self) -> bool:
+        """Whether any update has finished."""
+        return self._current()[0] > 0
+
     def slices(self) -> list[int]:
         """The slices that hold rows."""
         return sorted(self._current()[1])
@@ -47,33 +54,25 @@ class SlicedTable:
         return sorted(row[0] for row in rows.selectExpr(self.slice_by).distinct().collect())
 
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
-        """The rows as of the last finished update; later updates do not disturb the result."""
-        paths = [
-            (self.folder / place).path
-            for number, place in self._current()[1].items()
-            if slices is None or number in slices
-        ]
-        if not paths:
-            return self.folder.spark.createDataFrame([], self.schema).limit(0)
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        """The rows as of the last finished update; the next few do not disturb the result."""
+        places = self._current()[1]
+        return self._read([places[n] for n in places if slices is None or n in slices])
+
+    def read_each(self) -> list[DataFrame]:
+        """As :meth:`read`, with each slice by itself, in their order."""
+        return [self._read([place]) for _, place in sorted(self._current()[1].items())]
 
     def replace(self, rows: DataFrame, slices: Collection[int] = ()) -> list[int]:
         """Make ``rows`` the content of their slices, and empty those of ``slices`` that get none.
 
         Returns the slices that were written.
         """
-        version, places = self._current()
-        update = f"data/{version + 1:010d}-{uuid.uuid4().hex}"
         sliced = rows.selectExpr(*self.columns, f"{self.slice_by} AS slice")
-        sliced.write.partitionBy("slice").parquet((self.folder / update).path)
-        written = {
-            int(name.removeprefix("slice=")): f"{update}/{name}"
-            for name in (self.folder / update).names("slice=*")
-        }
-        kept = {number: place for number, place in places.items() if number not in slices}
-        listing = json.dumps({"slice_by": self.slice_by, "slices": kept | written})
-        (self.folder / "versions").create_text(f"{version + 1:010d}.json", listing)
-        return sorted(written)
+        return self._update(sliced.hint("rebalance", "slice"), slices)
+
+    def put(self, number: int, rows: DataFrame, slices: Collection[int] = ()) -> None:
+        """Make ``rows`` the content of one slice, without a shuffle, and empty other ``slices``."""
+        self._update(rows.selectExpr(*self.columns, f"{number} AS slice"), [number, *slices])
 
     def merge(self, changes: DataFrame, keys: Sequence[str], newest_first: str) -> list[int]:
         """Insert new keys and keep the newest row of each, rewriting only the slices touched.
@@ -88,7 +87,7 @@ class SlicedTable:
         return self.replace(upsert(self.read(self.slices_of(changes)), changes, keys, newest_first))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses, for its owner to remove once no reader does."""
+        """Folders that the table no longer uses. Its owner may remove those of earlier runs."""
         version, places = self._current()
         used = set(places.values())
         return [
@@ -99,6 +98,36 @@ class SlicedTable:
             if (place := f"data/{update}/{name}") not in used
         ]
 
+    def _read(self, places: Sequence[str]) -> DataFrame:
+        spark = self.folder.spark
+        if not places:
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*((self.folder / at).path for at in places))
+
+    def _update(self, sliced: DataFrame, emptied: Collection[int]) -> list[int]:
+        last_version, places = self._current()
+        version = last_version + 1
+        update = (self.folder / "data").new_child(f"{version:010d}")
+        sliced.write.partitionBy("slice").parquet(update.path, mode="append")
+        written = {
+            int(name.removeprefix("slice=")): f"data/{update.name}/{name}"
+            for name in update.names("slice=*")
+        }
+        places = {number: at for number, at in places.items() if number not in emptied} | written
+        listing = json.dumps({"slice_by": self.slice_by, "slices": places})
+        (self.folder / "versions").create_text(f"{version:010d}.json", listing)
+        self._last_used[update] = version
+        self._remove_own_superseded({place.split("/")[1] for place in places.values()}, version)
+        return sorted(written)
+
+    def _remove_own_superseded(self, in_use: Collection[str], version: int) -> None:
+        for update, last_used in list(self._last_used.items()):
+            if update.name in in_use:
+                self._last_used[update] = version
+            elif version - last_used > GRACE_UPDATES:
+                update.remove()
+                del self._last_used[update]
+
     def _current(self) -> tuple[int, dict[int, str]]:
         versions = self.folder / "versions"
         names = versions.names("[0-9]*.json")

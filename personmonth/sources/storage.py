@@ -1,12 +1,13 @@
 """Folders on any file system that the Spark session is set up for."""
 
 import fnmatch
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,10 @@ class Folder:
     def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The absolute path, with its scheme."""
@@ -42,12 +47,21 @@ class Folder:
         """The sorted names of the entries that fit a glob pattern. A file lists itself."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
+        paths = self._paths_of(self._file_system.listStatus(self._hadoop_path))
+        return sorted(fnmatch.filter([path.rpartition("/")[2] for path in paths], pattern))
+
+    def hidden_entries(self) -> list[str]:
+        """The URIs, at any depth, of the names that start with a dot or an underscore."""
+        found, level = [], Folder(self.spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", self.uri))
+        while entries := self._paths_of(self._file_system.globStatus((level / "*")._hadoop_path)):
+            found += [path for path in entries if path.rpartition("/")[2].startswith((".", "_"))]
+            level /= "[^._]*"
+        return found
+
+    def _paths_of(self, entries: JavaObject) -> list[str]:
         # Joined in the JVM, because fetching entries one by one takes minutes on a large table.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listed = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
-        names = [path.rpartition("/")[2] for path in listed.mkString("\0").split("\0") if path]
-        return sorted(fnmatch.filter(names, pattern))
+        return [path for path in _as_sequence(self.spark, paths).mkString("\0").split("\0") if path]
 
     def usage(self) -> tuple[int, int]:
         """The number of files at any depth, and their bytes."""
@@ -84,7 +98,31 @@ class Folder:
 
     def temporary_child(self) -> "Folder":
         """Make a subfolder with a name of its own, to be removed when this application ends."""
-        child = self / f"personmonth-{uuid.uuid4().hex}"
-        child.create()
+        child = self.new_child("personmonth")
         self._file_system.deleteOnExit(child._hadoop_path)
         return child
+
+    def new_child(self, prefix: str) -> "OwnFolder":
+        """Make a subfolder whose name nothing else can have."""
+        child = OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
+        child.create()
+        return child
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made, which is the only kind that it ever removes."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
+def input_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan, without a copy in Python."""
+    spark = scan.sparkSession
+    listed = _as_sequence(spark, scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listed, strings).toDF(), spark).toDF("path")
+
+
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)

@@ -5,17 +5,22 @@ used gives one row with a ``problem`` and no data, so it never stops the job. Ca
 through Python, which is why the readers are told which ranges and columns to emit.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from personmonth.functions.sql import identifier
+from personmonth.functions.sql import identifier, literal
 from personmonth.operators.apply import ROWS_PER_BATCH, expand_rows
 from personmonth.schemas import CELL
 from personmonth.settings import CellRange, SheetRange
 from personmonth.sources.xlsx import Cells, UnreadableFile, read_workbook
 
+# Python takes the four separator controls for white space, which Unicode does not.
+_PADDING = re.compile(r"\A[^\S\x1c-\x1f]+|[^\S\x1c-\x1f]+\Z")
+
 
 def decode_files(
     files: DataFrame,
@@ -74,22 +79,75 @@ def read_ranges(
     columns = list(dict.fromkeys(name for table in ranges.values() for name in table.columns))
 
     def decode(content: bytes) -> Iterator[tuple]:
-        for sheet_index, (sheet_name, cells) in enumerate(read_workbook(content), start=1):
-            for range_name, table in ranges.items():
-                if table.sheet in (sheet_index, sheet_name):
-                    places = [table.sheet_column(name) for name in columns]
-                    for row in _rows(cells, places):
-                        if table.cells.first_row <= row[0] <= table.cells.last_row:
-                            yield range_name, *row
+        for range_name, cells, headers in _tables(content, ranges):
+            table = ranges[range_name]
+            places = {
+                name: _find(place, headers) if isinstance(place, str) else [*headers][place - 1]
+                for name, place in table.columns.items()
+            }
+            yield from ((range_name, *row) for row in _rows(cells, [*map(places.get, columns)]))
 
     return decode_files(books, keys, decode, f"range_name string, {table_schema(columns)}")
 
 
+def read_range_cells(
+    books: DataFrame, keys: Sequence[str], ranges: Mapping[str, SheetRange]
+) -> DataFrame:
+    """A row per cell with a value in named ranges, with its ``range_name`` and ``column_name``.
+
+    A column has no name if its header is blank or a number, or if the range has no headers.
+    """
+
+    def decode(content: bytes) -> Iterator[tuple]:
+        for range_name, cells, headers in _tables(content, ranges):
+            for (row_no, col_no), value in cells.items():
+                number, text = _as_cell(value)
+                yield range_name, row_no, col_no, headers[col_no], text, number
+
+    place = "range_name string, row_no int, col_no int, column_name string"
+    return decode_files(books, keys, decode, f"{place}, text string, number double")
+
+
+def absent_sheets(decoded: DataFrame, ranges: Mapping[str, SheetRange]) -> DataFrame:
+    """The ``sheet`` of each range that has no row in any workbook, with a ``reason``."""
+    pairs = ", ".join(f"{literal(name)}, {literal(str(at.sheet))}" for name, at in ranges.items())
+    present = decoded.selectExpr("collect_set(range_name) AS present")
+    wanted = present.selectExpr("present", f"explode(map({pairs})) AS (range_name, sheet)")
+    absent = wanted.where("NOT array_contains(present, range_name)")
+    return absent.selectExpr("sheet", "'missing_sheet' AS reason")
+
+
+def _tables(
+    content: bytes, ranges: Mapping[str, SheetRange]
+) -> Iterator[tuple[str, Cells, dict[int, str | None]]]:
+    """Each range that the workbook has, with its data cells and the header of every column."""
+    sheets = read_workbook(content, [table.sheet for table in ranges.values()])
+    for sheet_index, (sheet_name, cells) in enumerate(sheets, start=1):
+        for range_name, table in ranges.items():
+            if table.sheet in (sheet_index, sheet_name):
+                area = table.data
+                columns = range(area.first_col, area.last_col + 1)
+                headers = {n: _header(cells.get(table.header_cell(n)), table) for n in columns}
+                yield range_name, {at: cells[at] for at in cells if area.holds(*at)}, headers
+
+
+def _header(value: str | float | None, table: SheetRange) -> str | None:
+    if not isinstance(value, str):
+        return None
+    return _PADDING.sub("", value) if table.strip_headers else value
+
+
+def _find(name: str, headers: Mapping[int, str | None], optional: bool = False) -> int | None:
+    found = [col_no for col_no, header in headers.items() if header == name]
+    if len(found) > 1 or not (found or optional):
+        raise UnreadableFile(f"{'repeated' if found else 'missing'}_column: {name}")
+    return found[0] if found else None
+
+
 def read_first_sheets(books: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The first sheet of each workbook as a table, lined up by :func:`first_sheet_rows`."""
-    return decode_files(
-        books, keys, lambda content: first_sheet_rows(content, columns), table_schema(columns)
-    )
+    decode = partial(first_sheet_rows, columns=columns)
+    return decode_files(books, keys, decode, table_schema(columns))
 
 
 def first_sheet_rows(
@@ -99,15 +157,10 @@ def first_sheet_rows(
 
     Those of the columns that are ``optional`` may be absent, and are then blank.
     """
-    sheets = read_workbook(content, {name.lower() for name in columns})
+    sheets = read_workbook(content, tabs=[1], headers={name.lower() for name in columns})
     cells = sheets[0].cells if sheets else {}
-    header = [(str(value).lower(), col) for (row, col), value in cells.items() if row == 1]
-    places = []
-    for name in columns:
-        found = [col_no for title, col_no in header if title == name.lower()]
-        if len(found) > 1 or not (found or name in optional):
-            raise UnreadableFile(f"{'repeated' if found else 'missing'}_column: {name}")
-        places += found or [None]
+    headers = {col: str(value).lower() for (row, col), value in cells.items() if row == 1}
+    places = [_find(name.lower(), headers, name in optional) for name in columns]
     return [row for row in _rows(cells, places) if row[0] > 1]
 
 

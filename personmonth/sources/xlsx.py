@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Collection
 from typing import IO, NamedTuple
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile
 
 from personmonth.settings import column_number
@@ -26,6 +27,8 @@ ZIP_ERRORS = (
     zlib.error,
 )
 
+EMPTY_FILE = "empty_file"
+
 _LEGACY_XLS_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 _MAX_ROW = 2**31 - 1
@@ -44,21 +47,31 @@ class UnreadableFile(Exception):
     """A file that gives no rows. Its message is the reason to record in quarantine."""
 
 
-def read_workbook(content: bytes, headers: Collection[str] = ()) -> list[Sheet]:
+def open_zip(content: bytes | None) -> ZipFile:
+    """The ZIP file in these bytes. A landed file has none if it is empty or its name is hidden."""
+    if not content:
+        raise UnreadableFile("hidden_name" if content is None else EMPTY_FILE)
+    return ZipFile(io.BytesIO(content))
+
+
+def read_workbook(
+    content: bytes | None, tabs: Collection[str | int] = (), headers: Collection[str] = ()
+) -> list[Sheet]:
     """All sheets in tab order. A workbook with any damaged sheet is refused as a whole.
 
-    Given ``headers`` in lower case, only the columns that have one of them in row 1 are kept.
+    Given ``tabs``, by name or position, the other sheets are only checked and get no cells. Given
+    ``headers`` in lower case, only the columns that have one of them in row 1 are kept.
     """
-    if content.startswith(_LEGACY_XLS_SIGNATURE):
+    if content and content.startswith(_LEGACY_XLS_SIGNATURE):
         raise UnreadableFile("legacy_xls")
     try:
-        with ZipFile(io.BytesIO(content)) as package:
-            return _sheets(package, headers)
-    except (*ZIP_ERRORS, ParseError, LookupError) as error:
+        with open_zip(content) as package:
+            return _sheets(package, tabs, headers)
+    except (*ZIP_ERRORS, ParseError, expat.ExpatError, LookupError) as error:
         raise UnreadableFile("unreadable_workbook") from error
 
 
-def _sheets(package: ZipFile, headers: Collection[str]) -> list[Sheet]:
+def _sheets(package: ZipFile, tabs: Collection[str | int], headers: Collection[str]) -> list[Sheet]:
     has_index = "_rels/.rels" in package.namelist()
     book = _links(package, "")["officeDocument"] if has_index else "xl/workbook.xml"
     parts = _links(package, book)
@@ -67,8 +80,13 @@ def _sheets(package: ZipFile, headers: Collection[str]) -> list[Sheet]:
     sheets = []
     for tab in fromstring(package.read(book)).iterfind("{*}sheets/{*}sheet"):
         attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
+        name, cells = _unescape(attributes["name"]), {}
         with package.open(parts[attributes["id"]]) as xml:
-            sheets.append(Sheet(_unescape(attributes["name"]), _cells(xml, shared, headers)))
+            if not tabs or name in tabs or len(sheets) + 1 in tabs:
+                cells = _cells(xml, shared, headers)
+            else:
+                expat.ParserCreate(namespace_separator="}").ParseFile(xml)
+        sheets.append(Sheet(name, cells))
     return sheets
 
 

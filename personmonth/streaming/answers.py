@@ -2,35 +2,40 @@
 
 Each keeps two tables. One holds the newest delivery of every key, unusable ones included, which is
 what stops a late, older answer from bringing back a figure that was withdrawn. The other holds the
-results, and is rewritten for the years that a batch touches.
+results. A batch inserts, replaces or withdraws only the rows that its answers speak of.
 """
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from personmonth.jobs.outputs import QUARANTINE
 from personmonth.operators.columns import drop_missing
+from personmonth.operators.joins import keep_matching
 from personmonth.operators.staging import concurrently, materialize
 from personmonth.plans import klems, series
 from personmonth.sources.answers import NEWEST_FIRST, failed_answers
-from personmonth.sources.sliced_table import SlicedTable
+from personmonth.sources.keyed_table import KeyedTable
 from personmonth.sources.storage import Folder
 from personmonth.sources.tables import write_table
 
 
 @dataclass(frozen=True)
 class AnswerStream(ABC):
-    """Keeps a table of results in step with the newest answer for each key."""
+    """Keeps a result for each ``subject`` and year in step with the newest answer for each key."""
 
     output: Folder
 
     source: ClassVar[str]
     name: ClassVar[str]
     key: ClassVar[tuple[str, ...]]
+    subject: ClassVar[str]
+    subject_of_delivery: ClassVar[str]
     delivery_schema: ClassVar[str]
     result_schema: ClassVar[str]
 
@@ -40,32 +45,39 @@ class AnswerStream(ABC):
 
     @abstractmethod
     def results(self, current: DataFrame) -> DataFrame:
-        """The rows to publish for the newest deliveries of some years."""
+        """The rows to publish for the newest deliveries of some subjects."""
 
-    @property
-    def _published(self) -> SlicedTable:
-        return SlicedTable(self.output / self.name, self.result_schema)
+    @cached_property
+    def _published(self) -> KeyedTable:
+        schema = f"{self.result_schema}, present boolean, batch_id bigint"
+        return KeyedTable(self.output / self.name, schema, [self.subject, "year"], "batch_id DESC")
 
-    @property
-    def _newest(self) -> SlicedTable:
-        return SlicedTable(
-            self.output / f"{self.name}_deliveries",
-            f"response_id bigint, fetched_at timestamp, problem string, {self.delivery_schema}",
-        )
+    @cached_property
+    def _newest(self) -> KeyedTable:
+        schema = f"response_id bigint, fetched_at timestamp, problem string, {self.delivery_schema}"
+        return KeyedTable(self.output / f"{self.name}_deliveries", schema, self.key, NEWEST_FIRST)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         return {self.name: rows.writeStream.foreachBatch(self._update)}
 
     def read(self) -> DataFrame:
-        return self._published.read()
+        return self._published.read().where("present").drop("present", "batch_id")
+
+    def _with_subject(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries.withColumn(self.subject, F.expr(self.subject_of_delivery))
 
     def _update(self, responses: DataFrame, batch_id: int) -> None:
         delivered = materialize(self.deliveries(responses))
         failures = self.output / QUARANTINE / f"{self.name}_answers" / f"batch_id={batch_id}"
 
         def publish() -> None:
-            years = self._newest.merge(drop_missing(delivered, self.key), self.key, NEWEST_FIRST)
-            self._published.replace(self.results(self._newest.read(years)), years)
+            keyed, result_key = drop_missing(delivered, self.key), self._published.keys
+            self._newest.merge(keyed)
+            touched = self._with_subject(keyed).select(*result_key)
+            current = keep_matching(self._with_subject(self._newest.read()), touched, self.subject)
+            results = self.results(current).selectExpr("*", "true AS present")
+            changes = touched.distinct().join(results, result_key, "left")
+            self._published.merge(changes.selectExpr("*", f"{batch_id}L AS batch_id"))
 
         concurrently(
             self.output.spark, publish, lambda: write_table(failed_answers(delivered), failures)
@@ -78,6 +90,7 @@ class KlemsRatioStream(AnswerStream):
     source = "klems_responses"
     name = "klems_ratios"
     key = klems.KEY
+    subject = subject_of_delivery = "naics"
     delivery_schema = "year int, naics string, " + ", ".join(f"{c} double" for c in klems.LABELS)
     result_schema = (
         "year int, naics string, response_id bigint, "
@@ -97,6 +110,8 @@ class BenefitsMultiplierStream(AnswerStream):
     source = "series_responses"
     name = "benefits_multipliers"
     key = series.KEY
+    subject = "worker_group"
+    subject_of_delivery = series.WORKER_GROUP
     delivery_schema = "series_id string, year int, mean_value double"
     result_schema = "worker_group string, year int, salary_to_total_compensation double"
 
@@ -104,4 +119,4 @@ class BenefitsMultiplierStream(AnswerStream):
         return series.deliveries(responses)
 
     def results(self, current: DataFrame) -> DataFrame:
-        return series.all_benefits_multipliers(current)
+        return series.all_benefits_multipliers(current.drop(self.subject))

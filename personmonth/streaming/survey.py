@@ -1,7 +1,7 @@
 """Streams over arriving survey rows."""
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,12 @@ from personmonth.functions.sql import is_in, named
 from personmonth.jobs.incremental import COST_SCHEMA
 from personmonth.jobs.outputs import QUARANTINE
 from personmonth.model import CostFactors
+from personmonth.operators.columns import drop_missing
 from personmonth.operators.duplicates import drop_copies
 from personmonth.operators.staging import concurrently
 from personmonth.plans import occupations, survey
 from personmonth.settings import DEFAULTS, CostSettings
+from personmonth.sources.keyed_table import KeyedTable
 from personmonth.sources.sliced_table import SlicedTable
 from personmonth.sources.storage import Folder
 
@@ -64,7 +66,7 @@ class CostStream:
     output: Folder
     factors: CostFactors
 
-    @property
+    @cached_property
     def _totals(self) -> SlicedTable:
         return SlicedTable(
             self.output / "code_totals",
@@ -72,7 +74,7 @@ class CostStream:
             "batch_id bigint",
         )
 
-    @property
+    @cached_property
     def _costs(self) -> SlicedTable:
         return SlicedTable(self.output / "occupation_costs", COST_SCHEMA)
 
@@ -88,8 +90,8 @@ class CostStream:
             )
             self._costs.replace(factors.apply(self._totals.read(years)), years)
 
-        accepted = survey.accepted_rows(survey.selected_rows(rows))
-        panel = survey.panel(accepted, self.factors.settings.excluded_sectors)
+        complete = drop_missing(survey.accepted_rows(survey.selected_rows(rows)), survey.MEASURES)
+        panel = survey.panel(complete, self.factors.settings.excluded_sectors)
         totals = occupations.code_totals(panel)
         return {"occupation_costs": totals.writeStream.outputMode("update").foreachBatch(update)}
 
@@ -109,19 +111,19 @@ class ReleaseMonitor:
 
     output: Folder
 
-    @property
-    def _files(self) -> SlicedTable:
-        return SlicedTable(
+    @cached_property
+    def _files(self) -> KeyedTable:
+        return KeyedTable(
             self.output / "released_files",
             "window_start timestamp, path string, n_rows bigint, n_withheld bigint, "
             "batch_id bigint",
-            slice_by=f"unix_seconds(window_start) div {52 * _WEEK_SECONDS}",
+            keys=["window_start", "path"],
+            newest_first="batch_id DESC",
         )
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         def update(changed: DataFrame, batch_id: int) -> None:
-            stamped = changed.selectExpr("*", f"{batch_id}L AS batch_id")
-            self._files.merge(stamped, ["window_start", "path"], "batch_id DESC")
+            self._files.merge(changed.selectExpr("*", f"{batch_id}L AS batch_id"))
 
         facts = named(
             window_start=f"window(released_at, '{_WEEK_SECONDS} seconds').start",

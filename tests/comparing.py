@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from personmonth.queries.definitions import definition
@@ -38,6 +39,11 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def stored_rows(folder: Path) -> dict[Path, int]:
+    """The number of rows in each Parquet file below a folder."""
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")}
+
+
 def by_definition(name: str, tables_dir: str) -> pa.Table:
     """What a query must return, according to its SQL."""
     with duckdb.connect() as database:

@@ -11,6 +11,12 @@ from tests.comparing import assert_same_rows, physical_plan, rows_of
 
 RECORDS = klems_records("54", 2010, compensation=10, taxes=-1)
 BODY = industry_body(RECORDS)
+STRAY = industry_body([*RECORDS, "stray"])
+CODES = industry_body([], member="ParamValue")
+
+
+def with_repeated_name(body):
+    return '{"note": 1, "note": 2, ' + body[1:]
 
 
 def responses(spark, *bodies):
@@ -25,16 +31,22 @@ def test_each_body_gets_its_outcome(spark):
             BODY,
             industry_body(RECORDS, listed=True),
             json.dumps({"BEAAPI": {"Results": [{"Data": RECORDS}, {"Data": RECORDS}]}}, indent=80),
-            '{"note": 1, "note": 2, ' + BODY[1:],
+            with_repeated_name(BODY),
+            with_repeated_name(industry_body(RECORDS, listed=True).replace(": [", f":{' ' * 70}[")),
+            '{"note": {"Results": []}, ' + BODY[1:],
         ],
-        ("ok", 3): [industry_body([*RECORDS, "stray"])],
+        ("ok", 3): [STRAY, with_repeated_name(STRAY)],
         ("bad_json", 0): [
             *(None, "", " ", BODY[:-1], BODY + "]", BODY + BODY, f"{BODY},1", f'{BODY},"a":1'),
             *(BODY.replace('"', "'"), BODY[:-1] + ",}", BODY[:-1] + ', "n": NaN}'),
             *(BODY.replace("54", "5\t4"), BODY.replace("54", r"5\4"), f'{BODY}],"a":[1'),
+            *(BODY + ',{"end_mark":true}]} junk', BODY + ',{"mark":0}]} junk'),
+            *(f'1],"documents":[1,{BODY}', with_repeated_name(BODY) + "}"),
         ],
-        ("code_list", 0): [industry_body([], member="ParamValue")],
+        ("code_list", 0): [CODES, with_repeated_name(CODES)],
         ("no_data", 0): [
+            with_repeated_name(industry_body([], member="Error")),
+            *(json.dumps(BODY), industry_body(json.dumps(RECORDS))),
             *("null", "3", f"[{BODY}]", industry_body([]), BODY.replace("Data", "data")),
             json.dumps({"BEAAPI": {"Results": [{}, {"Data": RECORDS}]}}),
             json.dumps({"BEAAPI": {"Results": {"Data": RECORDS[0], "ParamValue": "none"}}}),
@@ -53,10 +65,10 @@ def test_a_failed_call_has_no_records_whatever_its_body(spark):
     assert_same_rows(failed, [(1, "failed_call"), (2, "failed_call")])
 
 
-def test_the_text_search_keeps_codes_written_with_escapes(spark):
-    table = responses(spark, '"5415"', '"\\u0035415"', '"54151 \\u00e9"', '"a\\/b"')
-    assert rows_of(answers.mentioning(table, "5415").select("response_id")) == [(0,), (1,)]
-    assert answers.mentioning(table, "a/b").count() == 4
+def test_the_text_search_keeps_codes_written_with_escapes_or_as_numbers(spark):
+    table = responses(spark, '"5415"', '"\\u0035415"', "[5415]", '"541 \\u00e9"', '"a\\/b"')
+    assert rows_of(answers.mentioning(table, "5415").select("response_id")) == [(0,), (1,), (2,)]
+    assert answers.mentioning(table, "a/b").count() == 5
 
 
 @pytest.mark.parametrize(
@@ -110,4 +122,5 @@ def test_the_last_entry_of_the_newest_code_list_counts(spark):
 def test_filters_on_the_result_do_not_repeat_the_parsing(spark, sample_dir):
     table = spark.read.parquet(f"{sample_dir}/use_responses.parquet")
     plan = physical_plan(use_table.benchmark_ratios(use_table.current(table), "5415"))
-    assert sum("from_json" in line for line in plan.splitlines()) == 1
+    unfiltered = physical_plan(answers.decode_answers(table, answers.USE_RECORDS))
+    assert plan.count("from_json") == unfiltered.count("from_json")

@@ -1,10 +1,14 @@
 """The command line, end to end."""
 
+from argparse import ArgumentParser
+
 import pytest
 
 from personmonth.cli import main
+from personmonth.cli_settings import add_settings, read_settings
 from personmonth.jobs.incremental import ArchiveStore, EstimateStore
 from personmonth.queries.catalog import QUERIES
+from personmonth.settings import DEFAULTS, CellRange
 from personmonth.sources.csv_tables import read_csv
 from tests.builders import survey_archive
 from tests.comparing import assert_matches_definition, assert_same_rows
@@ -30,6 +34,20 @@ def test_an_unknown_query_is_refused(capsys):
     assert "invalid choice" in capsys.readouterr().err
 
 
+def test_keys_recodes_and_ranges_can_be_set():
+    add_settings(parser := ArgumentParser())
+    assert read_settings(parser.parse_args([])) == DEFAULTS
+    options = ["--full-coverage", "--klems-recodes", "4A0=44-45", "--sector-recodes"]
+    options += ["--old-crosswalk", "Links!!B2:G9"]
+    options += ["--account-values", "C11:D96", "--first-year", "2020"]
+    settings = read_settings(parser.parse_args(options))
+    assert {("4A0", "44-45"), ("31G", "31-33")} < settings.klems_recodes.items()
+    assert "48TW" in settings.preferred_keys and settings.sector_recodes == {}
+    old = settings.crosswalks["old"]
+    assert (old.sheet, old.cells) == ("Links!", CellRange(2, 9, 2, 7))
+    assert settings.layout.years == range(2020, 2022)
+
+
 def test_archives_are_ingested_as_they_land(folder, tmp_path):
     landed = tmp_path / "survey_archives"
     landed.mkdir()

@@ -26,6 +26,8 @@ def checks(request, spark, sample_dir, odd_dir, tmp_path_factory):
         result = QUERIES[name](spark, folders[tables])
         if name in statements():
             assert_matches_definition(result, name, folders[tables])
+        elif name == "landed_file_audit":
+            assert [row.status for row in result.collect()] == ["missing", "missing"]
         else:
             assert not any(value for row in result.collect() for value in row)
 

@@ -1,13 +1,19 @@
 """Stored tables end up the same however their deliveries are split, repeated or interrupted."""
 
-import pytest
+from pyspark.sql import functions as F
 
 from personmonth.jobs import incremental
 from personmonth.jobs.incremental import ArchiveStore, CostStore, EstimateStore
 from personmonth.model import CostModel
 from personmonth.queries import files, updates
 from tests.builders import day, frame, survey_archive, zipped
-from tests.comparing import assert_matches_definition, assert_same_rows, by_definition, rows_of
+from tests.comparing import (
+    assert_matches_definition,
+    assert_same_rows,
+    by_definition,
+    rows_of,
+    stored_rows,
+)
 
 ROW = ("15-1256", "Developers", "54", 120, 90_000)
 
@@ -15,7 +21,7 @@ ROW = ("15-1256", "Developers", "54", 120, 90_000)
 def test_estimates_do_not_depend_on_how_rows_are_delivered(spark, odd_dir, folder, stop_at):
     rows = CostModel(spark, odd_dir).accepted_rows
     first, second, third = (rows.where(f"pmod(hash(row_id), 3) = {n}") for n in range(3))
-    store = EstimateStore(folder, area_buckets=2)
+    store = EstimateStore(folder)
     store.upsert(third)
     before = rows_of(store.read())
     with stop_at("versions"):
@@ -26,23 +32,30 @@ def test_estimates_do_not_depend_on_how_rows_are_delivered(spark, odd_dir, folde
     assert_matches_definition(store.read(), "current_estimates", odd_dir)
 
 
-def test_a_store_refuses_another_number_of_buckets(spark, odd_dir, folder):
-    rows = CostModel(spark, odd_dir).accepted_rows
-    EstimateStore(folder).upsert(rows)
-    with pytest.raises(ValueError, match="sliced by"):
-        EstimateStore(folder, area_buckets=4).upsert(rows)
+def test_a_revision_of_one_area_writes_only_its_rows(spark, sample_dir, folder, tmp_path):
+    store, rows = EstimateStore(folder), CostModel(spark, sample_dir).accepted_rows
+    store.upsert(rows)
+    before = sum(stored_rows(tmp_path).values())
+    area_id, n_estimates = store.read().groupBy("area_id").count().sort("count").first()
+    revised = rows.where(rows.area_id == area_id).withColumn("released_at", F.lit(day(0, 2030)))
+    store.upsert(revised)
+    assert sum(stored_rows(tmp_path).values()) - before == n_estimates < before / 5
+    assert store.read().where("year(released_at) > 2028").count() == n_estimates
 
 
-def test_a_refresh_leaves_other_years_as_stored(spark, odd_dir, folder, stop_at):
+def test_a_refresh_neither_reads_nor_writes_other_years(spark, odd_dir, folder, tmp_path, stop_at):
     model = CostModel(spark, odd_dir)
     rows, late = model.accepted_rows, "year = 2012 AND row_id % 2 = 0"
     store = CostStore(folder, model.factors.stored())
     store.build(rows.where(f"NOT ({late})"))
     other_years = {file for file in store.read().inputFiles() if "slice=2012" not in file}
-    with stop_at("versions"):
-        store.refresh(rows, rows.where(late))
-    assert store.refresh(rows, rows.where(late)) == [2012]
-    assert store.refresh(rows, rows.limit(0)) == []
+    for file in stored_rows(tmp_path / "survey_panel"):
+        if "slice=2012" not in file.parts:
+            file.write_text("made unreadable for the test")
+    with stop_at("costs/versions"):
+        store.refresh(rows.where(late))
+    assert store.refresh(rows.where(late)) == [2012]
+    assert store.refresh(rows.limit(0)) == []
     assert other_years < set(store.read().inputFiles())
     assert_same_rows(store.read().drop("refreshed"), by_definition("all_occupation_costs", odd_dir))
     assert rows_of(store.read().where("refreshed").select("year").distinct()) == [(2012,)]

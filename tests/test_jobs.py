@@ -1,13 +1,14 @@
 """The batch jobs on a made-up economy, from raw files whose right costs are worked out by hand."""
 
 import os
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from personmonth.cli import main
-from personmonth.jobs import exports, full_run, handoff
+from personmonth.jobs import exports, full_run, handoff, ingest
 from personmonth.jobs.landing import Landing
 from personmonth.jobs.outputs import read_handoff, read_quarantine
 from personmonth.model import CostModel
@@ -51,7 +52,7 @@ def raw_tables() -> dict[str, list]:
         return [(1, day(1), 200, body), (2, day(2), 200, body[:-9]), (3, day(3), 503, None)] * 2
 
     archives = [
-        (f"area-7/oews_{year % 100:02d}.zip", builders.survey_archive(year, SURVEY))
+        (f"area-7/{'x' * 300}/oews_{year % 100:02d}.zip", builders.survey_archive(year, SURVEY))
         for year in YEARS
     ]
     new = grid([["15-1256", *[None] * 5, "15-1132"], ["29-1141"]], top=7)
@@ -124,6 +125,7 @@ def test_raw_files_give_the_costs_and_every_reject_has_its_reason(spark, landing
         "survey_files": ["unreadable_archive"],
         "survey_sheet_rows": ["bad_tot_emp"] * 4,
         "crosswalk_books": [],
+        "crosswalk_sheets": [],
         "account_books": ["legacy_xls"],
         "series_answers": failed_calls,
         "series_years": ["missing_value"],
@@ -154,6 +156,74 @@ def test_a_stopped_run_redoes_only_what_is_incomplete(spark, landing, tmp_path,
     assert csv_files(tmp_path) == resumed
 
 
+def test_an_edit_of_equal_length_redoes_its_stage_and_the_last(spark, landing, tmp_path):
+    copy, output = str(shutil.copytree(landing, tmp_path / "landing")), tmp_path / "output"
+    full_run.from_raw_files(spark, copy, str(output))
+    before = csv_files(output)
+    for file in Path(copy, "series_responses", "log").glob("*.json"):
+        file.write_text(file.read_text().replace('\\"20\\"', '\\"40\\"'))
+        file.with_name(f".{file.name}.crc").unlink()
+    assert rows_of(full_run.from_raw_files(spark, copy, str(output)))[0] == (2008, 33_750, 14_583)
+    changed = {table for table, names in csv_files(output).items() if names != before[table]}
+    assert changed == {"benefits_multiplier", "monthly_costs"}
+
+
+def test_unpacked_folders_stand_in_for_the_archives(spark, landing, folder, tmp_path):
+    shutil.copytree(landing, tmp_path / "landing", ignore=shutil.ignore_patterns("survey_archives"))
+    archives = frame(spark, raw_tables()["survey_archives"], "survey_archives")
+    unpacked = ingest.unpack_archives(archives, folder)
+    for place in ("first", "second/nested/deeper"):
+        target = tmp_path / "landing" / "survey_folders" / place
+        shutil.copytree(unpacked.path, target, ignore=shutil.ignore_patterns("_*"))
+    costs = full_run.from_raw_files(spark, (folder / "landing").path, folder.path)
+    assert rows_of(costs) == EXPECTED
+
+
+def test_every_file_that_gives_too_little_is_reported(spark, folder, tmp_path):
+    sheet = workbook({"Table": grid([builders.SURVEY_HEADER, SURVEY[0]])})
+    landed = {
+        "survey_archives/1--oews_08.zip": b"",
+        "survey_archives/2--oews_08.zip": b"cut",
+        "survey_archives/3--oews_08.zip": builders.zipped({"notes": b""}),
+        "survey_archives/4--oews_08.zip": builders.survey_archive(2008, SURVEY),
+        "survey_archives/5--oews_08.zip": builders.zipped(
+            {"natsector_M2008_dl.xlsx": sheet, "natsector_M2008_dl (1).xlsx": b""}
+        ),
+        "account_books/6--a.xlsx": b"",
+        "account_books/7--a.xlsx": workbook({"Contents": {}, "Data": {(11, 2): "Farms"}}),
+        "account_books/8--a.xlsx": accounts_book({"Farms": 1.0}),
+        "crosswalk_books/new.xlsx": raw_tables()["crosswalk_books"][0][1],
+        "crosswalk_books/old.xlsx": workbook({"Renamed": grid(["abc"], top=12)}),
+        "crosswalk_books/_old.xlsx": b"unseen",
+    }
+    for name, content in landed.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    main(["audit", "--landing", folder.path, "--output", folder.path])
+    report = read_quarantine(folder, "landed_files")
+    assert_same_rows(
+        report.selectExpr("substring_index(item, '/', -1)", "status", "n_rows", "reason"),
+        [
+            ("1", "empty", 0, "empty_file"),
+            ("2", "unreadable", 0, "unreadable_archive"),
+            ("3", "incomplete", 0, "no_rows"),
+            ("5", "incomplete", 1, "empty_file in natsector_M2008_dl (1).xlsx"),
+            ("6", "empty", 0, "empty_file"),
+            ("7", "incomplete", 12, "missing_title: Wages and salaries"),
+            ("old.xlsx", "incomplete", 0, "no_rows"),
+            ("_old.xlsx", "unreadable", 0, "hidden_name"),
+            (CROSSWALK_RANGES["old"].sheet, "missing", 0, "missing_sheet"),
+        ],
+    )
+
+
+def test_an_empty_answer_file_is_a_call_to_repeat(folder, tmp_path):
+    (tmp_path / "use_responses" / "documents").mkdir(parents=True)
+    (tmp_path / "use_responses" / "documents" / "4--answer.json").touch()
+    handoff.use_table_ratios(Landing(folder).read("use_responses"), folder)
+    assert rows_of(read_quarantine(folder, "use_answers")) == [(4, "bad_json")]
+
+
 def test_other_settings_are_not_taken_for_a_finished_run(landing, folder):
     command = ["run", "--landing", landing, "--output", folder.path]
     main([*command, "--target", "29-1141"])
@@ -178,6 +248,13 @@ def test_decoded_files_serve_every_occupation_and_area(spark, landing, folder):
     rows = model.table("survey_rows").select("row_id", "area_id")
     assert_same_rows(rows, [(row_id + 1, 7) for row_id in range(4 * len(SURVEY))])
 
+    output = folder / "output"
+    matching = "--klems-recodes 31MF=31-33 --preferred-keys 48TX --denominator costed".split()
+    main(["cost", "--tables", folder.path, "--output", output.path, *matching])
+    assert rows_of(read_handoff(output, "monthly_costs"))[0] == (2008, 25_312, 22_583)
+    assert read_quarantine(output, "survey_rows").count() == 4
+    assert read_quarantine(output, "use_answers").count() == 2
+
 
 def test_workbooks_of_another_layout_can_be_read(spark, folder):
     layout = AccountsLayout(*map(CellRange.parse, ["A1:A5", "A2:A3", "AA2:AB3"]), first_year=2020)

@@ -73,6 +73,28 @@ def test_answer_bodies_are_summed_up_before_any_shuffle(spark, sample_dir):
     assert steps.index("Generate") < steps.index("HashAggregate") < steps.index("Exchange")
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "series_annual_means",
+        "all_benefits_multipliers",
+        "quarterly_series_growth",
+        "frequent_klems_labels",
+        "yearly_factors",
+    ],
+)
+def test_no_body_is_shuffled_to_drop_copies(spark, sample_dir, name):
+    plan = physical_plan(QUERIES[name](spark, sample_dir))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("body" in columns for columns in shuffled)
+
+
+def test_only_repeated_answers_are_shuffled_to_list_all_records(spark, sample_dir):
+    steps = operators(QUERIES["series_observations"](spark, sample_dir))
+    assert steps.count("Exchange") == 1
+    assert steps[: steps.index("Exchange")].count("BroadcastHashJoin") == 2
+
+
 def test_area_costs_shuffle_only_to_aggregate(spark, odd_dir):
     steps = operators(CostModel(spark, odd_dir).area_costs)
     assert (steps.count("Exchange"), steps.count("BroadcastHashJoin")) == (3, 3)

@@ -4,7 +4,7 @@ import hashlib
 import html
 import io
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow.parquet as pq
@@ -129,13 +129,17 @@ def decoded_dir(spark, sample_dir, book_cells, sheet_rows, crosswalk_rows, tmp_p
 def test_workbook_cells(spark, sample_dir, book_cells):
     assert_same_rows(files.workbook_cells(spark, sample_dir), book_cells)
     sizes = reading.workbook_sheet_sizes(spark, sample_dir)
-    assert sizes.groupBy().sum("n_cells").first()[0] == len(book_cells)
+    counts = Counter((cell[0], cell[1], cell[4]) for cell in book_cells)
+    assert_same_rows(sizes, [(*sheet, count) for sheet, count in counts.items()])
 
 
 def test_workbook_ranges_and_titles(spark, sample_dir, book_cells, decoded_dir):
-    labels = [(c[0], c[5]) for c in book_cells if (c[1], c[3]) == (2, 2) and 11 <= c[2] <= 96]
-    found = reading.first_measure_range(spark, sample_dir).select("book_id", "label").dropna()
-    assert_same_rows(found, [label for label in labels if label[1] is not None])
+    rows = defaultdict(lambda: dict.fromkeys([2, 14, 25], (None, None)))
+    for book_id, index, row_no, col_no, _, *value in book_cells:
+        if index == 2 and 11 <= row_no <= 96 and col_no in (2, 14, 25):
+            rows[book_id, row_no][col_no] = tuple(reversed(value))
+    expected = [sum(cells.values(), place) for place, cells in rows.items()]
+    assert_same_rows(reading.first_measure_range(spark, sample_dir), expected)
     catalog = reading.workbook_sheet_catalog(spark, sample_dir)
     assert_matches_definition(catalog, "sheet_catalog", decoded_dir)
 
@@ -161,8 +165,63 @@ def test_archive_sheet_rows(spark, sample_dir, sheet_rows):
         for row in sheet_rows
     ]
     assert_same_rows(files.archive_sheet_rows(spark, sample_dir), expected)
-    wages = {(*row[:3], row[4], row[9]) for row in expected if row[4] is not None}
-    assert wages <= set(rows_of(reading.archived_wage_columns(spark, sample_dir)))
+
+
+def test_archived_workbooks_and_their_wage_columns(spark, sample_dir):
+    books = [
+        (archive_id, member, book)
+        for archive_id, _, _, content in table(sample_dir, "survey_archives")
+        for member, book in unzip(content).items()
+        if member.endswith((".xls", ".xlsx"))
+    ]
+    assert_same_rows(reading.archived_workbooks(spark, sample_dir), books)
+    expected = []
+    for *place, book in books:
+        rows = next(iter(sheets_by_pattern(book).values()), {})
+        header = {title.lower(): col_no for col_no, title in rows.pop(1, {}).items()}
+        for row_no, row in rows.items() if {"occ_code", "a_mean"} <= set(header) else ():
+            code, wage = row.get(header["occ_code"]), row.get(header["a_mean"])
+            if (code, wage) != (None, None):
+                cells = number(code), text(code), number(wage), text(wage)
+                expected.append((*place, row_no, *cells))
+    assert_same_rows(reading.archived_wage_columns(spark, sample_dir), expected)
+
+
+def test_headed_sheet_ranges(spark, sample_dir):
+    layouts = {
+        "OES2019 Hybrid": ("new", 6, 874, 9, str.strip),
+        "OES use of combined SOC data.": ("old", 11, 838, 6, str),
+    }
+    expected = []
+    for path, content in table(sample_dir, "crosswalk_books"):
+        for name, rows in sheets_by_pattern(content).items():
+            kind, header, last, width, tidy = layouts.get(name, (None, 0, 0, 0, None))
+            expected += [
+                (path, kind, row_no, col_no, tidy(rows[header][col_no]), text(value), number(value))
+                for row_no in range(header + 1, last + 1)
+                for col_no, value in rows[row_no].items()
+                if col_no <= width
+            ]
+    assert_same_rows(files.headed_sheet_ranges(spark, sample_dir), expected)
+
+
+def test_landed_file_audit(spark, sample_dir, decoded_dir, sheet_rows, crosswalk_rows):
+    sources = {
+        "survey": ("survey_archives", sheet_rows),
+        "accounts": ("account_books", rows_of(by_definition("value_added_panel", decoded_dir))),
+        "crosswalk": ("crosswalk_books", crosswalk_rows),
+    }
+    expected = [
+        (source, str(file[0]), file[source != "crosswalk"], sum(row[0] == file[0] for row in rows))
+        for source, (name, rows) in sources.items()
+        for file in table(sample_dir, name)
+    ]
+    assert_same_rows(files.landed_file_audit(spark, sample_dir).drop("status"), expected)
+
+
+def test_unpacked_survey_wages(spark, sample_dir, decoded_dir):
+    wages = occupations.unpacked_survey_wages(spark, sample_dir)
+    assert_matches_definition(wages, "occupation_wages", decoded_dir)
 
 
 def test_occupation_wages_job(spark, sample_dir, decoded_dir):

@@ -9,12 +9,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from personmonth.operators import staging
+from personmonth.session import shared_folder
 from personmonth.sources.csv_tables import read_csv, write_csv
-from personmonth.sources.files import read_deliveries, write_deliveries
+from personmonth.sources.files import read_deliveries, read_files, write_deliveries, write_files
+from personmonth.sources.keyed_table import KeyedTable
 from personmonth.sources.sliced_table import SlicedTable
 from personmonth.sources.tables import write_table
-from tests.builders import frame
-from tests.comparing import assert_same_rows, rows_of
+from tests.builders import day, frame
+from tests.comparing import assert_same_rows, rows_of, stored_rows
 
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
 
@@ -73,12 +75,28 @@ def test_only_earlier_output_is_ever_replaced(spark, folder, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_deliveries_keep_their_number_and_bytes_under_any_path(spark, folder):
-    paths = ["a/oews_08.zip", "../_x", "", "a:b*%20/" + "é" * 400, "17--x", "x.gz"]
-    given = [(n * 9_000 - 9_000, path, bytes([n, 0, 255])) for n, path in enumerate(paths)]
-    write_deliveries(frame(spark, given, "account_books"), folder / "new", "book_id")
-    found = read_deliveries(folder / "new", "book_id").select("book_id", "content")
-    assert_same_rows(found, [(number, content) for number, _, content in given])
+ODD_PATHS = ["a/oews_08.zip", "../_x", "", "a:b*%20/" + "é" * 400, "17--x", "x.gz", "é", "è", "-"]
+
+
+def test_deliveries_keep_their_number_path_time_and_bytes(spark, folder):
+    given = [(n * 9_000 - 9_000, path, day(n), bytes(n)) for n, path in enumerate(ODD_PATHS)]
+    write_deliveries(frame(spark, given, "survey_archives"), folder / "a +%", "archive_id")
+    assert_same_rows(read_deliveries(folder / "a +%", "archive_id"), given)
+
+
+def test_files_with_odd_names_do_not_collide(spark, folder, either_join):
+    given = [(path, path.encode()) for path in ODD_PATHS]
+    write_files(frame(spark, given, "crosswalk_books"), folder / "new")
+    assert_same_rows(read_files(folder / "new").select("path", "content"), given)
+
+
+def test_empty_and_hidden_files_are_listed(folder, tmp_path):
+    (tmp_path / "a b").mkdir()
+    landed = {"full": b"1", "a b/empty": b"", "a b/_hidden": b"2", "_SUCCESS": b""}
+    for name, content in landed.items():
+        (tmp_path / name).write_bytes(content)
+    found = read_files(folder).selectExpr("substring_index(path, '/', -1)", "content")
+    assert_same_rows(found, [("full", b"1"), ("empty", b""), ("_hidden", None)])
 
 
 @pytest.fixture
@@ -102,6 +120,24 @@ def test_a_merge_rewrites_only_the_slices_it_touches(spark, table, either_join):
     assert not any(path in file for path in superseded for file in table.read().inputFiles())
 
 
+def test_a_table_refuses_another_slicing(folder, table):
+    with pytest.raises(ValueError, match="sliced by"):
+        SlicedTable(folder, table.schema, "seen").read()
+
+
+def test_many_small_merges_write_little_and_leave_little_behind(spark, folder, tmp_path):
+    table = KeyedTable(folder, "id bigint, seen int", ["id"], "seen DESC")
+    table.merge(spark.range(1000).selectExpr("id", "0 AS seen"))
+    written = {}
+    for seen in range(1, 13):
+        table.merge(spark.range(seen, seen + 10).selectExpr("id", f"{seen} AS seen"))
+        written |= stored_rows(tmp_path)
+    assert_same_rows(table.read(), [(n, min(n, 12) if n < 22 else 0) for n in range(1000)])
+    assert sum(written.values()) < 1250 and sum(stored_rows(tmp_path).values()) < 1100
+    table.merge(spark.range(500).selectExpr("id", "5 AS seen"))
+    assert len(table.layers.slices()) == 1 and table.read().where("seen = 5").count() == 484
+
+
 def test_a_slice_can_be_emptied(spark, table):
     table.replace(frame(spark, [], table.schema), [1])
     assert rows_of(table.read()) == [(2, "a", 1)]
@@ -118,10 +154,10 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, table):
 
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     [file] = staging.stage(spark.range(1).coalesce(1)).inputFiles()
-    assert staging.shared_folder(spark).removeprefix("file:") in file
+    assert shared_folder(spark).removeprefix("file:") in file
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        staging.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -12,7 +12,7 @@ from personmonth.streaming.answers import BenefitsMultiplierStream, KlemsRatioSt
 from personmonth.streaming.running import run
 from personmonth.streaming.survey import CostStream, PanelStream, ReleaseMonitor
 from tests.builders import day, deliver, industry_body, klems_records, survey_row
-from tests.comparing import assert_matches_definition, by_definition, rows_of
+from tests.comparing import assert_matches_definition, by_definition, rows_of, stored_rows
 
 
 @pytest.fixture
@@ -84,3 +84,17 @@ def test_a_late_older_answer_does_not_bring_back_a_withdrawn_row(folder, tmp_pat
     assert after_answer(2, fetched=5, compensation="(NA)") == []
     assert after_answer(3, fetched=4, compensation=10) == []
     assert after_answer(4, fetched=5, compensation=10) == [(4,)]
+
+
+def test_an_answer_on_one_industry_writes_only_its_rows(folder, tmp_path):
+    def after_answer(response_id: int, industries: range) -> int:
+        years = range(2008, 2020)
+        keys = [(str(industry), year) for industry in industries for year in years]
+        records = [klems_records(*key, compensation=1)[0] for key in keys]
+        deliver(tmp_path, "klems_responses", [(response_id, day(0), 200, industry_body(records))])
+        ratios = run(KlemsRatioStream(folder / "out"), folder)
+        assert ratios.where(f"response_id = {response_id}").count() == len(records)
+        return sum(stored_rows(tmp_path / "out").values())
+
+    assert after_answer(1, range(100)) == 2 * 1200
+    assert after_answer(2, range(1)) == 2 * (1200 + 12)

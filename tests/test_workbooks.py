@@ -67,7 +67,8 @@ def test_unreadable_workbooks_give_no_cells_and_go_to_quarantine(spark, folder):
     cells = ingest.workbook_cells(books, folder)
     assert_same_rows(cells, [(0, 1, 1, 1, "One", None, 0.0), (0, 1, 1, 2, "One", "", None)])
     reasons = dict(rows_of(read_quarantine(folder, "account_books").drop("path")))
-    assert reasons == dict.fromkeys([1, 3, 4], "unreadable_workbook") | {2: "legacy_xls"}
+    damaged = dict.fromkeys([1, 3], "unreadable_workbook")
+    assert reasons == damaged | {2: "legacy_xls", 4: "empty_file"}
 
 
 def test_crosswalks_come_from_their_ranges_only(spark):
@@ -93,6 +94,41 @@ def test_a_range_can_name_its_sheet_by_position(spark):
     assert_same_rows(rows.select("row_no", "last.text"), [(2, "c")])
 
 
+def test_a_range_takes_its_headers_from_its_first_row_or_another_range(spark, folder):
+    cells = grid([["\u00a0code\t", 7, "code"], ["x ", "y", None], ["a", 1, "b"]])
+    books = frame(spark, [("p", workbook({"A": cells}))], "crosswalk_books")
+    ranges = {
+        "apart": SheetRange(
+            "A", CellRange.parse("B3:C3"), {"c": "code"}, CellRange.parse("A1:B1"), True
+        ),
+        "first": SheetRange("A", CellRange.parse("A2:C3"), {"c": "x "}, "first_row"),
+        "none": SheetRange("A", CellRange.parse("C3:C3"), {"c": 1}),
+        "lost": SheetRange("B", CellRange.parse("A1:A1")),
+    }
+    named_cells = ingest.range_cells(books, ranges, folder).drop("path", "row_no")
+    assert_same_rows(
+        named_cells,
+        [
+            ("apart", 2, "code", None, 1.0),
+            ("apart", 3, None, "b", None),
+            ("first", 1, "x ", "a", None),
+            ("first", 2, "y", None, 1.0),
+            ("first", 3, None, "b", None),
+            ("none", 3, None, "b", None),
+        ],
+    )
+    assert rows_of(read_quarantine(folder, "sheets")) == [("B", "missing_sheet")]
+    rows = workbooks.read_ranges(books, [], ranges).select("range_name", "c.*")
+    assert_same_rows(rows, [("apart", 1.0, None), ("first", None, "a"), ("none", None, "b")])
+
+
+def test_sheets_that_are_not_wanted_are_only_checked():
+    book = workbook({"A": grid("a"), "B": grid("b")})
+    assert read_workbook(book, ["B"]) == [("A", {}), ("B", grid("b"))]
+    with pytest.raises(UnreadableFile):
+        read_workbook(raw_workbook({"One": "", "Two": "<row>"}), [1])
+
+
 @pytest.mark.parametrize("text", ["A1", "B2:A2", "a1:b2", "AAAA1:AAAA2"])
 def test_malformed_ranges_are_refused(text):
     with pytest.raises(ValueError):
