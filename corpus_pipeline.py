@@ -1,7 +1,12 @@
 """From raw documents to a filtered, deduplicated, mixed and tokenized training corpus.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of input tables. All but the last return the columns that they were given.
+of input tables. All but the last return the columns that they were given, whatever their names.
+
+Every stage takes texts of any length and gives an empty table for an empty one. A null or wordless
+text goes in the first stage; the others pass it on, and it has no tokens. Of equal texts the
+smallest id stays, a null id counting as the largest, and a repeated row is kept once from the third
+stage on. A null source is a source of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +22,7 @@ from personmonth.operators.staging import stage
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn grades from the ``labels`` table, and drop what is likely junk or toxic, or wordless."""
+    """Learn grades from the ``labels`` table, and drop wordless and likely junk or toxic texts."""
     ratings = ratings_from_labels(read_table(spark, sf_dir, "labels"))
     return select_by_grade(docs, train_grade_model(docs, ratings))
 
@@ -43,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id`` and ``source`` its token ``ids`` and a digest of their decoding."""
+    """Each row's ``doc_id``, ``source`` and token ``ids``, with a digest of their decoding."""
     tokenized = bpe.round_trip(docs.select("doc_id", "source", "text"), load_vocabulary(spark))
     return tokenized.selectExpr(
         "doc_id",

@@ -104,7 +104,8 @@ class BallTree:
         first_leaf = len(self.radii) // 2
 
         def bounds(queries: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-            return np.vecdot(real[queries], self.centers[nodes]) + lengths[queries] * self.radii[nodes]
+            at_center = np.vecdot(real[queries], self.centers[nodes])
+            return at_center + lengths[queries] * self.radii[nodes]
 
         def score(queries: np.ndarray, leaf: int) -> int:
             rows = slice(*self.spans[leaf])

@@ -14,7 +14,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored
 QUALIFY rank <= 20
@@ -25,10 +26,10 @@ WITH numbered AS (
     SELECT doc_id, unnest(parts) AS line, (generate_subscripts(parts, 1) - 1)::INT AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), ahead AS (
-    SELECT doc_id, number, list(line) OVER next_three AS lines, list(number) OVER next_three AS numbers
+    SELECT doc_id, number, list(line) OVER three AS lines, list(number) OVER three AS numbers
     FROM numbered
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-    WINDOW next_three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), later_runs AS (
     SELECT doc_id, number AS first_line, numbers[n] AS last_line
     FROM ahead, unnest(generate_series(1, len(lines))) AS lengths(n)
@@ -59,7 +60,8 @@ WITH rules(verdict, rule_host, rule_path) AS (
     FROM pages
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
-FROM places LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+FROM places
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY len(rule) DESC) = 1
 """
 
@@ -73,7 +75,7 @@ WITH texts AS (
             [md5_number(bytes[n:n + 399]) FOR n IN range(1, octet_length(bytes) - 398)] AS digests
         FROM texts)
 ), repeated AS (
-    SELECT doc_id, start, row_number() OVER (PARTITION BY digest ORDER BY doc_id, start) > 1 AS later
+    SELECT *, row_number() OVER (PARTITION BY digest ORDER BY doc_id, start) > 1 AS later
     FROM strings
     QUALIFY count(*) OVER (PARTITION BY digest) > 1
 ), stepped AS (

@@ -54,7 +54,7 @@ def delete_repeated_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFra
 
 
 def drop_repeated_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
-    """As :func:`delete_repeated_lines`, with no new column, and without rows that lost every word."""
+    """As :func:`delete_repeated_lines`, with no new column and no row that lost every word."""
     cleared = _cleared(docs, size).where("deleted IS NULL OR NOT emptied")
     return take_back(cleared, docs, text="cleared")
 
@@ -106,14 +106,16 @@ def _extend(lines: DataFrame, seeds: DataFrame, size: RunSize) -> DataFrame:
     however many there are. A longer match has further seeds, whose extensions overlap and cover it.
     """
     reach = size.lines - 1
-    starts = f"array_distinct(flatten(transform(seeds, p -> sequence(greatest(p - {reach}, 0), p))))"
+    backwards = f"transform(seeds, p -> sequence(greatest(p - {reach}, 0), p))"
+    starts = f"array_distinct(flatten({backwards}))"
     lengths = f"sequence(1, least({size.lines}, size(lines) - start))"
     grown = f"transform({starts}, start -> transform({lengths}, n -> slice(lines, start + 1, n)))"
     described = """struct(
         array_min(run.hash) AS fingerprint, xxhash64(run.hash, run.n_bytes) AS content,
         run[0].number AS first_line, element_at(run, -1).number AS last_line)"""
     runs = f"filter(flatten({grown}), run -> {size.reached_by('run')})"
-    return lines.join(seeds, "doc").selectExpr("doc", f"inline(transform({runs}, run -> {described}))")
+    seeded = lines.join(seeds, "doc")
+    return seeded.selectExpr("doc", f"inline(transform({runs}, run -> {described}))")
 
 
 def _lines_of_later_runs(runs: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def _replicated(docs: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
 
 
 def _with_poisson_range(rates: DataFrame) -> DataFrame:
-    """Add the counts ``fewest`` to ``most``, which hold all that a double can tell of the ``mass``."""
+    """Add the counts ``fewest`` to ``most``, which hold the whole ``mass`` up to rounding."""
     ranged = rates.selectExpr(
         "*",
         "greatest(floor(rate - 9 * sqrt(rate)), 0L) AS fewest",
@@ -112,7 +112,7 @@ def _with_poisson_range(rates: DataFrame) -> DataFrame:
 
 
 def _walk_poisson(level: str) -> str:
-    """Sum the Poisson terms: their ``total``, and ``below``, the count at which it passes ``level``.
+    """The ``total`` of the Poisson terms, and ``below``, the count at which it passes ``level``.
 
     The terms are relative to the first, so they neither vanish nor overflow at any rate.
     """

@@ -8,7 +8,7 @@ A bucket can hold a third of the corpus, so its pairs are never listed.
    nearly all of a group with one pass over its texts.
 3. A bucket whose members now are all connected has nothing more to give. In the others, the
    documents outside the pivot's group are verified against all members, block by block. Where that
-   is much work, an exact bound first sets aside those that share too few shingles with other groups.
+   is much work, an exact bound first sets aside those that share too little with other groups.
 
 So every two documents that share a bucket end up connected, or are proven to have no link.
 """
@@ -41,9 +41,9 @@ from personmonth.operators.staging import concurrently, stage
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if their sets of ``shingle_words`` words reach this Jaccard ``threshold``.
+    """Documents are linked if their sets of shingles reach this Jaccard ``threshold``.
 
-    The bands, of at most ``signature_length`` slots in all, are laid out so that a pair right at the
+    The bands, of at most ``signature_length`` slots in all, are laid out so that a pair at the
     threshold shares no bucket with a probability of at most ``miss_rate``. A block of about
     ``block_documents`` documents, or fewer with ``block_shingles`` shingles, is verified at a time.
     """
@@ -111,7 +111,9 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    n_bands, n_rows = banding(similarity.threshold, similarity.signature_length, similarity.miss_rate)
+    n_bands, n_rows = banding(
+        similarity.threshold, similarity.signature_length, similarity.miss_rate
+    )
 
     @F.arrow_udf("n_shingles long, digest binary, buckets array<long>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -227,7 +229,9 @@ def _without_hopeless(members: DataFrame, texts: DataFrame, similarity: Similari
     return stage(judged.where(hopeful).select(*members.columns))
 
 
-def _private_shingle_counts(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _private_shingle_counts(
+    tiles: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """For each node, ``n_private``: its shingles that no node of another label has.
 
     The texts of a tile are much alike, so it lists each of its shingles once, with their holders.
@@ -248,7 +252,7 @@ def _private_shingle_counts(tiles: DataFrame, texts: DataFrame, similarity: Simi
     schema = "shingle long, low long, high long, holders array<long>"
     index = stage(_by_tile(tiles, texts).applyInArrow(invert, schema))
     spans = index.groupBy("shingle").agg(*named(mixed="min(low) != max(high)"))
-    private = index.where("low = high").join(as_lookup(spans.where("mixed")), "shingle", "left_anti")
+    private = index.where("low = high").join(as_lookup(spans.where("mixed")), "shingle", "anti")
     holders = private.selectExpr("explode(holders) AS node")
     return holders.groupBy("node").agg(*named(n_private="count(*)"))
 

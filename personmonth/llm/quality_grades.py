@@ -39,7 +39,7 @@ class GradeModel:
 
 @dataclass(frozen=True)
 class Selection:
-    """A text is kept if it has ``min_probability`` of ``min_grade`` or more, by default the top one.
+    """A text is kept if it has ``min_probability`` of at least ``min_grade``, by default the top.
 
     It is also kept if its own n-grams lower its score by no more than ``benefit_of_doubt``. So a
     model that had too few ratings to be sure of any text keeps them.

@@ -65,7 +65,9 @@ def shard_by_bytes(
         raise ValueError("n_shards must be positive, and the tolerance not negative")
     major, minor = (f"coalesce(bigint({value}), {_HIGHEST}L)" for value in (key, "doc_id"))
     rows = set_aside(
-        docs, key=f"struct({major} AS major, {minor} AS minor)", size=f"greatest(bigint({size}), 1L)"
+        docs,
+        key=f"struct({major} AS major, {minor} AS minor)",
+        size=f"greatest(bigint({size}), 1L)",
     )
     per_shard = math.ceil(shuffle_partitions(docs) / n_shards)
     n_ranges = n_shards * per_shard
@@ -122,7 +124,7 @@ def _keys_at(histogram: _Histogram, edges: Iterable[int]) -> list[Key]:
 
 
 def _probes_between(first: Key, last: Key, n_targets: int = 1) -> set[Key]:
-    """Evenly spaced boundaries that part ``first`` from ``last``; ids only if the keys are equal."""
+    """Evenly spaced boundaries that part ``first`` from ``last``; by id if the keys are equal."""
     steps = n_targets * PROBES_PER_INTERVAL
 
     def spaced(low: int, high: int) -> set[int]:

@@ -1,4 +1,4 @@
-"""What one task does for the suffix-array dedup: cut texts at anchors, and sort a block's suffixes."""
+"""What one task does for the suffix-array dedup: cut texts at anchors, and sort suffixes."""
 
 import numpy as np
 

@@ -1,4 +1,4 @@
-"""What one task does for the tokenizer: encode leaves, and join encoded halves into exact wholes."""
+"""What one task does for the tokenizer: encode leaves, and join encoded halves exactly."""
 
 import unicodedata
 from collections.abc import Callable, Sequence

@@ -68,9 +68,9 @@ def top_k_inner_products(
 
 
 def _dealt(rows: DataFrame, number: str, part_rows: int, name: str) -> tuple[DataFrame, int]:
-    """The usable vectors, dealt by id into parts of about ``part_rows``, and the number of parts."""
+    """The usable vectors, dealt by id into parts of about ``part_rows``, and how many those are."""
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
-    usable = rows.selectExpr("bigint(vec_id) vec_id", f"cast(embedding AS array<{number}>) embedding")
+    usable = rows.select(*named(vec_id="bigint(vec_id)", embedding=f"embedding::array<{number}>"))
     usable = usable.where(f"vec_id IS NOT NULL AND {finite}")
     n_parts = max(math.ceil(rows.count() / part_rows), 1)
     vectors = usable.groupBy("vec_id").agg(*named(embedding="min(embedding)"))

@@ -49,7 +49,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> D
     """The ``text`` and labels of a bounded sample, with a random ``lot`` for each text.
 
     Labels without a document or a text are passed over. Texts that agree in their smallest or their
-    largest shingle hash count once, or the words of one much copied page would be learnt as a fault.
+    largest shingle hash count once, or the words of a much copied page would be learnt as a fault.
     """
 
     @F.arrow_udf("array<long>")
@@ -108,7 +108,7 @@ def telling_features(sample: DataFrame, faults: Sequence[str], training: Trainin
 
 
 def _strongest(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int, training: Training) -> np.ndarray:
-    """The places of the features to keep, of those in ``a`` of ``n_a`` and ``b`` of ``n_b`` texts."""
+    """Which features to keep, of those found in ``a`` of ``n_a`` and ``b`` of ``n_b`` texts."""
 
     def log_likelihood(hits: np.ndarray, total: int) -> np.ndarray:
         return sum(n * np.log(np.maximum(n, 1) / max(total, 1)) for n in (hits, total - hits))
@@ -144,4 +144,5 @@ def collect_examples(sample: DataFrame, features: np.ndarray) -> tuple[NgramCoun
     cells = table["cells"].combine_chunks()
     column, count = (field.to_numpy() for field in cells.flatten().flatten())
     row, sizes = pc.list_parent_indices(cells).to_numpy(), table["n_words"].to_numpy()
-    return NgramCounts(row, column.astype(np.intp), count, sizes, len(features)), table.select(names)
+    counts = NgramCounts(row, column.astype(np.intp), count, sizes, len(features))
+    return counts, table.select(names)

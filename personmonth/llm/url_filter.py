@@ -76,7 +76,7 @@ def judge_urls(
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A-Z in lower case,
     and the path from there to ``?``, ``#`` or the end. A URL that is null or has no ``://`` has
     neither: both are empty. A rule fits its host and all subdomains if the path starts with the
-    rule's, and the longest rule wins. Where none fits, the rule is null and the verdict ``default``.
+    rule's, and the longest wins. Where none fits, the rule is null and the verdict ``default``.
 
     Rows are judged one by one, so a hot host costs nothing. The trie is broadcast; rules that make
     it larger than ``max_trie_bytes`` are refused.

@@ -29,7 +29,8 @@ def test_a_footer_in_most_documents_stays_only_in_the_first(spark, either_join):
     footer = "All rights reserved\nContact\nImprint"
     rows = [(n, f"Heading\nstory {n}\n{footer}\nend {n}") for n in range(3000)]
     cleared = drop_repeated_lines(documents(spark, rows[::-1]))
-    assert_same_rows(cleared, [rows[0], *((n, f"Heading\nstory {n}\nend {n}") for n in range(1, 3000))])
+    shortened = [(n, text.replace(f"{footer}\n", "")) for n, text in rows[1:]]
+    assert_same_rows(cleared, [rows[0], *shortened])
 
 
 def test_a_very_long_copy_is_deleted_whole(spark):

@@ -20,7 +20,11 @@ def docs(spark):
 
 
 def test_rates_bring_each_source_to_its_share(docs):
-    expected = [("web", 160_000, 4 / 7, 0.75), ("books", 40_000, 2 / 7, 1.5), (None, 10_000, 1 / 7, 3.0)]
+    expected = [
+        ("web", 160_000, 4 / 7, 0.75),
+        ("books", 40_000, 2 / 7, 1.5),
+        (None, 10_000, 1 / 7, 3.0),
+    ]
     assert_same_rows(source_rates(docs), expected)
 
 
@@ -55,7 +59,8 @@ def test_the_order_is_global_and_depends_on_the_seed_alone(docs):
     mixed = rows_of(mix_sources(docs).select("shuffle_key", "doc_id", "source"))
     assert [row[0] for row in mixed] == sorted(row[0] for row in mixed)
     assert {source for _, _, source in mixed[:100]} == {"web", "books", None}
-    assert mixed == rows_of(mix_sources(docs.repartition(3)).select("shuffle_key", "doc_id", "source"))
+    moved = mix_sources(docs.repartition(3))
+    assert mixed == rows_of(moved.select("shuffle_key", "doc_id", "source"))
     assert [row[1:2] for row in mixed] != rows_of(mix_sources(docs, seed=1).select("doc_id"))
 
 
@@ -64,7 +69,8 @@ def test_odd_rows_other_columns_and_empty_tables(spark):
     docs, generous = frame(spark, rows, SCHEMA), Mixture(temperature=1, epochs=12)
     drawn = Counter(rows_of(draw_mixture(docs, generous)))
     assert set(drawn) == set(rows) and drawn[rows[-1]] % 2 == 0
-    corpora.assert_clashing_columns_survive(mix_sources(corpora.with_clashing_columns(docs), generous))
+    clashing = corpora.with_clashing_columns(docs)
+    corpora.assert_clashing_columns_survive(mix_sources(clashing, generous))
     assert rows_of(mix_sources(docs.limit(0))) == rows_of(mix_sources(docs, Mixture({}))) == []
     with pytest.raises(ValueError):
         Mixture({"a": -1})

@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, documents
 def tangled_rows(seed):
     """Copies around the threshold, a chain, and texts that are mostly one shared passage."""
     draw = random.Random(seed)
-    original, passage, chain = corpora.prose(draw, 200), corpora.prose(draw, 150), [corpora.prose(draw, 200)]
+    original, passage, *chain = (corpora.prose(draw, n_words) for n_words in (200, 150, 200))
     for _ in range(25):
         chain.append(corpora.edited(draw, chain[-1], 2))
     texts = [
@@ -74,7 +74,7 @@ def random_sets(draw, count, size):
 
 def test_signatures_are_unbiased_and_vary_less_than_independent_minima():
     unions = random_sets(np.random.default_rng(4), 600, 40)
-    left, right = (super_minhash([u[part] for u in unions], 128) for part in (slice(30), slice(10, 40)))
+    left, right = (super_minhash([u[at : at + 30] for u in unions], 128) for at in (0, 10))
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.01)
     assert estimates.var() < 0.7 * 0.5 * 0.5 / 128

@@ -31,7 +31,7 @@ PLANTED = {
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
-    texts = [*((n, text) for n, (text, _, _) in enumerate(GRADED)), *PLANTED.items(), (302, ONE_LINE)]
+    texts = [*enumerate(text for text, _, _ in GRADED), *PLANTED.items(), (302, ONE_LINE)]
     sources = ("web", "web", "web", "books", "books", "code", None)
     return corpora.write_tables(
         tmp_path_factory.mktemp("corpus"),

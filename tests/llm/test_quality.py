@@ -57,7 +57,7 @@ def judge(request, quality_model, grade_model):
     return lambda rows: grade_documents(rows, grade_model)
 
 
-PARTS = st.sampled_from(["a", "b", "é", "#", " ", " ", "\n", "\r", "\u00a0", "\x00", "longer than 8"])
+PARTS = st.sampled_from([*"abé#  \n\r\u00a0\x00", "longer_than_eight"])
 
 
 @settings(deadline=None)
@@ -76,7 +76,8 @@ def test_held_out_texts_get_the_right_verdict(docs, judge):
 def test_the_end_of_a_very_long_text_counts(spark, judge):
     clean = corpora.prose(random.Random(2), 120_000)
     rows = [(1, clean), (2, f"{clean} {' and '.join(corpora.INSULTS * 1000)}")]
-    assert_same_rows(judge(documents(spark, rows)).select("doc_id", "kept"), [(1, True), (2, False)])
+    verdicts = judge(documents(spark, rows)).select("doc_id", "kept")
+    assert_same_rows(verdicts, [(1, True), (2, False)])
 
 
 def test_scoring_takes_no_shuffle_and_leaves_other_columns_alone(docs, judge):
@@ -94,7 +95,7 @@ def test_odd_and_repeated_rows_fail_the_base_rules(spark, quality_model):
 
 
 def test_grades_are_in_order_and_wordless_texts_have_none(spark, docs, grade_model):
-    junk, toxic, clean = grade_documents(docs.where("doc_id < 3"), grade_model).sort("doc_id").collect()
+    junk, toxic, clean = sorted(grade_documents(docs.where("doc_id < 3"), grade_model).collect())
     assert junk.expected_grade < 0.5 < toxic.expected_grade < 1.5 < clean.expected_grade
     readable = select_by_grade(docs.where("doc_id < 3"), grade_model, Selection(min_grade=1))
     assert_same_rows(readable, [(n, GRADED[n][0]) for n in (1, 2)])
@@ -120,7 +121,8 @@ def test_near_copies_of_one_page_hardly_weigh_in_the_sample(spark):
     draw = random.Random(5)
     page = corpora.insulting(draw, 400)
     copies = documents(spark, [(n, corpora.edited(draw, page, 1)) for n in range(200)])
-    assert labelled_sample(copies, copies.selectExpr("doc_id", "1 AS toxic"), Training()).count() < 15
+    sample = labelled_sample(copies, copies.selectExpr("doc_id", "1 AS toxic"), Training())
+    assert sample.count() < 15
 
 
 def test_a_handful_of_labels_costs_no_clean_text(docs, labels):
@@ -141,7 +143,8 @@ def test_calibration_undoes_overconfidence():
     draw = np.random.default_rng(3)
     log_odds = draw.normal(0, 2, 20_000)
     outcomes = draw.random(20_000) < fitting.sigmoid(log_odds)
-    assert fitting.fit_calibration(4 * log_odds + 2, outcomes) == pytest.approx((0.25, -0.5), abs=0.05)
+    correction = fitting.fit_calibration(4 * log_odds + 2, outcomes)
+    assert correction == pytest.approx((0.25, -0.5), abs=0.05)
 
 
 def test_the_cumulative_link_fit_recovers_the_probabilities_of_four_grades():
@@ -158,12 +161,15 @@ def test_the_cumulative_link_fit_recovers_the_probabilities_of_four_grades():
 @pytest.mark.parametrize("graded", [False, True])
 def test_sample_documents_with_withheld_labels_are_told_apart(spark, data_dir, graded):
     tables = str(data_dir / "sf0.1")
-    docs, labels = queries.read_documents(spark, tables), queries.read_table(spark, tables, "labels")
-    shown, withheld = labels.where("doc_id % 3 != 0"), docs.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    docs = queries.read_documents(spark, tables)
+    labels = queries.read_table(spark, tables, "labels")
+    shown = labels.where("doc_id % 3 != 0")
+    withheld = docs.join(labels.where("doc_id % 3 = 0"), "doc_id")
     if graded:
         judged = grade_documents(withheld, train_grade_model(docs, ratings_from_labels(shown)))
     else:
-        judged = apply_quality_rules(withheld, train_quality_model(docs, shown)).where("NOT base_failed")
+        model = train_quality_model(docs, shown)
+        judged = apply_quality_rules(withheld, model).where("NOT base_failed")
     kind = "CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END AS kind"
     kept = dict(judged.selectExpr(kind, "int(kept)").groupBy("kind").avg().collect())
     assert kept["clean"] > 0.98 and kept["toxic"] < 0.05 and kept["junk"] < 0.1, kept

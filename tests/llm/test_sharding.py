@@ -33,7 +33,8 @@ def shard_sizes(rows):
 
 @pytest.mark.parametrize(("n_shards", "tolerance"), [(1, 0.01), (3, 0.01), (8, 0.001), (50, 0)])
 def test_shards_are_balanced_even_with_a_hot_text(docs, n_shards, tolerance):
-    rows = shard_by_bytes(docs, n_shards, tolerance).selectExpr("*", "xxhash64(text) AS key").collect()
+    sharded = shard_by_bytes(docs, n_shards, tolerance)
+    rows = sharded.selectExpr("*", "xxhash64(text) AS key").collect()
     assert sorted(row.doc_id for row in rows) == list(range(20_000))
     sizes = shard_sizes(rows)
     ideal = sizes.total() / n_shards
@@ -50,7 +51,8 @@ def test_rows_are_exchanged_once_and_without_python(docs):
 
 
 def test_written_shards_hold_their_rows_in_slot_order(docs, tmp_path):
-    write_shards(shard_by_bytes(docs, 2, key="doc_id", size="1", tolerance=0), str(tmp_path / "out"))
+    halves = shard_by_bytes(docs, 2, key="doc_id", size="1", tolerance=0)
+    write_shards(halves, str(tmp_path / "out"))
     for shard in range(2):
         files = sorted(Path(tmp_path, "out", f"shard={shard}").glob("*.parquet"))
         ids = [n for file in files for n in pq.read_table(file)["doc_id"].to_pylist()]

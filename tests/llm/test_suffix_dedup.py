@@ -26,7 +26,7 @@ def test_longest_previous_factors_follow_their_definition(characters, depth):
 
 
 def quoting_rows(seed, length):
-    """Texts that quote parts of one passage, of about the length that counts, in new surroundings."""
+    """Texts that quote parts of one passage, of about the length that counts, among new words."""
     draw = random.Random(seed)
     passage = corpora.prose(draw, length)
 

@@ -28,7 +28,7 @@ def test_the_trie_finds_the_longest_rule_and_blocks_on_ties(rules, host, path):
 def test_hosts_paths_and_precedence(spark):
     expected = [
         ("http://A.Example.COM/en/x?y#z", "a.example.com", "/en/x", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/en", "example.com", "/en", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "block"),
