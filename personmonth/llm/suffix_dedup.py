@@ -58,7 +58,7 @@ def find_repeats(
 
     A null or short text has no spans. Rows that are equal in id and text repeat each other, and
     neither is the later one. A null id comes last. Whole pieces are taken as copies if two 64-bit
-    hashes agree; all else is compared byte by byte. ``max_bucket_pieces`` does not affect the result.
+    hashes agree; all else is compared byte by byte. ``max_bucket_pieces`` changes only the plan.
     """
     joined = _with_spans(docs, min_length, max_bucket_pieces)
     spans = {name: f"coalesce({name}, {_NO_SPANS})" for name in ("repeated_spans", "later_spans")}
@@ -107,7 +107,7 @@ def _with_spans(docs: DataFrame, length: int, max_bucket_pieces: int) -> DataFra
 
 
 def _merged_spans(condition: str) -> str:
-    """An aggregate that unites intervals. With both ends sorted apart, a gap shows as a crossing."""
+    """An aggregate that unites intervals. With both ends sorted apart, they cross at a gap."""
     intervals = f"collect_set(if({condition}, struct(start, end), NULL))"
     starts, ends = (f"sort_array({intervals}.{edge})" for edge in ("start", "end"))
     united = """zip_with(
@@ -122,13 +122,14 @@ def _repeated_starts(texts: DataFrame, length: int, max_pieces: int) -> Iterator
 
     ``texts`` are stretches of the documents (``id``, ``variant``) that begin at byte ``origin``.
     """
+    keys = ["anchor", "digest"]
     slack = max(min(length // 2, length - RANKED_BYTES), 0)
     while True:
         pieces = _pieces_with_company(texts, length, slack)
         distinct = stage(
-            pieces.groupBy("anchor", "digest").agg(*named(first=f"min({_PLACE})", copies="count(*)"))
+            pieces.groupBy(*keys).agg(*named(first=f"min({_PLACE})", copies="count(*)"))
         )
-        copied = pieces.join(as_lookup(distinct.where("copies > 1")), ["anchor", "digest"])
+        copied = pieces.join(distinct.where("copies > 1").hint("merge"), keys)
         yield copied.selectExpr("id", "variant", "start", "n_starts", f"{_PLACE} != first AS later")
         if not slack:
             return
