@@ -26,7 +26,7 @@ from personmonth.sources.storage import Folder
 LEAF_CHARS = 32_768
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
-_TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 1024 * 1024
 _IDS_AT_ONCE = 500_000
 _FOUND = "ids array<int>, decoded string"
 
@@ -145,4 +145,6 @@ def _join_leaves(text: Column, vocabulary: Vocabulary, decoding: bool) -> Column
 
 def _found(ids: pa.ListArray, codec: Codec, decoding: bool) -> pa.StructArray:
     decoded = codec.decode_all(ids) if decoding else pa.nulls(len(ids), pa.string())
+    # Arrow would hold on to the memory of all temporary arrays, which is more than the codec's own.
+    pa.default_memory_pool().release_unused()
     return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])

@@ -16,7 +16,7 @@ IDS = pa.list_(pa.int32())
 
 FIRST_RADIUS = 256
 AGREED_TOKENS = 24
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 600_000
 
 _WORDS_AT_ONCE = 1024
 _WHITE_SPACE = " \t\n\v\f\r"
