@@ -188,13 +188,18 @@ def _block(n_blocks: str) -> str:
     return f"pmod(xxhash64(node), {n_blocks})"
 
 
+def _tile(block: str, stray_block: str = "0") -> str:
+    """The tiles of a pivot are numbered in a row, so that they go to different tasks."""
+    return f"shiftright(xxhash64(pivot), 2) + {stray_block} * n_blocks + {block}"
+
+
 def _tiles_around_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node in one block of its best pivot, and that pivot in all of its blocks."""
     homes = members.groupBy("node", "n_shingles").agg(*named(pivot="max(best).node"))
     homes = stage(homes.where("node != pivot"))
     counts = as_lookup(_block_counts(homes, similarity, "n_blocks"))
     blocks = homes.join(counts, "pivot").selectExpr(
-        f"xxhash64(pivot, {_block('n_blocks')}) AS tile", "explode(array(node, pivot)) AS node"
+        f"{_tile(_block('n_blocks'))} AS tile", "explode(array(node, pivot)) AS node"
     )
     return blocks.distinct().selectExpr("*", "node AS label")
 
@@ -219,7 +224,7 @@ def _without_hopeless(members: DataFrame, texts: DataFrame, similarity: Similari
     crowds = as_lookup(crowds.where("n_blocks > 1"))
     if crowds.isEmpty():
         return members
-    tile = f"max_by(xxhash64(pivot, {_block('n_blocks')}), struct(n_blocks, pivot))"
+    tile = f"max_by({_tile(_block('n_blocks'))}, struct(n_blocks, pivot))"
     tiles = members.join(crowds, "pivot").groupBy("node", "label").agg(*named(tile=tile))
     counts = as_lookup(_private_shingle_counts(tiles, texts, similarity))
     n_shared = F.expr("n_shingles - coalesce(n_private, 0)")
@@ -262,8 +267,8 @@ def _tiles_of_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
     counts = _block_counts(members, similarity, "n_blocks").join(
         _block_counts(members.where("stray"), similarity, "n_stray_blocks"), "pivot"
     )
-    as_member = f"sequence(0, n_stray_blocks - 1), n -> xxhash64(pivot, n, {_block('n_blocks')})"
-    as_stray = f"sequence(0, n_blocks - 1), n -> xxhash64(pivot, {_block('n_stray_blocks')}, n)"
+    as_member = f"sequence(0, n_stray_blocks - 1), n -> {_tile(_block('n_blocks'), 'n')}"
+    as_stray = f"sequence(0, n_blocks - 1), n -> {_tile('n', _block('n_stray_blocks'))}"
     tiles = f"array_union(transform({as_member}), if(stray, transform({as_stray}), array()))"
     placed = members.join(as_lookup(counts), "pivot")
     return placed.selectExpr("node", "label", f"explode({tiles}) AS tile")
@@ -285,5 +290,6 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
 
 def _by_tile(tiles: DataFrame, texts: DataFrame) -> GroupedData:
-    filled = texts.join(as_lookup(tiles), "node")
-    return filled.repartition(shuffle_partitions(texts), "tile").groupBy("tile")
+    tasks = shuffle_partitions(texts)
+    filled = texts.join(as_lookup(tiles), "node").selectExpr("*", f"int(pmod(tile, {tasks})) task")
+    return filled.repartitionById(tasks, "task").groupBy("task", "tile")
