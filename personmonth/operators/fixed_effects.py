@@ -20,7 +20,9 @@ from personmonth.operators.joins import as_lookup, lookup_strategy
 from personmonth.operators.staging import cached, concurrently, materialize
 
 TOLERANCE = 1e-10
-PASSES_BEFORE_ELIMINATION = 25
+
+# Eliminating takes about as long as this many passes.
+PASSES_BEFORE_ELIMINATION = 80
 
 # A step that moves no effect by more than this is lost in rounding.
 _STAGNANT_STEP = 1e-16
