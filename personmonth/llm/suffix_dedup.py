@@ -44,6 +44,7 @@ _SORTED_BYTES = 16 * 1024 * 1024
 _SLACK_DIVISOR = 16
 
 _NO_SPANS = "cast(array() AS array<struct<start: int, end: int>>)"
+_CONTENT = ["anchor", "digest"]
 _PLACE = "struct(id, variant, start, origin, n_starts)"
 
 
@@ -122,14 +123,13 @@ def _repeated_starts(texts: DataFrame, length: int, max_pieces: int) -> Iterator
 
     ``texts`` are stretches of the documents (``id``, ``variant``) that begin at byte ``origin``.
     """
-    keys = ["anchor", "digest"]
     slack = max(min(length // 2, length - RANKED_BYTES), 0)
     while True:
         pieces = _pieces_with_company(texts, length, slack)
         distinct = stage(
-            pieces.groupBy(*keys).agg(*named(first=f"min({_PLACE})", copies="count(*)"))
+            pieces.groupBy(*_CONTENT).agg(*named(first=f"min({_PLACE})", copies="count(*)"))
         )
-        copied = pieces.join(distinct.where("copies > 1").hint("merge"), keys)
+        copied = _with_first_copy(pieces, distinct, max_pieces)
         yield copied.selectExpr("id", "variant", "start", "n_starts", f"{_PLACE} != first AS later")
         if not slack:
             return
@@ -175,6 +175,14 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, slack: int) -> Iterator
         yield pa.record_batch([*owners.columns, *found.values()], [*owners.schema.names, *found])
 
 
+def _with_first_copy(pieces: DataFrame, distinct: DataFrame, max_pieces: int) -> DataFrame:
+    """The pieces that have copies. Much copied ones are few, and are kept out of the shuffle."""
+    common = as_lookup(distinct.where(f"copies > {max_pieces}"))
+    rare = distinct.where(f"copies BETWEEN 2 AND {max_pieces}").hint("merge")
+    others = pieces.join(common, _CONTENT, "left_anti")
+    return pieces.join(common, _CONTENT).unionByName(others.join(rare, _CONTENT))
+
+
 def _rivals(distinct: DataFrame, max_pieces: int) -> DataFrame:
     """The first copy of each piece that shares its anchor with a different piece."""
     buckets = distinct.groupBy("anchor").count().where("count > 1")
