@@ -14,7 +14,7 @@ from personmonth.operators.ranking import first_per_group
 from personmonth.operators.staging import concurrently, materialize, stage
 from personmonth.plans import estimates, occupations, survey
 from personmonth.sources import workbooks
-from personmonth.sources.archives import UNREADABLE_ARCHIVE, read_survey_sheets
+from personmonth.sources.archives import read_survey_sheets
 from personmonth.sources.keyed_table import KeyedTable
 from personmonth.sources.sliced_table import SlicedTable
 from personmonth.sources.storage import Folder
@@ -180,7 +180,8 @@ def _first_copies(known: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _ledger_entries(arrivals: DataFrame, originals: DataFrame, sheets: DataFrame) -> DataFrame:
     findings = named(
-        unreadable=f"bool_or(problem <=> '{UNREADABLE_ARCHIVE}')", found="count_if(problem IS NULL)"
+        unreadable="bool_or(problem IS NOT NULL AND member IS NULL)",
+        found="count_if(problem IS NULL)",
     )
     status = "CASE WHEN is_new IS NULL THEN 'duplicate' WHEN unreadable THEN 'unreadable' END"
     return (

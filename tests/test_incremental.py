@@ -101,6 +101,11 @@ def test_each_archive_is_loaded_once_even_after_a_stop(spark, folder, stop_at, m
     assert_same_rows(store.refused_files().select("archive_id"), zip([2, 6]))
 
 
+def test_an_empty_archive_is_unreadable(spark, folder):
+    ArchiveStore(folder).ingest(frame(spark, [(1, "oews_08.zip", day(1), b"")], "survey_archives"))
+    assert rows_of(ArchiveStore(folder).ledger()) == [(1, 1, "unreadable", 0)]
+
+
 def test_the_sample_ledger_counts_the_rows_of_each_loaded_archive(spark, sample_dir):
     sheet_rows = files.archive_sheet_rows(spark, sample_dir)
     archives = CostModel(spark, sample_dir).table("survey_archives")

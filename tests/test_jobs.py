@@ -177,6 +177,8 @@ def test_unpacked_folders_stand_in_for_the_archives(spark, landing, folder, tmp_
         shutil.copytree(unpacked.path, target, ignore=shutil.ignore_patterns("_*"))
     costs = full_run.from_raw_files(spark, (folder / "landing").path, folder.path)
     assert rows_of(costs) == EXPECTED
+    main(["decode", "--landing", (folder / "landing").path, "--tables", (folder / "tables").path])
+    assert CostModel(spark, (folder / "tables").path).target_wages.count() == 3 * len(YEARS)
 
 
 def test_every_file_that_gives_too_little_is_reported(spark, folder, tmp_path):
@@ -286,6 +288,14 @@ def test_an_exported_code_listing_serves_as_the_industry_list(spark, folder, tmp
     assert rows_of(industries.code_map(Landing(folder).read("industry_list"))) == [("48", "Tours")]
 
 
+def test_rows_that_break_a_schema_are_quarantined_and_the_rest_cast(spark, folder):
+    given = [("-1.5", 2.0), (None, 3.0), ("(D)", 1.0), ("7", 0.5), ("7", None)]
+    rows, schema = frame(spark, given, "x string, n double"), "x double, n int NOT NULL"
+    assert_same_rows(ingest.keep_conforming(rows, schema, folder, "odd"), [(-1.5, 2), (None, 3)])
+    reasons = ["cannot read as double: (D)", "n is not whole", "n is null"]
+    assert_same_rows(read_quarantine(folder, "odd").select("reason"), zip(reasons))
+
+
 def test_published_amounts_are_quoted_and_padded(spark, folder, tmp_path):
     schema = "target string, year int, cost_aggregate bigint, cost_by_industry bigint"
     exports.publish_costs(frame(spark, [("", 1, 950, None), (" b", 2, -1200, 0)], schema), folder)
