@@ -13,8 +13,6 @@ DEFAULT_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A row can hold a whole file or answer, and the default batch of 4,096 such might not fit.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
