@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from personmonth.functions.numbers import parse_integer, parse_year
 from personmonth.functions.sql import literal, named
 from personmonth.operators.columns import drop_missing
-from personmonth.operators.joins import lookup_strategy
+from personmonth.operators.propagation import propagate
 from personmonth.operators.reshape import pivot_checked
-from personmonth.operators.staging import cached, materialize, stage
+from personmonth.operators.staging import stage
 from personmonth.plans.deliveries import ANSWER, accepted, newest
 from personmonth.sources.answers import USE_RECORDS, answer_records, distinct_answers, only_records
 
@@ -81,33 +81,26 @@ def benchmark_ratios(current_deliveries: DataFrame, benchmark: str) -> DataFrame
 def supply_chain_labor_share(responses: DataFrame, tiers: int = 10) -> DataFrame:
     """The share of each industry's output that is pay: its own, and with that of its suppliers.
 
-    Each tier joins the purchases to the shares of the tier before. Purchases stay partitioned by
-    buyer, whose rows all come from one answer. So while the shares can be broadcast, a tier
-    shuffles nothing and popular suppliers cause no skew.
+    Codes are matched once. The tiers then work on numbered industries, and only on the purchases
+    between them. Industries grow with the purchases, so they are merge-joined at every size.
     """
     lines = stage(typed_lines(distinct_answers(responses)))
-    industries = materialize(
+    industries = stage(
         accepted(newest(_totals(lines), KEY))
         .selectExpr("*", "double(intermediate) + compensation + surplus + taxes AS output")
         .where("compensation != 0 AND output > 0")
         .selectExpr(*KEY, "response_id", "output", "compensation / output AS direct_share")
+        .selectExpr("*", "monotonically_increasing_id() AS id")
     )
-    purchases = (
-        drop_missing(lines, ["row_code", "value"])
-        .selectExpr("response_id", "year", "col_code AS naics", "row_code AS supplier", "value")
-        .join(industries, ["response_id", *KEY])
-        .selectExpr(*KEY, "direct_share", "supplier", "value / output AS coefficient")
+    suppliers = industries.selectExpr("year", "naics AS row_code", "id AS source")
+    buyers = industries.selectExpr(
+        "response_id", "year", "naics AS col_code", "id AS target", "output"
     )
-    # Buying nothing from itself keeps an industry without purchases in every tier.
-    no_purchase = industries.selectExpr(
-        *KEY, "direct_share", "naics AS supplier", "0D AS coefficient"
+    purchases = stage(
+        drop_missing(lines, ["row_code", "value"])
+        .join(suppliers.hint("merge"), ["year", "row_code"])
+        .join(buyers.hint("merge"), ["response_id", "year", "col_code"])
+        .selectExpr("source", "target", "value / output AS coefficient")
     )
-    shares = industries.selectExpr(*KEY, "direct_share", "direct_share AS total_share")
-    hinted = lookup_strategy(shares)
-    total_share = named(total_share="direct_share + sum(coefficient * upstream)")
-    with cached(purchases.unionByName(no_purchase).repartition(*KEY)) as inputs:
-        for _ in range(tiers):
-            suppliers = shares.selectExpr("year", "naics AS supplier", "total_share AS upstream")
-            paid = inputs.join(hinted(suppliers), ["year", "supplier"])
-            shares = materialize(paid.groupBy(*KEY, "direct_share").agg(*total_share))
-    return shares
+    shares = propagate(industries, purchases, "direct_share", tiers)
+    return shares.selectExpr(*KEY, "direct_share", "total AS total_share")

@@ -15,6 +15,7 @@ from personmonth.operators.components import connected_components
 from personmonth.operators.fixed_effects import unit_effects
 from personmonth.operators.fuzzy import near_matches
 from personmonth.operators.history import versions
+from personmonth.operators.propagation import propagate
 from tests import brute_force
 from tests.builders import day, frame
 from tests.comparing import assert_same_rows, rows_of
@@ -227,3 +228,24 @@ def test_resampled_intervals_are_accurate_and_repeatable(spark, configure, chunk
         assert [low, high] == pytest.approx(ideal, abs=(ideal[1] - ideal[0]) / 5 + 1e-9)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_same_rows(intervals(rows.repartition(5)), found, tolerance=0)
+
+
+@pytest.mark.parametrize(("rounds", "links_per_lot"), [(0, 7), (3, 7), (3, 1000)])
+def test_propagation_matches_matrix_products_however_a_hub_is_split(spark, rounds, links_per_lot):
+    random = Random(1)
+    base = np.array([random.random() for _ in range(60)])
+    pairs = [(0, n) for n in range(50)] + [random.choices(range(55), k=2) for _ in range(90)]
+    links = [(*pair, random.uniform(-0.5, 0.5)) for pair in pairs + pairs[:5]]
+    matrix, totals = np.zeros((60, 60)), base
+    for source, target, coefficient in links:
+        matrix[target, source] += coefficient
+    for _ in range(rounds):
+        totals = base + matrix @ totals
+    found = propagate(
+        frame(spark, enumerate(base), "id long, own double"),
+        frame(spark, links, "source long, target long, coefficient double"),
+        "own",
+        rounds,
+        links_per_lot,
+    )
+    assert_same_rows(found, list(zip(range(60), base.tolist(), totals.tolist())))
