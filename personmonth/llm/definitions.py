@@ -65,7 +65,7 @@ LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY len(rule) DESC) = 1
 """
 
-REPEATED_PASSAGES = """
+REPEATED_PASSAGES = r"""
 WITH texts AS (
     SELECT doc_id, encode(coalesce(text, '')) AS bytes FROM documents
 ), strings AS (
@@ -90,14 +90,30 @@ WITH texts AS (
         max(start) + 400 AS rest
     FROM stepped
     GROUP BY doc_id
+), worded AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), passages AS (
+    SELECT doc_id, generate_subscripts(digests, 1) AS start, unnest(digests) AS digest
+    FROM (
+        SELECT doc_id, [
+            md5_number(array_to_string(words[n:n + 49], ' ')) FOR n IN range(1, len(words) - 48)
+        ] AS digests
+        FROM worded)
+), word_steps AS (
+    SELECT doc_id, start - lag(start, 1, -50) OVER (PARTITION BY doc_id ORDER BY start) AS step
+    FROM (SELECT * FROM passages QUALIFY count(*) OVER (PARTITION BY digest) > 1)
+), repeated_words AS (
+    SELECT doc_id, sum(least(step, 50)) AS n_repeated_words FROM word_steps GROUP BY doc_id
 )
 SELECT doc_id, octet_length(bytes) AS n_bytes, coalesce(n_removed, 0)::BIGINT AS n_removed,
     coalesce(len(gaps), 0) AS n_spans,
     sha256(unhex(concat(
         array_to_string([hex(bytes[gap[1]:gap[2]]) FOR gap IN gaps], ''),
         hex(bytes[coalesce(rest, 1):])))) AS kept_sha256,
-    coalesce(n_removed_later, 0)::BIGINT AS n_removed_later
-FROM texts LEFT JOIN removed USING (doc_id)
+    coalesce(n_removed_later, 0)::BIGINT AS n_removed_later,
+    coalesce(n_repeated_words, 0)::BIGINT AS n_repeated_words
+FROM texts LEFT JOIN removed USING (doc_id) LEFT JOIN repeated_words USING (doc_id)
 """
 
 NEAR_DUPLICATES = r"""

@@ -95,19 +95,22 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses if every 400-byte string that occurs twice is removed everywhere.
 
-    ``n_removed_later`` is what it loses if the first copy of each stays.
+    ``n_removed_later`` is what it loses if the first copy of each stays. ``n_repeated_words``
+    counts its words in 50-word passages that occur twice, however few bytes these have.
     """
 
-    def n_bytes(spans: str) -> str:
+    def covered(spans: str) -> str:
         return f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)"
 
-    return find_repeats(read_documents(spark, tables_dir).select("doc_id", "text")).selectExpr(
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return find_repeats(docs, min_words=50).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
-        f"{n_bytes('repeated_spans')} AS n_removed",
+        f"{covered('repeated_spans')} AS n_removed",
         "bigint(size(repeated_spans)) AS n_spans",
         f"sha2(concat_ws('', {parts_outside('repeated_spans')}), 256) AS kept_sha256",
-        f"{n_bytes('later_spans')} AS n_removed_later",
+        f"{covered('later_spans')} AS n_removed_later",
+        f"{covered('repeated_word_spans')} AS n_repeated_words",
     )
 
 

@@ -1,5 +1,7 @@
 """What one task does for the suffix-array dedup: cut texts at anchors, and sort suffixes."""
 
+from array import array
+
 import numpy as np
 
 from personmonth.llm.text_arrays import GOLDEN, at_every_byte
@@ -10,15 +12,16 @@ RANKED_BYTES = 8
 _POSITION_MASK = np.uint64(2**32 - 1)
 
 
-def anchored_runs(text: bytes, length: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Group the starts of all ``length``-byte strings of a text into runs with one anchor.
+def anchored_runs(text: bytes | array, length: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
+    """Group the starts of all strings of ``length`` bytes or numbers into runs with one anchor.
 
     A string's anchor is the lowest-ranked of its first ``slack + 1`` positions, so it depends on
     the string alone. Returns the runs' first starts, followed by the end of the last run, and
     their anchors.
     """
     n_starts = len(text) - length + 1
-    ranks = at_every_byte(text + bytes(RANKED_BYTES), "<u8")[: n_starts + slack] * GOLDEN
+    ranked = at_every_byte(bytes(text) + bytes(RANKED_BYTES), "<u8")[:: memoryview(text).itemsize]
+    ranks = ranked[: n_starts + slack] * GOLDEN
     ranks &= ~_POSITION_MASK
     ranks |= np.arange(len(ranks), dtype=np.uint64)
     width = 1

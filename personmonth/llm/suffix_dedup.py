@@ -13,10 +13,14 @@ bytes meet. Neighbouring suffixes mostly have the same anchor, and travel togeth
 4. A bucket with too many distinct pieces, such as a common passage in ever new surroundings, is cut
    again with longer anchors. An anchor as long as the string itself leaves nothing to tell apart,
    so this ends, and no task ever holds more than a block.
+
+Strings of words are found by the same steps, with a hash of each word in the place of a byte.
 """
 
 import math
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -34,7 +38,7 @@ from personmonth.llm.suffix_arrays import (
 )
 from personmonth.llm.text_arrays import BLOCK_BYTES, offsets_of, spread, text_batches
 from personmonth.operators.joins import as_lookup
-from personmonth.operators.staging import stage
+from personmonth.operators.staging import concurrently, stage
 
 MIN_LENGTH = 400
 MAX_BUCKET_PIECES = 128
@@ -48,8 +52,41 @@ _CONTENT = ["anchor", "digest"]
 _PLACE = "struct(id, variant, start, origin, n_starts)"
 
 
+@dataclass(frozen=True)
+class _Unit:
+    """What strings are counted in.
+
+    Tasks ``encode`` a text as ``width`` bytes per unit. In SQL, ``split`` gives the ``units`` of
+    ``text``, and ``cut`` gives ``count`` of them from the ``first`` on, as a text again. The result
+    columns end in ``spans``.
+    """
+
+    spans: str
+    width: int
+    encode: Callable[[bytes], bytes | array]
+    split: str
+    cut: str
+
+
+def _word_hashes(text: bytes) -> array:
+    return array("Q", map(xxh3_64_intdigest, text.split()))
+
+
+_BYTES = _Unit("spans", 1, bytes, split="text", cut="substring(units, {first}, {count})")
+_WORDS = _Unit(
+    "word_spans",
+    8,
+    _word_hashes,
+    split=r"regexp_extract_all(string(text), '\\S+', 0)",
+    cut="binary(array_join(slice(units, {first}, {count}), ' '))",
+)
+
+
 def find_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket_pieces: int = MAX_BUCKET_PIECES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    max_bucket_pieces: int = MAX_BUCKET_PIECES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Every row with two sorted lists of maximal spans ``(start, end)`` of its text's UTF-8 bytes.
 
@@ -57,13 +94,18 @@ def find_repeats(
     and ``later_spans`` by those that also start earlier: in a document with a smaller id, or
     further left in the same one. Matches may overlap, but never cross documents.
 
+    A passage of short words, or one that was wrapped anew, may hold no such string. ``min_words``
+    adds ``repeated_word_spans`` and ``later_word_spans``: the same for strings of that many words,
+    as positions among the text's words. Words end at ASCII white space and are compared by hash.
+
     A null or short text has no spans. Rows that are equal in id and text repeat each other, and
     neither is the later one. A null id comes last. Whole pieces are taken as copies if two 64-bit
     hashes agree; all else is compared byte by byte. ``max_bucket_pieces`` changes only the plan.
     """
-    joined = _with_spans(docs, min_length, max_bucket_pieces)
-    spans = {name: f"coalesce({name}, {_NO_SPANS})" for name in ("repeated_spans", "later_spans")}
-    return take_back(joined, docs, **spans)
+    lengths = {_BYTES: min_length} | ({} if min_words is None else {_WORDS: min_words})
+    names = [f"{copies}_{unit.spans}" for unit in lengths for copies in ("repeated", "later")]
+    spans = {name: f"coalesce({name}, {_NO_SPANS})" for name in names}
+    return take_back(_with_spans(docs, lengths, max_bucket_pieces), docs, **spans)
 
 
 def remove_repeats(
@@ -78,7 +120,7 @@ def remove_repeats(
     mended = r"regexp_replace(make_valid_utf8(part), '^\\uFFFD{1,3}|\\uFFFD\\z', '')"
     parts = f"transform({parts_outside(spans)}, part -> if(is_valid_utf8(part), part, {mended}))"
     return take_back(
-        _with_spans(docs, min_length, MAX_BUCKET_PIECES),
+        _with_spans(docs, {_BYTES: min_length}, MAX_BUCKET_PIECES),
         docs,
         text=f"if({spans} IS NULL, text, array_join({parts}, ''))",
         removed_spans=f"coalesce({spans}, {_NO_SPANS})",
@@ -94,17 +136,28 @@ def parts_outside(spans: str) -> str:
     return let("bytes", "binary(coalesce(text, ''))", parts)
 
 
-def _with_spans(docs: DataFrame, length: int, max_bucket_pieces: int) -> DataFrame:
-    if length < 1 or max_bucket_pieces < 1:
-        raise ValueError("min_length and max_bucket_pieces must be positive")
+def _with_spans(docs: DataFrame, lengths: dict[_Unit, int], max_pieces: int) -> DataFrame:
+    if min(*lengths.values(), max_pieces) < 1:
+        raise ValueError("min_length, min_words and max_bucket_pieces must be positive")
     rows = set_aside(docs, doc=DOCUMENT_KEY, text="string(text)")
     texts = rows.selectExpr("doc.*", "0 AS origin", "binary(text) AS text")
-    runs = reduce(DataFrame.union, _repeated_starts(texts, length, max_bucket_pieces))
+    searches = [partial(_spans, texts, unit, lengths[unit], max_pieces) for unit in lengths]
+    for spans in concurrently(docs.sparkSession, *searches):
+        rows = rows.join(spans, "doc", "left")
+    return rows
+
+
+def _spans(texts: DataFrame, unit: _Unit, length: int, max_pieces: int) -> DataFrame:
+    """A lookup table of the repeated and the later spans of each ``doc`` that has any."""
+    runs = reduce(DataFrame.union, _repeated_starts(texts, unit, length, max_pieces))
     covered = runs.selectExpr(
         "struct(id, variant) AS doc", "later", "start", f"start + n_starts + {length - 1} AS end"
     )
-    spans = named(repeated_spans=_merged_spans("true"), later_spans=_merged_spans("later"))
-    return rows.join(as_lookup(covered.groupBy("doc").agg(*spans)), "doc", "left")
+    spans = {
+        f"repeated_{unit.spans}": _merged_spans("true"),
+        f"later_{unit.spans}": _merged_spans("later"),
+    }
+    return as_lookup(covered.groupBy("doc").agg(*named(**spans)))
 
 
 def _merged_spans(condition: str) -> str:
@@ -118,14 +171,16 @@ def _merged_spans(condition: str) -> str:
     return let("starts", starts, let("ends", ends, united))
 
 
-def _repeated_starts(texts: DataFrame, length: int, max_pieces: int) -> Iterator[DataFrame]:
+def _repeated_starts(
+    texts: DataFrame, unit: _Unit, length: int, max_pieces: int
+) -> Iterator[DataFrame]:
     """Tables of runs of ``n_starts`` repeated strings from ``start``, ``later`` copies or not.
 
-    ``texts`` are stretches of the documents (``id``, ``variant``) that begin at byte ``origin``.
+    ``texts`` are stretches of the documents (``id``, ``variant``) that begin at unit ``origin``.
     """
-    slack = max(min(length // 2, length - RANKED_BYTES), 0)
+    slack = max(min(length // 2, length - RANKED_BYTES // unit.width), 0)
     while True:
-        pieces = _pieces_with_company(texts, length, slack)
+        pieces = _pieces_with_company(texts, unit, length, slack)
         distinct = stage(
             pieces.groupBy(*_CONTENT).agg(*named(first=f"min({_PLACE})", copies="count(*)"))
         )
@@ -133,29 +188,32 @@ def _repeated_starts(texts: DataFrame, length: int, max_pieces: int) -> Iterator
         yield copied.selectExpr("id", "variant", "start", "n_starts", f"{_PLACE} != first AS later")
         if not slack:
             return
-        rivals = stage(_with_bytes(stage(_rivals(distinct, max_pieces)), texts, length))
+        rivals = stage(_with_bytes(stage(_rivals(distinct, max_pieces)), texts, unit, length))
         n_suffixes = dict(rivals.groupBy("crowded").sum("n_starts").collect())
         if False in n_suffixes:
-            yield _match_in_blocks(rivals.where("NOT crowded"), n_suffixes[False], length)
+            yield _match_in_blocks(rivals.where("NOT crowded"), n_suffixes[False], unit, length)
         if True not in n_suffixes:
             return
         texts = rivals.where("crowded").selectExpr("id", "variant", "start AS origin", "text")
         slack //= _SLACK_DIVISOR
 
 
-def _pieces_with_company(texts: DataFrame, length: int, slack: int) -> DataFrame:
+def _pieces_with_company(texts: DataFrame, unit: _Unit, length: int, slack: int) -> DataFrame:
     """The pieces of the texts that are not alone with their anchor."""
     schema = "id long, variant int, origin int, start int, n_starts int, anchor long, digest long"
     long_enough = texts.where(f"length(text) >= {length}")
-    pieces = stage(long_enough.mapInArrow(partial(_cut, length=length, slack=slack), schema))
+    cut = partial(_cut, unit=unit, length=length, slack=slack)
+    pieces = stage(long_enough.mapInArrow(cut, schema))
     shared = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
     return stage(pieces.join(as_lookup(shared), "anchor"))
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int, slack: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterator[pa.RecordBatch], unit: _Unit, length: int, slack: int
+) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, 8 * BLOCK_BYTES):
         rows, starts, counts, anchors, digests = [], [], [], [], []
-        for row, whole in enumerate(batch["text"].to_pylist()):
+        for row, whole in enumerate(map(unit.encode, batch["text"].to_pylist())):
             for skipped in range(0, len(whole) - length + 1, BLOCK_BYTES):
                 text = whole[skipped : skipped + BLOCK_BYTES + length - 1]
                 cuts, places = (found.tolist() for found in anchored_runs(text, length, slack))
@@ -165,7 +223,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, slack: int) -> Iterator
                     anchors.append(xxh3_64_intdigest(text[place : place + length - slack], 1))
                     digests.append(xxh3_64_intdigest(text[start : end + length - 1]))
                 rows += [row] * len(places)
-        owners = batch.drop_columns("text").take(rows)
+        owners = batch.drop_columns("text").take(np.array(rows, np.int64))
         found = {
             "start": owners["origin"].to_numpy() + np.array(starts, np.int32),
             "n_starts": np.array(counts, np.int32),
@@ -190,38 +248,39 @@ def _rivals(distinct: DataFrame, max_pieces: int) -> DataFrame:
     return distinct.join(as_lookup(buckets), "anchor").select("anchor", "crowded", "first.*")
 
 
-def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _with_bytes(pieces: DataFrame, texts: DataFrame, unit: _Unit, length: int) -> DataFrame:
     """The pieces with their ``text``. Only the texts that have any of them are shuffled."""
     keys = ["id", "variant", "origin"]
     listed = named(wanted="collect_list(struct(anchor, crowded, start, n_starts))")
     needed = texts.join(as_lookup(pieces.select(*keys).distinct()), keys, "left_semi")
     joined = needed.join(pieces.groupBy(*keys).agg(*listed).hint("merge"), keys)
-    cut = f"substring(text, piece.start - origin + 1, piece.n_starts + {length - 1})"
-    filled = f"inline(transform(wanted, piece -> struct(piece AS piece, {cut} AS bytes)))"
-    pieces = joined.selectExpr("id", "variant", filled)
+    cut = unit.cut.format(first="piece.start - origin + 1", count=f"piece.n_starts + {length - 1}")
+    filled = f"transform(wanted, piece -> struct(piece AS piece, {cut} AS bytes))"
+    pieces = joined.selectExpr("id", "variant", f"inline({let('units', unit.split, filled)})")
     return pieces.selectExpr("id", "variant", "piece.*", "bytes AS text").distinct()
 
 
-def _match_in_blocks(pieces: DataFrame, n_suffixes: int, length: int) -> DataFrame:
+def _match_in_blocks(pieces: DataFrame, n_suffixes: int, unit: _Unit, length: int) -> DataFrame:
     tasks = shuffle_partitions(pieces)
-    n_blocks = tasks * math.ceil(n_suffixes * max(length, 100) / _SORTED_BYTES / tasks)
+    n_blocks = tasks * math.ceil(n_suffixes * max(length * unit.width, 100) / _SORTED_BYTES / tasks)
     blocks = pieces.selectExpr("*", f"int(pmod(anchor, {n_blocks})) AS block")
     grouped = blocks.repartitionById(tasks, "block").groupBy("block")
     schema = "id long, variant int, start int, n_starts int, later boolean"
-    return grouped.applyInArrow(lambda block: _match_block(block, length), schema)
+    return grouped.applyInArrow(lambda block: _match_block(block, unit, length), schema)
 
 
-def _match_block(block: pa.Table, length: int) -> pa.Table:
-    """The runs of suffixes of a block whose first ``length`` bytes occur earlier, or later."""
+def _match_block(block: pa.Table, unit: _Unit, length: int) -> pa.Table:
+    """The runs of suffixes of a block whose first ``length`` units occur earlier, or later."""
     # Laid end to end in the order of the corpus, the pieces' positions compare as the true ones do.
     pieces = block.sort_by([(name, "ascending") for name in ("id", "variant", "start")])
     n_starts = pieces["n_starts"].to_numpy()
     piece, place = spread(n_starts)
     starts = offsets_of(n_starts + length - 1)[piece] + place
-    order, lcp = suffix_array(b"".join(pieces["text"].to_pylist()), starts, length)
+    text, depth = b"".join(map(unit.encode, pieces["text"].to_pylist())), length * unit.width
+    order, lcp = suffix_array(text, starts * unit.width, depth)
 
     def runs(positions: np.ndarray, later: bool) -> pa.Table:
-        matched = np.sort(order[longest_previous_factors(positions, lcp) >= length])
+        matched = np.sort(order[longest_previous_factors(positions, lcp) >= depth])
         opens = np.flatnonzero((np.diff(matched, prepend=-2) > 1) | (place[matched] == 0))
         owners = pieces.select(["id", "variant", "start"]).take(piece[matched[opens]])
         found = {

@@ -56,8 +56,15 @@ def without_repeated_lines(rows: list[tuple], n_lines: int, n_bytes: int) -> lis
 
 def repeated_spans(rows: list[tuple], length: int) -> list[tuple]:
     """For each document, the spans of all repeated strings and those of the later copies."""
-    texts = [(doc_id, (text or "").encode()) for doc_id, text in sorted(rows)]
-    places: dict[bytes, list] = {}
+    return _repeats([(doc_id, (text or "").encode()) for doc_id, text in sorted(rows)], length)
+
+
+def repeated_word_spans(rows: list[tuple], length: int) -> list[tuple]:
+    return _repeats([(doc_id, tuple(words_of(text))) for doc_id, text in sorted(rows)], length)
+
+
+def _repeats(texts: list[tuple], length: int) -> list[tuple]:
+    places: dict[bytes | tuple, list] = {}
     for doc_id, text in texts:
         for start in range(len(text) - length + 1):
             places.setdefault(text[start : start + length], []).append((doc_id, start))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from personmonth.llm.queries import repeated_passages
 from personmonth.llm.suffix_arrays import longest_previous_factors, suffix_array
 from personmonth.llm.suffix_dedup import find_repeats, remove_repeats
 from tests.comparing import assert_same_rows, rows_of
@@ -77,5 +78,32 @@ def test_equal_rows_repeat_each_other_and_neither_is_later(spark):
     corpora.assert_clashing_columns_survive(found)
 
 
+@pytest.mark.parametrize(("length", "max_bucket_pieces"), [(1, 128), (8, 2), (50, 128)])
+def test_all_repeated_words_and_the_later_copies_are_found(spark, length, max_bucket_pieces):
+    rows = quoting_rows(length, 8 * length)
+    docs = documents(spark, rows)
+    found = find_repeats(docs, max_bucket_pieces=max_bucket_pieces, min_words=length)
+    spans = found.select("doc_id", "repeated_word_spans", "later_word_spans")
+    assert_same_rows(spans, brute_force.repeated_word_spans(rows, length))
+
+
+def test_fifty_repeated_words_are_counted_though_no_bytes_are_removed(spark, tmp_path, either_join):
+    short, long = ([f"{stem}{n}" for n in range(51)] for stem in ("é", "lengthy"))
+    texts = [
+        f"one {' '.join(short)} two",
+        f"three {' '.join(short)} four",
+        " ".join(short[:50]),
+        " ".join(short[:49]),
+        " ".join(long),
+        "\r\n\t\v\f".join(long),
+        " ".join(long),
+        None,
+    ]
+    rows = [(n, text, "en", "web", len(text or "")) for n, text in enumerate(texts)]
+    found = repeated_passages(spark, corpora.write_tables(tmp_path, documents=rows))
+    expected = [(n, 0, count) for n, count in enumerate([51, 51, 50, 0, 51, 51, 0, 0])]
+    assert_same_rows(found.select("doc_id", "n_removed", "n_repeated_words"), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
